@@ -35,25 +35,33 @@ def movement_metrics(
     """
     w = Window.partitionBy(key).orderBy(date)
     p = F.col(value)
-    short = w.rowsBetween(-(short_frame - 1), Window.currentRow)
-    long = w.rowsBetween(-(long_frame - 1), Window.currentRow)
     to_date = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    prev_date = F.lag(date, 1).over(w)
-    week_date = F.lag(date, short_frame).over(w)
-    out = df.select(
+    # Pass 1: running aggregates (each row updates the previous row's state)
+    # and lags. Sliding frames would re-aggregate every frame; instead the
+    # moving sums are differences of running sums, exact in decimal.
+    running = df.select(
         "*",
         F.lag(p, 1).over(w).alias("prev_day_price"),
         F.lag(p, short_frame).over(w).alias("prev_week_price"),
-        (F.sum(p).over(short).cast("double") / F.count(p).over(short)).alias("moving_avg_7d"),
-        (F.sum(p).over(long).cast("double") / F.count(p).over(long)).alias("moving_avg_30d"),
         F.max(p).over(to_date).alias("running_peak_price"),
         F.row_number().over(w).cast("long").alias("observation_number"),
-        F.datediff(F.col(date), prev_date).cast("long").alias("days_since_prev_observation"),
-        F.datediff(F.col(date), week_date).cast("long").alias("_days_since_week_obs"),
+        F.datediff(F.col(date), F.lag(date, 1).over(w)).cast("long").alias("days_since_prev_observation"),
+        F.datediff(F.col(date), F.lag(date, short_frame).over(w)).cast("long").alias("_days_since_week_obs"),
+        F.sum(p).over(to_date).alias("_sum"),
+        F.count(p).over(to_date).alias("_n"),
     )
+
+    # Pass 2: same partitioning and order, so no further exchange or sort.
+    def moving_avg(frame: int):
+        drop_sum = F.coalesce(F.lag("_sum", frame).over(w), F.lit(0))
+        drop_n = F.coalesce(F.lag("_n", frame).over(w), F.lit(0))
+        return F.try_divide((F.col("_sum") - drop_sum).cast("double"), F.col("_n") - drop_n)
+
+    out = running.select("*", moving_avg(short_frame).alias("moving_avg_7d"), moving_avg(long_frame).alias("moving_avg_30d"))
+    internal = {"_days_since_week_obs", "_sum", "_n"}
     return out.select(
-        *[c for c in out.columns if c != "_days_since_week_obs"],
+        *[c for c in out.columns if c not in internal],
         F.when(F.col("days_since_prev_observation") == 1, pct_change(p, "prev_day_price")).alias("pct_change_1d"),
         F.when(F.col("_days_since_week_obs") == short_frame, pct_change(p, "prev_week_price")).alias("pct_change_7d"),
         pct_change(p, "running_peak_price").alias("pct_below_running_peak"),

@@ -37,15 +37,23 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tidemark/{name}-{uuid.uuid4().hex[:12]}"
 
 
+# Verdicts of earlier size checks, per session and canonical plan.
+_BOUND_VERDICTS: dict[tuple, bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` only after proving it holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the frame
+    The check reads at most ``max_rows + 1`` rows and is remembered for the
+    same plan in the same session (inputs of a plan are immutable snapshots
+    for its lifetime). Beyond the bound the frame
     is returned unhinted, so the planner falls back to a shuffle join (and
     adaptive execution may still broadcast it from runtime sizes).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (id(df.sparkSession), df.semanticHash(), max_rows)
+    if key not in _BOUND_VERDICTS:
+        _BOUND_VERDICTS[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _BOUND_VERDICTS[key] else df
 
 
 def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
