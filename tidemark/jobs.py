@@ -389,3 +389,60 @@ def restate_fact_days(spark: SparkSession, root: str) -> DataFrame:
 def late_landed_days(spark: SparkSession, root: str) -> DataFrame:
     """Feed days that landed behind the high-water mark."""
     return loads.late_landed_days(read_table(spark, root, "prices"))
+
+
+# Scheduled run and streams (they write below the session's checkpoint root)
+
+
+def daily_refresh_run(spark: SparkSession, root: str, as_of: str = CATALOG_PULL_DATE) -> DataFrame:
+    """One scheduled daily refresh into a fresh warehouse folder; returns its report."""
+    from tidemark.plans.daily_run import run_daily_refresh
+    from tidemark.session import scratch_path
+
+    return run_daily_refresh(spark, read_tables(spark, root, with_docs=True), scratch_path(spark, "warehouse"), as_of)
+
+
+def stream_feed_monitor(spark: SparkSession, root: str) -> DataFrame:
+    """Per-day feed monitor maintained by a streaming query over the landed feed."""
+    from tidemark.session import scratch_path
+    from tidemark.streaming.monitor import read_monitor, start_feed_monitor
+    from tidemark.streaming.sources import read_table_stream
+
+    base = scratch_path(spark, "feed-monitor")
+    query = start_feed_monitor(read_table_stream(spark, root, "prices"), f"{base}/table", f"{base}/checkpoint")
+    query.awaitTermination()
+    return read_monitor(spark, f"{base}/table")
+
+
+def stream_land_price_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Archive document rows landed by a streaming query, for days the feed lacked."""
+    from tidemark.session import scratch_path
+    from tidemark.streaming.landing import start_document_landing
+    from tidemark.streaming.sources import read_table_stream
+
+    base = scratch_path(spark, "doc-landing")
+    queries = start_document_landing(
+        read_table_stream(spark, root, "price_docs"),
+        read_table(spark, root, "prices"),
+        f"{base}/landed",
+        f"{base}/quarantine",
+        f"{base}/checkpoint",
+    )
+    for q in queries:
+        q.awaitTermination()
+    from tidemark.schemas import PRICE_ROWS
+
+    return spark.read.schema(PRICE_ROWS).parquet(f"{base}/landed")
+
+
+def stream_fact_append(spark: SparkSession, root: str) -> DataFrame:
+    """The fact fed by a streaming query over the landed feed with the high-water-mark rule."""
+    from tidemark.session import scratch_path
+    from tidemark.streaming.fact import start_fact_append
+    from tidemark.streaming.sources import read_table_stream
+
+    base = scratch_path(spark, "fact-stream")
+    wh = warehouse(spark, root)
+    query = start_fact_append(read_table_stream(spark, root, "prices"), wh, f"{base}/fact", f"{base}/checkpoint")
+    query.awaitTermination()
+    return spark.read.schema(wh.fact.schema).parquet(f"{base}/fact").select(*FACT_COLUMNS)
