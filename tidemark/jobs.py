@@ -23,9 +23,13 @@ from tidemark.sources.tables import read_table, read_tables
 CATALOG_PULL_DATE = "2025-04-30"
 
 
-def warehouse(spark: SparkSession, root: str) -> Warehouse:
-    """The lazily composed warehouse over the raw tables below ``root``."""
-    return Warehouse(read_tables(spark, root))
+def warehouse(spark: SparkSession, root: str, write_once: bool = False) -> Warehouse:
+    """The warehouse over the raw tables below ``root``.
+
+    Lazily composed by default; with ``write_once`` the staged rows, the
+    printings and the fact are written once below the checkpoint root.
+    """
+    return Warehouse(read_tables(spark, root), write_once=write_once)
 
 
 # Staging and the star schema
@@ -251,7 +255,7 @@ def raw_source_checks(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Every declared check of the staged, intermediate and mart tables."""
-    return quality.quality_report(warehouse(spark, root))
+    return quality.quality_report(warehouse(spark, root, write_once=True))
 
 
 def null_price_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -375,7 +379,7 @@ def replay_daily_increments(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_parity(spark: SparkSession, root: str) -> DataFrame:
     """Full rebuild against the incrementally replayed fact."""
-    wh = warehouse(spark, root)
+    wh = warehouse(spark, root, write_once=True)
     return loads.table_parity(wh.fact, loads.replay_daily_increments(wh.fact_enriched))
 
 

@@ -59,7 +59,8 @@ def run_daily_refresh(
 
     feed = _feed(spark, raw.prices, landing_root)
     wh = Warehouse(
-        RawTables(feed, raw.products, raw.card_sets, raw.rarity_tiers, raw.release_overrides, raw.price_docs)
+        RawTables(feed, raw.products, raw.card_sets, raw.rarity_tiers, raw.release_overrides, raw.price_docs),
+        write_once=True,
     )
     checks = C.summarize(quality.model_checks(wh)).collect()
     report += [("check", r["check_name"], r["severity"], r["failures"], r["status"]) for r in checks]

@@ -20,10 +20,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions import surrogate_key
 from tidemark.operators.series import movement_metrics
 from tidemark.plans import staging
 from tidemark.schemas import FACT_COLUMNS, METRIC_COLUMNS
-from tidemark.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from tidemark.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast, materialize
 from tidemark.sources.tables import RawTables
 
 PRICE_COLUMNS = ["low_price", "mid_price", "high_price", "market_price", "direct_low_price"]
@@ -50,6 +51,9 @@ PRINTING_COLUMNS = [
     "is_set_cohort_eligible",
 ]
 
+# Largest number of printings broadcast to the price rows (about 50 MB of keys and flags).
+MAX_BROADCAST_PRINTINGS = 500_000
+
 # Columns the analyses need next to the fact and metric rows.
 CARRIED_COLUMNS = ["rarity_tier", "is_analysis_eligible", "set_id", "product_id", "printing_type"]
 
@@ -58,9 +62,11 @@ def observed_printings(staged_prices: DataFrame) -> DataFrame:
     """Every printing seen in the price feed, priced or not.
 
     The catalog does not list printing types, so printings come from the feed.
-    The distinct aggregates map-side: a series contributes one row per task.
+    The key is a function of (product, printing type), so the pairs are made
+    distinct first (map-side, one row per series and task) and hashed after.
     """
-    return staged_prices.select("card_printing_key", "product_id", "printing_type").distinct()
+    pairs = staged_prices.select("product_id", "printing_type").distinct()
+    return pairs.select(surrogate_key("product_id", "printing_type").alias("card_printing_key"), "product_id", "printing_type")
 
 
 def card_printings(
@@ -119,7 +125,7 @@ def card_printings(
 def price_snapshots(staged_prices: DataFrame, printings: DataFrame) -> DataFrame:
     """Every staged price row of a known printing with release age and flags, sealed goods included."""
     flags = printings.select("card_printing_key", "is_sealed_product", "is_set_cohort_eligible", "set_release_date")
-    return staged_prices.join(flags, "card_printing_key").select(
+    return staged_prices.join(bounded_broadcast(flags, MAX_BROADCAST_PRINTINGS), "card_printing_key").select(
         "card_printing_key",
         "price_date",
         "product_id",
@@ -161,12 +167,17 @@ def fact_rows(staged_prices: DataFrame, dimension: DataFrame) -> DataFrame:
     One join of the price rows with the printing dimension replaces the
     snapshot join followed by a restriction to the dimension: a printing is
     in the dimension exactly when it is a known, non-sealed printing.
+
+    The printing side is broadcast once its row count is proven below
+    ``MAX_BROADCAST_PRINTINGS``; otherwise both sides shuffle on the printing
+    key, which the metrics window then reuses. The hint also keeps the
+    planner from broadcasting the price rows themselves on a low estimate.
     """
     attrs = dimension.select(
         "card_printing_key", "set_release_date", "is_set_cohort_eligible", "rarity_tier", "is_analysis_eligible", "set_id"
     )
     age = F.datediff("price_date", "set_release_date").cast("long")
-    return staged_prices.join(attrs, "card_printing_key").select(
+    return staged_prices.join(bounded_broadcast(attrs, MAX_BROADCAST_PRINTINGS), "card_printing_key").select(
         "card_printing_key",
         "price_date",
         *PRICE_COLUMNS,
@@ -194,11 +205,20 @@ class Warehouse:
     raw: RawTables
     blank_override_clears_date: bool = False
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    write_once: bool = False
+
+    def _kept(self, df: DataFrame, name: str) -> DataFrame:
+        """With ``write_once``, write ``df`` below the checkpoint root and read it back.
+
+        Jobs that consume a model several times (the check suite, parity)
+        then compute it once; the written copy also cuts the lineage.
+        """
+        return materialize(df, df.sparkSession, name) if self.write_once else df
 
     @cached_property
     def staged_with_landing(self) -> DataFrame:
         """Staged price rows, plus ``landed_at`` when the feed has it."""
-        return staging.stage_prices(self.raw.prices, keep_landed_at=True)
+        return self._kept(staging.stage_prices(self.raw.prices, keep_landed_at=True), "staged-prices")
 
     @cached_property
     def staged_prices(self) -> DataFrame:
@@ -214,6 +234,9 @@ class Warehouse:
 
     @cached_property
     def printings(self) -> DataFrame:
+        return self._kept(self._printings(), "card-printings")
+
+    def _printings(self) -> DataFrame:
         return card_printings(
             self.staged_with_landing,
             self.staged_products,
@@ -234,7 +257,7 @@ class Warehouse:
     @cached_property
     def fact_enriched(self) -> DataFrame:
         """Fact rows plus tier, eligibility, set, product and printing type."""
-        return fact_rows(self.staged_with_landing, self.dimension)
+        return self._kept(fact_rows(self.staged_with_landing, self.dimension), "fact")
 
     @cached_property
     def fact(self) -> DataFrame:
@@ -259,4 +282,4 @@ class Warehouse:
             release_overrides=self.raw.release_overrides,
             price_docs=self.raw.price_docs,
         )
-        return Warehouse(raw, self.blank_override_clears_date, self.broadcast_rows)
+        return Warehouse(raw, self.blank_override_clears_date, self.broadcast_rows, self.write_once)

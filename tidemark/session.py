@@ -20,15 +20,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Staged tables and streaming checkpoints live there, so that every
     executor sees them and a lost executor's work can be recomputed from a
-    durable copy rather than from the whole lineage.
+    durable copy rather than from the whole lineage. Only a ``local[...]``
+    session without a setting gets a temporary folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session: its local disk is shared by every task.
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise ScratchNotConfigured(
-            "set spark.checkpoint.dir to a folder shared by the cluster"
-        )
+        raise ScratchNotConfigured("set spark.checkpoint.dir to a folder shared by the cluster")
     return str(root).rstrip("/")
 
 
