@@ -88,6 +88,11 @@ def release_decay_index(spark: SparkSession, root: str) -> DataFrame:
     return analyses.release_decay_index(warehouse(spark, root).metrics_enriched)
 
 
+def release_decay_display(spark: SparkSession, root: str) -> DataFrame:
+    """The decay index for display: tiers as rows, age buckets as columns."""
+    return analyses.decay_display(release_decay_index(spark, root))
+
+
 def approx_release_decay_index(spark: SparkSession, root: str) -> DataFrame:
     """The decay index with approximate medians."""
     return analyses.approx_release_decay_index(warehouse(spark, root).metrics_enriched)

@@ -92,11 +92,9 @@ def approx_release_decay_index(metrics: DataFrame, accuracy: int = 10_000) -> Da
 
 def decay_display(index: DataFrame) -> DataFrame:
     """The decay index for display: tiers as rows, age buckets as columns of index values."""
-    return (
-        index.groupBy("rarity_tier")
-        .pivot("age_bucket", AGE_BUCKETS)
-        .agg(F.first("index_value"))
-        .join(index.select("rarity_tier", "change_pct").distinct(), "rarity_tier")
+    # change_pct is the same on every row of a tier, so it can be a grouping column.
+    return index.groupBy("rarity_tier", "change_pct").pivot("age_bucket", AGE_BUCKETS).agg(F.first("index_value")).select(
+        "rarity_tier", *AGE_BUCKETS, "change_pct"
     )
 
 
