@@ -242,6 +242,223 @@ SELECT CASE WHEN m.observation_number = 1 THEN 'first'
 FROM metrics m GROUP BY 1
 """
 
+PREMIUM_CARDS = r"""
+, pairs AS (
+    SELECT d.rarity_tier, d.set_id, d.product_id, m.price_date,
+           max(CASE WHEN d.printing_type = 'Reverse Holofoil' THEN m.market_price END) AS top_price,
+           max(CASE WHEN d.printing_type = 'Normal' THEN m.market_price END) AS base_price
+    FROM metrics m JOIN printing_dimension d USING (card_printing_key)
+    WHERE d.printing_type IN ('Reverse Holofoil', 'Normal')
+    GROUP BY 1, 2, 3, 4
+), cards AS (
+    SELECT rarity_tier, set_id, product_id, median(CAST(top_price AS DOUBLE) / CAST(base_price AS DOUBLE)) AS card_ratio
+    FROM pairs WHERE top_price IS NOT NULL AND base_price > 0 GROUP BY 1, 2, 3
+)
+"""
+
+PRINTING_PREMIUM_SQL = WAREHOUSE_CTES + PREMIUM_CARDS + r"""
+SELECT rarity_tier, count(*) AS n_cards, median(card_ratio) AS median_ratio
+FROM cards GROUP BY 1 HAVING count(*) >= 3
+"""
+
+PREMIUM_BY_SET_SQL = WAREHOUSE_CTES + PREMIUM_CARDS + r"""
+SELECT set_id, count(*) AS n_cards, median(card_ratio) AS median_ratio
+FROM cards GROUP BY 1 HAVING count(*) >= 3
+"""
+
+COHORT_RELEASE_DECAY_SQL = WAREHOUSE_CTES + r"""
+, rows AS (
+    SELECT m.card_printing_key, m.rarity_tier, m.market_price,
+           CASE WHEN days_since_set_release BETWEEN 0 AND 29 THEN '0-29'
+                WHEN days_since_set_release BETWEEN 30 AND 89 THEN '30-89'
+                WHEN days_since_set_release BETWEEN 90 AND 179 THEN '90-179'
+                WHEN days_since_set_release BETWEEN 180 AND 364 THEN '180-364' END AS age_bucket
+    FROM metrics_tiered m WHERE is_set_cohort_eligible
+), full_cohort AS (
+    SELECT card_printing_key FROM rows WHERE age_bucket IS NOT NULL
+    GROUP BY 1 HAVING count(DISTINCT age_bucket) = 4
+), cells AS (
+    SELECT rarity_tier, age_bucket, count(DISTINCT card_printing_key) AS n_printings, count(*) AS n_rows,
+           median(CAST(market_price * 100 AS BIGINT)) / 100.0 AS median_price
+    FROM rows WHERE age_bucket IS NOT NULL AND card_printing_key IN (SELECT card_printing_key FROM full_cohort)
+    GROUP BY 1, 2
+)
+SELECT rarity_tier, age_bucket, n_printings, n_rows, median_price,
+       100.0 * median_price / max(CASE WHEN age_bucket = '0-29' THEN median_price END) OVER (PARTITION BY rarity_tier) AS index_value
+FROM cells
+"""
+
+SEALED_VS_SINGLE_DECAY_SQL = WAREHOUSE_CTES + r"""
+, cells AS (
+    SELECT CASE WHEN is_sealed_product THEN 'sealed' ELSE 'single' END AS product_kind,
+           CASE WHEN days_since_set_release BETWEEN 0 AND 29 THEN '0-29'
+                WHEN days_since_set_release BETWEEN 30 AND 89 THEN '30-89'
+                WHEN days_since_set_release BETWEEN 90 AND 179 THEN '90-179'
+                WHEN days_since_set_release BETWEEN 180 AND 364 THEN '180-364' END AS age_bucket,
+           market_price
+    FROM price_snapshots WHERE has_market_price AND is_set_cohort_eligible
+), agg AS (
+    SELECT product_kind, age_bucket, count(*) AS n_rows, median(CAST(market_price * 100 AS BIGINT)) / 100.0 AS median_price
+    FROM cells WHERE age_bucket IS NOT NULL GROUP BY 1, 2
+)
+SELECT product_kind, age_bucket, n_rows, median_price,
+       100.0 * median_price / max(CASE WHEN age_bucket = '0-29' THEN median_price END) OVER (PARTITION BY product_kind) AS index_value
+FROM agg
+"""
+
+DISTANCE_FROM_ALL_TIME_HIGH_SQL = WAREHOUSE_CTES + r"""
+, per AS (
+    SELECT card_printing_key, max(price_date) AS latest_date, arg_max(market_price, price_date) AS latest_price,
+           max(market_price) AS high_price
+    FROM metrics GROUP BY 1
+)
+SELECT p.card_printing_key, p.latest_date, p.latest_price, p.high_price,
+       (SELECT min(m.price_date) FROM metrics m WHERE m.card_printing_key = p.card_printing_key AND m.market_price = p.high_price) AS high_date,
+       PCT_HIGH AS pct_below_high
+FROM per p
+""".replace("PCT_HIGH", _pct("CAST(p.latest_price * 100 AS BIGINT)", "CAST(p.high_price * 100 AS BIGINT)"))
+
+TOP_DAILY_MOVERS_SQL = WAREHOUSE_CTES + r"""
+, ranked AS (
+    SELECT price_date, CAST(row_number() OVER (PARTITION BY price_date ORDER BY pct_change_1d DESC, card_printing_key) AS INTEGER) AS rank,
+           card_printing_key, prev_day_price, market_price, pct_change_1d
+    FROM metrics WHERE is_move_material AND pct_change_1d IS NOT NULL
+)
+SELECT * FROM ranked WHERE rank <= 5
+"""
+
+SERIES_GAP_PROFILE_SQL = WAREHOUSE_CTES + r"""
+, steps AS (
+    SELECT card_printing_key, price_date, has_market_price,
+           price_date - lag(price_date) OVER (PARTITION BY card_printing_key ORDER BY price_date) AS step
+    FROM fact
+)
+SELECT card_printing_key, count(*) AS n_rows, count(*) FILTER (WHERE has_market_price) AS n_priced,
+       min(price_date) AS first_date, max(price_date) AS last_date,
+       CAST(max(price_date) - min(price_date) + 1 AS BIGINT) AS span_days,
+       count(*) FILTER (WHERE step > 1) AS n_gaps, CAST(max(step) AS BIGINT) AS longest_gap_days
+FROM steps GROUP BY 1
+"""
+
+TIER_DAILY_MEDIAN_SERIES_SQL = WAREHOUSE_CTES + r"""
+SELECT rarity_tier, price_date, count(*) AS n_rows, median(CAST(market_price * 100 AS BIGINT)) / 100.0 AS median_price
+FROM metrics_tiered GROUP BY 1, 2
+"""
+
+RARITY_COUNTS_SQL = WAREHOUSE_CTES + r"""
+SELECT rarity, rarity_tier, count(*) AS n_printings FROM printing_dimension GROUP BY 1, 2
+"""
+
+UNMAPPED_RARITIES_SQL = WAREHOUSE_CTES + r"""
+SELECT d.rarity, count(DISTINCT d.card_printing_key) AS n_printings,
+       count(f.card_printing_key) AS n_price_rows
+FROM printing_dimension d LEFT JOIN fact f USING (card_printing_key)
+WHERE d.rarity_tier = 'unmapped' GROUP BY 1
+"""
+
+PRINTING_TYPE_COUNTS_SQL = WAREHOUSE_CTES + r"""
+SELECT printing_type, count(*) AS n_printings,
+       (SELECT count(*) FROM price_snapshots s WHERE s.printing_type = c.printing_type) AS n_price_rows
+FROM card_printings c GROUP BY 1
+"""
+
+EXCLUSION_RATES_SQL = WAREHOUSE_CTES + r"""
+SELECT (SELECT 100.0 * count(*) FILTER (WHERE is_presale) / count(*) FROM fact) AS presale_pct,
+       (SELECT 100.0 * count(*) FILTER (WHERE pct_change_1d IS NULL) / count(*) FROM metrics) AS null_change_1d_pct,
+       (SELECT 100.0 * count(*) FILTER (WHERE pct_change_7d IS NULL) / count(*) FROM metrics) AS null_change_7d_pct
+"""
+
+ELIGIBLE_RELEASE_RANGE_SQL = WAREHOUSE_CTES + r"""
+, sets AS (SELECT DISTINCT set_id, set_release_date FROM card_printings WHERE set_id IS NOT NULL AND is_set_cohort_eligible)
+SELECT count(DISTINCT set_id) AS n_sets, min(set_release_date) AS earliest_release, max(set_release_date) AS latest_release,
+       count(DISTINCT set_id) FILTER (WHERE set_release_date IS NULL) AS n_sets_without_date
+FROM sets
+"""
+
+OUTLIERS_BY_DIRECTION_SQL = WAREHOUSE_CTES + r"""
+SELECT CASE WHEN pct_change_1d > 1000 THEN 'up' ELSE 'down' END AS direction, count(*) AS n_moves,
+       CAST(sum(prev_day_price) AS DOUBLE) / count(*) AS mean_prev_price
+FROM metrics
+WHERE prev_day_price >= 1 AND pct_change_1d IS NOT NULL AND (pct_change_1d < -99 OR pct_change_1d > 1000)
+GROUP BY 1
+"""
+
+OUTLIERS_BY_DATE_SQL = WAREHOUSE_CTES + r"""
+, per_day AS (
+    SELECT price_date, count(*) AS n_violations FROM metrics
+    WHERE prev_day_price >= 1 AND pct_change_1d IS NOT NULL AND (pct_change_1d < -99 OR pct_change_1d > 1000)
+    GROUP BY 1
+), ranked AS (
+    SELECT CAST(row_number() OVER (ORDER BY n_violations DESC, price_date) AS INTEGER) AS rank, price_date, n_violations FROM per_day
+)
+SELECT * FROM ranked WHERE rank <= 10
+"""
+
+WEEKLY_MOVE_BOUND_VIOLATIONS_SQL = WAREHOUSE_CTES + r"""
+SELECT card_printing_key, price_date, prev_week_price, market_price, pct_change_7d
+FROM metrics
+WHERE prev_week_price >= 1 AND pct_change_7d IS NOT NULL AND (pct_change_7d < -99 OR pct_change_7d > 2000)
+"""
+
+UNCATALOGUED_PRICE_PRODUCTS_SQL = WAREHOUSE_CTES + r"""
+SELECT product_id, count(*) AS n_rows, count(DISTINCT printing_type) AS n_printings,
+       min(price_date) AS first_date, max(price_date) AS last_date
+FROM stage_prices WHERE product_id NOT IN (SELECT productId FROM products WHERE productId IS NOT NULL)
+GROUP BY 1
+"""
+
+ORPHAN_PRODUCT_SETS_SQL = WAREHOUSE_CTES + r"""
+SELECT product_id, group_id, is_sealed_product FROM stage_products
+WHERE group_id IS NOT NULL AND group_id NOT IN (SELECT set_id FROM stage_sets WHERE set_id IS NOT NULL)
+"""
+
+UNKNOWN_PRINTING_TYPES_SQL = WAREHOUSE_CTES + r"""
+SELECT printing_type, count(*) AS n_printings FROM card_printings
+WHERE printing_type IS NOT NULL AND printing_type NOT IN
+      ('Normal', 'Reverse Holofoil', 'Holofoil', '1st Edition', 'Unlimited', '1st Edition Holofoil', 'Unlimited Holofoil')
+GROUP BY 1
+"""
+
+PRINTINGS_WITHOUT_RELEASE_DATE_SQL = WAREHOUSE_CTES + r"""
+SELECT card_printing_key, product_id, set_id, CASE WHEN set_id IS NULL THEN 'no_set' ELSE 'no_date' END AS reason
+FROM card_printings WHERE set_release_date IS NULL
+"""
+
+DUPLICATE_PRICE_KEYS_SQL = r"""
+SELECT productId, subTypeName, price_date, count(*) AS n_rows,
+       count(DISTINCT (productId, groupId, subTypeName, lowPrice, midPrice, highPrice, marketPrice, directLowPrice, price_date, landed_at)) AS n_distinct_rows
+FROM prices GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""
+
+LATE_LANDED_DAYS_SQL = r"""
+, firsts AS (SELECT price_date, min(landed_at) AS first_landed_at, count(*) AS n_rows FROM prices GROUP BY 1)
+SELECT f.price_date, f.first_landed_at,
+       (SELECT max(p.price_date) FROM prices p WHERE p.landed_at < f.first_landed_at) AS mark_date, f.n_rows
+FROM firsts f
+""".replace(", firsts AS", "WITH firsts AS", 1)
+
+LATE_LANDED_DAYS_SQL = "SELECT * FROM (" + LATE_LANDED_DAYS_SQL + ") WHERE mark_date >= price_date"
+
+REPLAY_DAILY_INCREMENTS_SQL = WAREHOUSE_CTES.replace(
+    "SELECT DISTINCT * FROM prices WHERE",
+    "SELECT DISTINCT * FROM prices WHERE",
+) + r"""
+, fact_landed AS (
+    SELECT f.*, CAST(r.landed_at AS DATE) AS landing_day
+    FROM fact f JOIN (SELECT DISTINCT md5(CAST(productId AS VARCHAR) || '-' || subTypeName) AS card_printing_key,
+                                      price_date, landed_at FROM raw_keyed) r
+      USING (card_printing_key, price_date)
+), per_day AS (SELECT landing_day, max(price_date) AS day_max FROM fact_landed GROUP BY 1),
+marks AS (
+    SELECT landing_day, max(day_max) OVER (ORDER BY landing_day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+    FROM per_day
+)
+SELECT card_printing_key, price_date, low_price, mid_price, high_price, market_price, direct_low_price,
+       has_market_price, days_since_set_release, is_set_cohort_eligible, is_presale
+FROM fact_landed JOIN marks USING (landing_day)
+WHERE mark IS NULL OR price_date > mark
+"""
+
 # Query name -> reference SQL, for the queries whose result SQL states exactly.
 REFERENCE_SQL = {
     "stage_prices": STAGE_PRICES_SQL,
@@ -262,4 +479,27 @@ REFERENCE_SQL = {
     "daily_move_bound_violations": DAILY_MOVE_BOUND_VIOLATIONS_SQL,
     "bucket_population": BUCKET_POPULATION_SQL,
     "continuity_breakdown": CONTINUITY_BREAKDOWN_SQL,
+    "printing_premium": PRINTING_PREMIUM_SQL,
+    "premium_by_set": PREMIUM_BY_SET_SQL,
+    "cohort_release_decay": COHORT_RELEASE_DECAY_SQL,
+    "sealed_vs_single_decay": SEALED_VS_SINGLE_DECAY_SQL,
+    "distance_from_all_time_high": DISTANCE_FROM_ALL_TIME_HIGH_SQL,
+    "top_daily_movers": TOP_DAILY_MOVERS_SQL,
+    "series_gap_profile": SERIES_GAP_PROFILE_SQL,
+    "tier_daily_median_series": TIER_DAILY_MEDIAN_SERIES_SQL,
+    "rarity_counts": RARITY_COUNTS_SQL,
+    "unmapped_rarities": UNMAPPED_RARITIES_SQL,
+    "printing_type_counts": PRINTING_TYPE_COUNTS_SQL,
+    "exclusion_rates": EXCLUSION_RATES_SQL,
+    "eligible_release_range": ELIGIBLE_RELEASE_RANGE_SQL,
+    "outliers_by_direction": OUTLIERS_BY_DIRECTION_SQL,
+    "outliers_by_date": OUTLIERS_BY_DATE_SQL,
+    "weekly_move_bound_violations": WEEKLY_MOVE_BOUND_VIOLATIONS_SQL,
+    "uncatalogued_price_products": UNCATALOGUED_PRICE_PRODUCTS_SQL,
+    "orphan_product_sets": ORPHAN_PRODUCT_SETS_SQL,
+    "unknown_printing_types": UNKNOWN_PRINTING_TYPES_SQL,
+    "printings_without_release_date": PRINTINGS_WITHOUT_RELEASE_DATE_SQL,
+    "duplicate_price_keys": DUPLICATE_PRICE_KEYS_SQL,
+    "late_landed_days": LATE_LANDED_DAYS_SQL,
+    "replay_daily_increments": REPLAY_DAILY_INCREMENTS_SQL,
 }
