@@ -7,6 +7,7 @@ from tidemark.functions.columns import (
     cents,
     median_of_cents,
     approx_median_of_cents,
+    approx_distinct,
     pct_change,
     price_band,
     surrogate_key,
@@ -20,6 +21,7 @@ __all__ = [
     "cents",
     "median_of_cents",
     "approx_median_of_cents",
+    "approx_distinct",
     "pct_change",
     "price_band",
     "surrogate_key",

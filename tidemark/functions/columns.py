@@ -91,3 +91,14 @@ def price_band(price: str | Column) -> Column:
         .when(p < 5, "1_to_5")
         .when(p >= 5, "5_and_above")
     )
+
+
+def approx_distinct(c: str | Column, lg_config_k: int = 16) -> Column:
+    """Approximate distinct count from a mergeable HLL sketch.
+
+    Small cardinalities stay in the sketch's coupon list (effectively exact);
+    large ones use 2^lg_config_k registers (relative error about 0.4% at 16),
+    so the buffer per group is bounded whatever the number of rows.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import (
     AGE_BUCKETS,
     age_bucket,
+    approx_distinct,
     approx_median_of_cents,
     median_of_cents,
     pct_change,
@@ -121,7 +122,7 @@ def cohort_release_decay(metrics: DataFrame) -> DataFrame:
     )
 
 
-def bucket_population(metrics: DataFrame, approximate: bool = False, rsd: float = 0.005) -> DataFrame:
+def bucket_population(metrics: DataFrame, approximate: bool = False) -> DataFrame:
     """Distinct printings and rows per tier and age bucket, 365+ included.
 
     Exposes the composition bias of the pooled decay index.
@@ -130,9 +131,7 @@ def bucket_population(metrics: DataFrame, approximate: bool = False, rsd: float
         metrics.where(F.col("is_set_cohort_eligible") & (F.col("days_since_set_release") >= 0))
         .withColumn("age_bucket", age_bucket("days_since_set_release", with_tail=True))
     )
-    distinct = (
-        F.approx_count_distinct("card_printing_key", rsd) if approximate else F.count_distinct("card_printing_key")
-    )
+    distinct = approx_distinct("card_printing_key") if approximate else F.count_distinct("card_printing_key")
     return rows.groupBy("rarity_tier", "age_bucket").agg(
         distinct.alias("n_printings"), F.count(F.lit(1)).alias("n_rows")
     )
@@ -260,11 +259,11 @@ def outliers_by_date(violations: DataFrame, k: int = 10) -> DataFrame:
     return top.select(F.row_number().over(w).alias("rank"), "price_date", "n_violations")
 
 
-def daily_price_profile(fact: DataFrame, approximate: bool = False, rsd: float = 0.005) -> DataFrame:
+def daily_price_profile(fact: DataFrame, approximate: bool = False) -> DataFrame:
     """Per day of the fact: rows, priced rows, mean and median market price.
 
     With ``approximate`` the median is a quantile-sketch value and a distinct
-    printing count (HyperLogLog++) is added.
+    printing count from an HLL sketch is added.
     """
     aggs = [
         F.count(F.lit(1)).alias("n_rows"),
@@ -274,7 +273,7 @@ def daily_price_profile(fact: DataFrame, approximate: bool = False, rsd: float =
     if approximate:
         aggs += [
             approx_median_of_cents("market_price").alias("median_market_price"),
-            F.approx_count_distinct("card_printing_key", rsd).alias("n_printings"),
+            approx_distinct("card_printing_key").alias("n_printings"),
         ]
     else:
         aggs.append(median_of_cents("market_price").alias("median_market_price"))
