@@ -9,6 +9,7 @@ from tidemark.functions.columns import (
     approx_median_of_cents,
     approx_distinct,
     pct_change,
+    pct_change_cents,
     price_band,
     surrogate_key,
     to_money,
@@ -23,6 +24,7 @@ __all__ = [
     "approx_median_of_cents",
     "approx_distinct",
     "pct_change",
+    "pct_change_cents",
     "price_band",
     "surrogate_key",
     "to_money",

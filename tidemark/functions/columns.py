@@ -31,15 +31,25 @@ def surrogate_key(*cols: str | Column) -> Column:
 
 
 def to_money(c: str | Column) -> Column:
-    """A raw double price rounded to whole cents, half away from zero."""
+    """A raw double price rounded to whole cents, half away from zero.
+
+    The cast rounds the double's shortest decimal form half up (away from
+    zero), the same as rounding first; one conversion per value.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    return F.round(c, 2).cast(MONEY)
+    return c.cast(MONEY)
 
 
 def cents(c: str | Column) -> Column:
-    """A ``decimal(12,2)`` amount as a whole number of cents."""
+    """A ``decimal(12,2)`` amount as a whole number of cents (a long).
+
+    Goes through a double: an amount with two decimals is within a rounding
+    error of a whole number of cents, so adding a half and flooring the
+    magnitude is exact, and cheaper than decimal arithmetic.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    return (c * 100).cast("long")
+    d = c.cast("double")
+    return (F.signum(d) * F.floor(F.abs(d) * 100 + 0.5)).cast("long")
 
 
 def median_of_cents(c: str | Column) -> Column:
@@ -57,14 +67,28 @@ def approx_median_of_cents(c: str | Column, accuracy: int = 10_000) -> Column:
     return F.percentile_approx(cents(c), 0.5, accuracy) / F.lit(100.0)
 
 
-def pct_change(a: str | Column, b: str | Column) -> Column:
-    """``100 * (a - b) / b`` rounded half away from zero to 4 places, as a double.
+def pct_change_cents(a: str | Column, b: str | Column) -> Column:
+    """``100 * (a - b) / b`` for amounts in whole cents, rounded half away from zero to 4 places.
 
-    Null when ``b`` is null or zero. Computed in decimal arithmetic.
+    Exact long-integer arithmetic: with ``n = a - b`` the result is ``k / 10^4``
+    where ``k = (2*10^6*|n| + |b|) div (2|b|)`` rounds ``10^6 * |n| / |b|``
+    half up; the sign is reapplied afterwards (adding 0.0 turns -0.0 into 0.0).
+    Null when ``b`` is null or zero.
     """
     a = F.col(a) if isinstance(a, str) else a
     b = F.col(b) if isinstance(b, str) else b
-    return F.when(b != 0, F.round((a - b) * F.lit(100) / b, 4).cast("double"))
+    n = a - b
+    abs_b = F.abs(b)
+    k = F.call_function("div", F.abs(n) * 2_000_000 + abs_b, abs_b * 2)
+    return F.when(b != 0, F.signum(n) * F.signum(b) * k / F.lit(10000.0) + F.lit(0.0))
+
+
+def pct_change(a: str | Column, b: str | Column) -> Column:
+    """``100 * (a - b) / b`` of two money amounts, rounded half away from zero to 4 places.
+
+    Null when ``b`` is null or zero.
+    """
+    return pct_change_cents(cents(a), cents(b))
 
 
 def age_bucket(days: str | Column, with_tail: bool = False) -> Column:

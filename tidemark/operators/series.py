@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import pct_change
+from tidemark.functions import cents, pct_change_cents
 
 
 def movement_metrics(
@@ -38,33 +38,36 @@ def movement_metrics(
     to_date = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     # Pass 1: running aggregates (each row updates the previous row's state)
-    # and lags. Sliding frames would re-aggregate every frame; instead the
-    # moving sums are differences of running sums, exact in decimal.
-    running = df.select(
+    # and lags, over whole cents held in longs. Sliding frames would
+    # re-aggregate every frame; the moving sums are differences of running sums.
+    running = df.withColumn("_c", cents(p)).select(
         "*",
         F.lag(p, 1).over(w).alias("prev_day_price"),
         F.lag(p, short_frame).over(w).alias("prev_week_price"),
+        F.lag("_c", 1).over(w).alias("_prev_c"),
+        F.lag("_c", short_frame).over(w).alias("_week_c"),
         F.max(p).over(to_date).alias("running_peak_price"),
+        F.max("_c").over(to_date).alias("_peak_c"),
         F.row_number().over(w).cast("long").alias("observation_number"),
         F.datediff(F.col(date), F.lag(date, 1).over(w)).cast("long").alias("days_since_prev_observation"),
         F.datediff(F.col(date), F.lag(date, short_frame).over(w)).cast("long").alias("_days_since_week_obs"),
-        F.sum(p).over(to_date).alias("_sum"),
-        F.count(p).over(to_date).alias("_n"),
+        F.sum("_c").over(to_date).alias("_sum"),
+        F.count("_c").over(to_date).alias("_n"),
     )
 
     # Pass 2: same partitioning and order, so no further exchange or sort.
     def moving_avg(frame: int):
         drop_sum = F.coalesce(F.lag("_sum", frame).over(w), F.lit(0))
         drop_n = F.coalesce(F.lag("_n", frame).over(w), F.lit(0))
-        return F.try_divide((F.col("_sum") - drop_sum).cast("double"), F.col("_n") - drop_n)
+        return F.try_divide((F.col("_sum") - drop_sum) / F.lit(100.0), F.col("_n") - drop_n)
 
     out = running.select("*", moving_avg(short_frame).alias("moving_avg_7d"), moving_avg(long_frame).alias("moving_avg_30d"))
-    internal = {"_days_since_week_obs", "_sum", "_n"}
+    internal = {"_c", "_prev_c", "_week_c", "_peak_c", "_days_since_week_obs", "_sum", "_n"}
     return out.select(
         *[c for c in out.columns if c not in internal],
-        F.when(F.col("days_since_prev_observation") == 1, pct_change(p, "prev_day_price")).alias("pct_change_1d"),
-        F.when(F.col("_days_since_week_obs") == short_frame, pct_change(p, "prev_week_price")).alias("pct_change_7d"),
-        pct_change(p, "running_peak_price").alias("pct_below_running_peak"),
+        F.when(F.col("days_since_prev_observation") == 1, pct_change_cents("_c", "_prev_c")).alias("pct_change_1d"),
+        F.when(F.col("_days_since_week_obs") == short_frame, pct_change_cents("_c", "_week_c")).alias("pct_change_7d"),
+        pct_change_cents("_c", "_peak_c").alias("pct_below_running_peak"),
         F.coalesce(F.col("prev_day_price") >= material_floor, F.lit(False)).alias("is_move_material"),
         F.coalesce(F.col("days_since_prev_observation") == 1, F.lit(False)).alias("is_consecutive_day"),
     )

@@ -24,7 +24,7 @@ from tidemark.functions import surrogate_key
 from tidemark.operators.series import movement_metrics
 from tidemark.plans import staging
 from tidemark.schemas import FACT_COLUMNS, METRIC_COLUMNS
-from tidemark.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast, materialize
+from tidemark.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast, checkpoint_root, materialize
 from tidemark.sources.tables import RawTables
 
 PRICE_COLUMNS = ["low_price", "mid_price", "high_price", "market_price", "direct_low_price"]
@@ -234,7 +234,17 @@ class Warehouse:
 
     @cached_property
     def printings(self) -> DataFrame:
-        return self._kept(self._printings(), "card-printings")
+        """Card printings, computed once and checkpointed.
+
+        One row per printing (bounded by the catalog): it is read by the
+        dimension, by the size check before its broadcast and by the join
+        with the price rows, which would otherwise each recompute it from a
+        full scan of the feed.
+        """
+        if self.write_once:
+            return self._kept(self._printings(), "card-printings")
+        checkpoint_root(self.raw.prices.sparkSession)
+        return self._printings().checkpoint(eager=True)
 
     def _printings(self) -> DataFrame:
         return card_printings(
