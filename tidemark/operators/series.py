@@ -37,9 +37,12 @@ def movement_metrics(
     p = F.col(value)
     to_date = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    # Pass 1: running aggregates (each row updates the previous row's state)
-    # and lags, over whole cents held in longs. Sliding frames would
-    # re-aggregate every frame; the moving sums are differences of running sums.
+    def moving_avg(frame: int):
+        rows = w.rowsBetween(-(frame - 1), Window.currentRow)
+        return F.try_divide(F.sum("_c").over(rows) / F.lit(100.0), F.count("_c").over(rows))
+
+    # One Window operator: lags, running aggregates and short sliding sums,
+    # all over whole cents held in longs (cheap to add, exact).
     running = df.withColumn("_c", cents(p)).select(
         "*",
         F.lag(p, 1).over(w).alias("prev_day_price"),
@@ -51,18 +54,11 @@ def movement_metrics(
         F.row_number().over(w).cast("long").alias("observation_number"),
         F.datediff(F.col(date), F.lag(date, 1).over(w)).cast("long").alias("days_since_prev_observation"),
         F.datediff(F.col(date), F.lag(date, short_frame).over(w)).cast("long").alias("_days_since_week_obs"),
-        F.sum("_c").over(to_date).alias("_sum"),
-        F.count("_c").over(to_date).alias("_n"),
+        moving_avg(short_frame).alias("moving_avg_7d"),
+        moving_avg(long_frame).alias("moving_avg_30d"),
     )
-
-    # Pass 2: same partitioning and order, so no further exchange or sort.
-    def moving_avg(frame: int):
-        drop_sum = F.coalesce(F.lag("_sum", frame).over(w), F.lit(0))
-        drop_n = F.coalesce(F.lag("_n", frame).over(w), F.lit(0))
-        return F.try_divide((F.col("_sum") - drop_sum) / F.lit(100.0), F.col("_n") - drop_n)
-
-    out = running.select("*", moving_avg(short_frame).alias("moving_avg_7d"), moving_avg(long_frame).alias("moving_avg_30d"))
-    internal = {"_c", "_prev_c", "_week_c", "_peak_c", "_days_since_week_obs", "_sum", "_n"}
+    out = running
+    internal = {"_c", "_prev_c", "_week_c", "_peak_c", "_days_since_week_obs"}
     return out.select(
         *[c for c in out.columns if c not in internal],
         F.when(F.col("days_since_prev_observation") == 1, pct_change_cents("_c", "_prev_c")).alias("pct_change_1d"),
