@@ -37,12 +37,19 @@ def _feed(spark: SparkSession, base: DataFrame, landing_root: str) -> DataFrame:
 
 
 def run_daily_refresh(
-    spark: SparkSession, raw: RawTables, warehouse_root: str, as_of: dt.date | str, lookback_days: int = 3
+    spark: SparkSession,
+    raw: RawTables,
+    warehouse_root: str,
+    as_of: dt.date | str,
+    lookback_days: int = 3,
+    publish_despite_errors: bool = False,
 ) -> DataFrame:
     """Run one scheduled refresh and return its report (one row per step and check).
 
     ``raw.price_docs`` supplies the archive documents of days not yet landed
-    in ``[as_of - lookback_days, as_of]``.
+    in ``[as_of - lookback_days, as_of]``. An error-severity check failure
+    stops the run before publishing unless ``publish_despite_errors`` is set
+    (an operator's recorded override; the report then says so).
     """
     as_of = dt.date.fromisoformat(str(as_of)[:10])
     start = as_of - dt.timedelta(days=lookback_days)
@@ -67,8 +74,9 @@ def run_daily_refresh(
     fresh = C.freshness(feed, "price_date", dt.datetime.combine(as_of, dt.time())).first()
     report.append(("freshness", str(fresh["newest_price_date"]), C.WARN, int(fresh["age_hours"]), fresh["status"]))
 
-    if any(r["status"] == C.ERROR for r in checks):
-        report.append(("publish", "run", C.ERROR, 0, "failed"))
+    n_errors = sum(1 for r in checks if r["status"] == C.ERROR)
+    if n_errors and not publish_despite_errors:
+        report.append(("publish", "run", C.ERROR, n_errors, "failed"))
         return spark.createDataFrame(report, REPORT_SCHEMA)
 
     fact_path = f"{warehouse_root}/fact"
@@ -86,5 +94,5 @@ def run_daily_refresh(
     metrics = movement_metrics(metric_population(metrics_input)).select(*METRIC_COLUMNS)
     sinks.overwrite_table(metrics, f"{warehouse_root}/metrics")
     report.append(("metrics", "rows", None, spark.read.parquet(f"{warehouse_root}/metrics").count(), "pass"))
-    report.append(("publish", "run", None, 0, "published"))
+    report.append(("publish", "run", C.ERROR if n_errors else None, n_errors, "published"))
     return spark.createDataFrame(report, REPORT_SCHEMA)

@@ -282,6 +282,25 @@ class Warehouse:
     def metrics(self) -> DataFrame:
         return self.metrics_enriched.select(*METRIC_COLUMNS)
 
+    def register_views(self) -> list[str]:
+        """Register every model as a temporary view for ad-hoc ``spark.sql`` queries.
+
+        Views are lazy: a query reads only what it selects.
+        """
+        views = {
+            "stg_prices": self.staged_prices,
+            "stg_products": self.staged_products,
+            "stg_sets": self.staged_sets,
+            "card_printings": self.printings,
+            "price_snapshots": self.snapshots,
+            "dim_card_printing": self.dimension,
+            "fct_card_price_daily": self.fact,
+            "fct_price_metrics": self.metrics,
+        }
+        for name, df in views.items():
+            df.createOrReplaceTempView(name)
+        return list(views)
+
     def with_prices(self, prices: DataFrame) -> "Warehouse":
         """The same catalog and lookups over another price feed."""
         raw = RawTables(
