@@ -78,3 +78,16 @@ def test_flatten_catalog(spark):
     rows = catalog.flatten_catalog_attributes(products).collect()
     assert [(r["productId"], r["attributeValue"]) for r in rows] == [(1, " 90"), (1, " 90")]
     assert "extendedData" not in catalog.catalog_products(products).columns
+
+
+def test_long_attribute_route_equals_nested_route(spark, data_dir):
+    from tidemark.plans import staging
+    from tidemark.sources.tables import read_table
+    from tidemark.testing import assert_same_rows
+
+    products = read_table(spark, str(data_dir / "sf0.01"), "products")
+    nested = staging.stage_products(products)
+    long = staging.stage_products_from_attributes(
+        catalog.catalog_products(products), catalog.flatten_catalog_attributes(products)
+    )
+    assert_same_rows([tuple(r) for r in long.collect()], [tuple(r) for r in nested.collect()])

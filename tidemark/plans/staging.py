@@ -105,6 +105,42 @@ def stage_products(products: DataFrame) -> DataFrame:
     )
 
 
+def stage_products_from_attributes(products: DataFrame, attributes: DataFrame) -> DataFrame:
+    """``stage_products`` for a catalog landed as a product table and a long attribute table.
+
+    The attribute rows (``productId, attributeName, attributeValue``) are
+    pivoted over the six listed names (no discovery pass), keeping the
+    greatest value per name, and left-joined to the products so that products
+    without attributes stay. Orphan attribute rows are dropped.
+    """
+    wide = (
+        attributes.where(F.col("attributeValue").isNotNull())
+        .groupBy("productId")
+        .pivot("attributeName", list(PIVOTED_ATTRIBUTES))
+        .agg(F.max("attributeValue"))
+    )
+    for name, col in PIVOTED_ATTRIBUTES.items():
+        wide = wide.withColumnRenamed(name, f"_attr_{col}")
+    joined = products.join(wide, "productId", "left")
+    a = {col: F.col(f"_attr_{col}") for col in PIVOTED_ATTRIBUTES.values()}
+    return joined.select(
+        F.col("productId").alias("product_id"),
+        F.col("groupId").alias("group_id"),
+        F.col("name").alias("product_name"),
+        F.col("cleanName").alias("product_name_clean"),
+        F.col("url").alias("product_url"),
+        F.col("imageUrl").alias("image_url"),
+        F.col("modifiedOn").try_cast("timestamp_ntz").alias("source_modified_at"),
+        a["card_number"].alias("card_number"),
+        a["rarity"].alias("rarity"),
+        a["card_type"].alias("card_type"),
+        a["evolution_stage"].alias("evolution_stage"),
+        lenient_int(a["hp"]).alias("hp"),
+        a["card_text"].alias("card_text"),
+        (a["card_number"].isNull() & a["rarity"].isNull()).alias("is_sealed_product"),
+    )
+
+
 def stage_sets(card_sets: DataFrame) -> DataFrame:
     """One typed row per catalog set; nothing is dropped or repaired."""
     return card_sets.select(

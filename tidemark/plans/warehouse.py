@@ -17,6 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from tidemark.functions import surrogate_key
 from tidemark.operators.series import movement_metrics
 from tidemark.plans import staging
 from tidemark.schemas import FACT_COLUMNS, METRIC_COLUMNS
-from tidemark.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast, checkpoint_root, materialize
+from tidemark.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast, materialize
 from tidemark.sources.tables import RawTables
 
 PRICE_COLUMNS = ["low_price", "mid_price", "high_price", "market_price", "direct_low_price"]
@@ -234,17 +235,20 @@ class Warehouse:
 
     @cached_property
     def printings(self) -> DataFrame:
-        """Card printings, computed once and checkpointed.
+        """Card printings, computed once and kept.
 
         One row per printing (bounded by the catalog): it is read by the
         dimension, by the size check before its broadcast and by the join
         with the price rows, which would otherwise each recompute it from a
-        full scan of the feed.
+        full scan of the feed. It is persisted (memory, spilling to disk), so
+        Spark's cache also serves later jobs of the session whose plans
+        contain the same printings; a lost executor's share is recomputed.
         """
         if self.write_once:
             return self._kept(self._printings(), "card-printings")
-        checkpoint_root(self.raw.prices.sparkSession)
-        return self._printings().checkpoint(eager=True)
+        kept = self._printings().persist(StorageLevel.MEMORY_AND_DISK)
+        kept.count()
+        return kept
 
     def _printings(self) -> DataFrame:
         return card_printings(

@@ -10,16 +10,17 @@ from tidemark.sources.tables import TABLE_SCHEMAS
 def read_table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` found in folder ``root``.
 
-    Matches ``<root>/<name>.parquet`` when the table is a single file and
-    every file below ``<root>/<name>.parquet/`` when it is a folder. Files are
-    taken in modification-time order, so arrival order is preserved.
+    The table may be a folder ``<root>/<name>.parquet/`` of files (the usual
+    layout of a growing feed) or a single file of that name. Files are taken
+    in modification-time order, so arrival order is preserved.
     """
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    # Spark's own file listing tells a single file from a folder on any file system.
+    files = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path).inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder = f"{root.rstrip('/')}/{name}.parquet"
-    from pathlib import Path
-
-    if Path(folder).is_dir():
-        return reader.option("recursiveFileLookup", "true").parquet(folder)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    if single_file:
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    return reader.option("recursiveFileLookup", "true").parquet(path)
