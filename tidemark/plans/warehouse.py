@@ -17,7 +17,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +24,7 @@ from tidemark.functions import surrogate_key
 from tidemark.operators.series import movement_metrics
 from tidemark.plans import staging
 from tidemark.schemas import FACT_COLUMNS, METRIC_COLUMNS
-from tidemark.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast, materialize
+from tidemark.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast, checkpoint_root, materialize
 from tidemark.sources.tables import RawTables
 
 PRICE_COLUMNS = ["low_price", "mid_price", "high_price", "market_price", "direct_low_price"]
@@ -207,6 +206,7 @@ class Warehouse:
     blank_override_clears_date: bool = False
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS
     write_once: bool = False
+    keep_printings: bool = True
 
     def _kept(self, df: DataFrame, name: str) -> DataFrame:
         """With ``write_once``, write ``df`` below the checkpoint root and read it back.
@@ -235,20 +235,22 @@ class Warehouse:
 
     @cached_property
     def printings(self) -> DataFrame:
-        """Card printings, computed once and kept.
+        """Card printings, computed once per build.
 
         One row per printing (bounded by the catalog): it is read by the
         dimension, by the size check before its broadcast and by the join
         with the price rows, which would otherwise each recompute it from a
-        full scan of the feed. It is persisted (memory, spilling to disk), so
-        Spark's cache also serves later jobs of the session whose plans
-        contain the same printings; a lost executor's share is recomputed.
+        full scan of the feed. It is checkpointed to the shared checkpoint
+        folder, which also cuts its lineage. (A session cache would match
+        later builds by path and could serve a stale frame after new files
+        land, so it is not used.)
         """
         if self.write_once:
             return self._kept(self._printings(), "card-printings")
-        kept = self._printings().persist(StorageLevel.MEMORY_AND_DISK)
-        kept.count()
-        return kept
+        if not self.keep_printings:
+            return self._printings()
+        checkpoint_root(self.raw.prices.sparkSession)
+        return self._printings().checkpoint(eager=True)
 
     def _printings(self) -> DataFrame:
         return card_printings(
@@ -305,7 +307,7 @@ class Warehouse:
             df.createOrReplaceTempView(name)
         return list(views)
 
-    def with_prices(self, prices: DataFrame) -> "Warehouse":
+    def with_prices(self, prices: DataFrame, keep_printings: bool | None = None) -> "Warehouse":
         """The same catalog and lookups over another price feed."""
         raw = RawTables(
             prices=prices,
@@ -315,4 +317,5 @@ class Warehouse:
             release_overrides=self.raw.release_overrides,
             price_docs=self.raw.price_docs,
         )
-        return Warehouse(raw, self.blank_override_clears_date, self.broadcast_rows, self.write_once)
+        keep = self.keep_printings if keep_printings is None else keep_printings
+        return Warehouse(raw, self.blank_override_clears_date, self.broadcast_rows, self.write_once, keep)

@@ -50,12 +50,11 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """Broadcast ``df`` only after proving it holds at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows and is remembered for the
-    same plan in the same session (inputs of a plan are immutable snapshots
-    for its lifetime). Beyond the bound the frame
+    same plan over the same input files in the same session. Beyond the bound the frame
     is returned unhinted, so the planner falls back to a shuffle join (and
     adaptive execution may still broadcast it from runtime sizes).
     """
-    key = (id(df.sparkSession), df.semanticHash(), max_rows)
+    key = (id(df.sparkSession), df.semanticHash(), hash(tuple(sorted(df.inputFiles()))), max_rows)
     if key not in _BOUND_VERDICTS:
         _BOUND_VERDICTS[key] = df.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(df) if _BOUND_VERDICTS[key] else df

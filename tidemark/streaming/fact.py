@@ -39,7 +39,8 @@ def _append_batch(catalog: Warehouse, fact_path: str):
         # already at or below the mark and adds nothing.
         current = read_table_or_none(spark, fact_path)
         mark = high_water_mark(current)
-        new = rows_above_mark(catalog.with_prices(batch).fact_enriched, mark)
+        # A batch's printings are few; they are not checkpointed per batch.
+        new = rows_above_mark(catalog.with_prices(batch, keep_printings=False).fact_enriched, mark)
         new.write.mode("append").partitionBy("price_date").parquet(fact_path)
 
     return write
