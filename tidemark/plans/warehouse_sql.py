@@ -459,6 +459,101 @@ FROM fact_landed JOIN marks USING (landing_day)
 WHERE mark IS NULL OR price_date > mark
 """
 
+ATTRIBUTE_PIVOT_CONFLICTS_SQL = r"""
+WITH attrs AS (
+    SELECT productId AS product_id, a.name AS attribute_name, a.value AS value
+    FROM (SELECT productId, unnest(extendedData) AS a FROM products)
+    WHERE a.name IN ('Number', 'Rarity', 'CardType', 'Stage', 'HP', 'Card Text') AND a.value IS NOT NULL
+)
+SELECT product_id, attribute_name, count(DISTINCT value) AS n_values, max(value) AS kept_value
+FROM attrs GROUP BY 1, 2 HAVING count(DISTINCT value) >= 2
+"""
+
+FLATTEN_CATALOG_ATTRIBUTES_SQL = r"""
+SELECT productId, a.name AS attributeName, a.displayName AS attributeDisplayName, a.value AS attributeValue
+FROM (SELECT productId, unnest(extendedData) AS a FROM products)
+"""
+
+NULL_PRICE_KEYS_SQL = r"""
+SELECT 'productId' AS failed_column, * FROM prices WHERE productId IS NULL
+UNION ALL
+SELECT 'subTypeName' AS failed_column, * FROM prices WHERE subTypeName IS NULL
+"""
+
+DUPLICATE_PRODUCT_IDS_SQL = r"""
+SELECT productId, count(*) AS n_rows FROM products WHERE productId IS NOT NULL GROUP BY 1 HAVING count(*) > 1
+"""
+
+RAW_SOURCE_CHECKS_SQL = r"""
+WITH c AS (
+    SELECT 'prices.productId:not_null' AS check_name, (SELECT count(*) FROM prices WHERE productId IS NULL) AS failures
+    UNION ALL SELECT 'prices.subTypeName:not_null', (SELECT count(*) FROM prices WHERE subTypeName IS NULL)
+    UNION ALL SELECT 'products.productId:not_null', (SELECT count(*) FROM products WHERE productId IS NULL)
+    UNION ALL SELECT 'products.productId:unique',
+        (SELECT count(*) FROM (SELECT productId FROM products WHERE productId IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+    UNION ALL SELECT 'product_attributes.productId:not_null',
+        (SELECT count(*) FROM (SELECT productId, unnest(extendedData) FROM products) WHERE productId IS NULL)
+    UNION ALL SELECT 'card_sets.groupId:not_null', (SELECT count(*) FROM card_sets WHERE groupId IS NULL)
+    UNION ALL SELECT 'card_sets.groupId:unique',
+        (SELECT count(*) FROM (SELECT groupId FROM card_sets WHERE groupId IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+)
+SELECT check_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'error' END AS status FROM c
+"""
+
+RELEASE_DATE_AUDIT_SQL = WAREHOUSE_CTES + r"""
+SELECT s.set_id, s.set_name, o.set_id IS NOT NULL AS has_override,
+       o.set_release_date AS override_date, o.is_cohort_eligible AS override_cohort_eligible
+FROM stage_sets s LEFT JOIN overrides o ON o.set_id = s.set_id
+WHERE s.set_published_date = DATE '2025-04-30'
+"""
+
+UNREVIEWED_RECENT_RELEASES_SQL = WAREHOUSE_CTES + r"""
+SELECT set_id, set_name, set_published_date, CAST(DATE '2025-04-30' - set_published_date AS BIGINT) AS days_before
+FROM stage_sets
+WHERE set_published_date BETWEEN DATE '2025-04-30' - INTERVAL 30 DAY AND DATE '2025-04-30'
+  AND set_id NOT IN (SELECT set_id FROM release_overrides WHERE set_id IS NOT NULL)
+"""
+
+PRICE_FRESHNESS_SQL = r"""
+WITH n AS (SELECT max(price_date) AS newest_price_date FROM prices)
+SELECT newest_price_date,
+       CAST(epoch_us(TIMESTAMP '2025-04-30 00:00:00') - epoch_us(CAST(newest_price_date AS TIMESTAMP)) AS DOUBLE) / 3.6e9 AS age_hours,
+       CASE WHEN CAST(epoch_us(TIMESTAMP '2025-04-30 00:00:00') - epoch_us(CAST(newest_price_date AS TIMESTAMP)) AS DOUBLE) / 3.6e9 <= 48 THEN 'pass'
+            WHEN CAST(epoch_us(TIMESTAMP '2025-04-30 00:00:00') - epoch_us(CAST(newest_price_date AS TIMESTAMP)) AS DOUBLE) / 3.6e9 <= 120 THEN 'warn'
+            ELSE 'error' END AS status
+FROM n
+"""
+
+PENDING_LANDING_DATES_SQL = r"""
+WITH days AS (
+    SELECT CAST(d AS DATE) AS price_date
+    FROM generate_series((SELECT CAST(min(price_date) AS TIMESTAMP) FROM prices), TIMESTAMP '2025-04-30', INTERVAL 1 DAY) t(d)
+)
+SELECT price_date, CASE WHEN price_date >= DATE '2025-04-30' THEN 'live' ELSE 'archive' END AS route
+FROM days WHERE price_date NOT IN (SELECT DISTINCT price_date FROM prices)
+"""
+
+# The fact built from rows landed before the start of the latest landing day,
+# plus the full build's rows dated after that fact's greatest date.
+INCREMENTAL_FACT_LOAD_SQL = "WITH target_rows AS (" + (
+    WAREHOUSE_CTES.replace(
+        "SELECT DISTINCT * FROM prices WHERE productId IS NOT NULL",
+        "SELECT DISTINCT * FROM prices WHERE landed_at < (SELECT CAST(CAST(max(landed_at) AS DATE) AS TIMESTAMP) FROM prices) AND productId IS NOT NULL",
+    )
+    + " SELECT * FROM fact), full_rows AS (" + WAREHOUSE_CTES + " SELECT * FROM fact) "
+    + "SELECT * FROM target_rows UNION ALL SELECT * FROM full_rows "
+    + "WHERE price_date > (SELECT max(price_date) FROM target_rows) OR (SELECT max(price_date) FROM target_rows) IS NULL"
+)
+
+REFRESH_PARITY_SQL = (
+    "WITH full_fact AS (" + DAILY_PRICE_FACT_SQL + "), incr AS (" + REPLAY_DAILY_INCREMENTS_SQL + ") "
+    + "SELECT (SELECT count(*) FROM full_fact) AS full_rows, (SELECT count(*) FROM incr) AS incremental_rows, "
+    + "(SELECT count(*) FROM (SELECT * FROM full_fact EXCEPT ALL SELECT * FROM incr)) AS only_in_full, "
+    + "(SELECT count(*) FROM (SELECT * FROM incr EXCEPT ALL SELECT * FROM full_fact)) AS only_in_incremental, "
+    + "(SELECT count(*) FROM (SELECT * FROM full_fact EXCEPT ALL SELECT * FROM incr)) = 0 "
+    + "AND (SELECT count(*) FROM (SELECT * FROM incr EXCEPT ALL SELECT * FROM full_fact)) = 0 AS in_parity"
+)
+
 # Query name -> reference SQL, for the queries whose result SQL states exactly.
 REFERENCE_SQL = {
     "stage_prices": STAGE_PRICES_SQL,
@@ -502,4 +597,15 @@ REFERENCE_SQL = {
     "duplicate_price_keys": DUPLICATE_PRICE_KEYS_SQL,
     "late_landed_days": LATE_LANDED_DAYS_SQL,
     "replay_daily_increments": REPLAY_DAILY_INCREMENTS_SQL,
+    "attribute_pivot_conflicts": ATTRIBUTE_PIVOT_CONFLICTS_SQL,
+    "flatten_catalog_attributes": FLATTEN_CATALOG_ATTRIBUTES_SQL,
+    "null_price_keys": NULL_PRICE_KEYS_SQL,
+    "duplicate_product_ids": DUPLICATE_PRODUCT_IDS_SQL,
+    "raw_source_checks": RAW_SOURCE_CHECKS_SQL,
+    "release_date_audit": RELEASE_DATE_AUDIT_SQL,
+    "unreviewed_recent_releases": UNREVIEWED_RECENT_RELEASES_SQL,
+    "price_freshness": PRICE_FRESHNESS_SQL,
+    "pending_landing_dates": PENDING_LANDING_DATES_SQL,
+    "incremental_fact_load": INCREMENTAL_FACT_LOAD_SQL,
+    "refresh_parity": REFRESH_PARITY_SQL,
 }
