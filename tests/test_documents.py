@@ -91,3 +91,22 @@ def test_long_attribute_route_equals_nested_route(spark, data_dir):
         catalog.catalog_products(products), catalog.flatten_catalog_attributes(products)
     )
     assert_same_rows([tuple(r) for r in long.collect()], [tuple(r) for r in nested.collect()])
+
+
+def test_catalog_and_document_readers(spark, data_dir, scratch):
+    import os
+
+    from tidemark.plans.analyses import value_counts
+    from tidemark.sources.tables import read_catalog
+
+    products, sets = read_catalog(spark, str(data_dir / "sf0.001"))
+    landed, attributes = catalog.flatten_catalog(products)
+    assert "extendedData" not in landed.columns and attributes.count() > 0
+    assert sets.count() > 0
+    full = os.path.join(scratch, DOCS[0][0])
+    os.makedirs(os.path.dirname(full), exist_ok=True)
+    with open(full, "w") as f:
+        f.write(DOCS[0][1])
+    assert documents.read_price_documents(spark, scratch, 71).count() == 1
+    counts = value_counts(spark.createDataFrame([("a",), ("b",), ("a",), (None,)], "v string"), "v").collect()
+    assert [(r["v"], r["n_rows"]) for r in counts] == [("a", 2), (None, 1), ("b", 1)]

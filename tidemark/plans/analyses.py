@@ -348,6 +348,11 @@ def printing_type_counts(printings: DataFrame, staged_prices: DataFrame) -> Data
     )
 
 
+def value_counts(df: DataFrame, col: str) -> DataFrame:
+    """Frequency of each value of ``col`` (null is one value), most frequent first."""
+    return df.groupBy(col).agg(F.count(F.lit(1)).alias("n_rows")).orderBy(F.desc("n_rows"), F.asc_nulls_first(col))
+
+
 def rarity_counts(dimension: DataFrame) -> DataFrame:
     """Printings per distinct rarity text among single cards, with its tier."""
     return dimension.groupBy("rarity", "rarity_tier").agg(F.count(F.lit(1)).alias("n_printings"))

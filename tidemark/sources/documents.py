@@ -127,3 +127,12 @@ def read_document_files(spark: SparkSession, root: str, category: str | int = "*
         "body",
         F.col("_mtime").cast("timestamp_ntz").alias("fetched_at"),
     ).select(*[f.name for f in PRICE_DOCS.fields])
+
+
+def read_price_documents(spark: SparkSession, root: str, category: str | int = "*") -> DataFrame:
+    """Price rows of the unpacked archive files below ``root`` for one category.
+
+    Each record is stamped with the set and day of its file's path; sets
+    without a file are simply absent; ``success`` is ignored (archive rules).
+    """
+    return read_archive_prices(read_document_files(spark, root, category))

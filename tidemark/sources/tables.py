@@ -65,3 +65,8 @@ def read_tables(spark: SparkSession, root: str, with_docs: bool = False) -> RawT
         release_overrides=read_table(spark, root, "release_overrides"),
         price_docs=read_table(spark, root, "price_docs") if with_docs else None,
     )
+
+
+def read_catalog(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The catalog tables below ``root``: ``(products, card_sets)``, typed."""
+    return read_table(spark, root, "products"), read_table(spark, root, "card_sets")
