@@ -33,7 +33,9 @@ def movement_metrics(
     Rows with a null value should be removed first: they would otherwise be
     observations without a price rather than gaps.
     """
-    w = Window.partitionBy(key).orderBy(date)
+    # The value breaks ties, so rows of a repeated (series, day) key, which a
+    # passing build never has, still come out in a deterministic order.
+    w = Window.partitionBy(key).orderBy(date, value)
     p = F.col(value)
     to_date = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
