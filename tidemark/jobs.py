@@ -12,12 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.checks import freshness
 from tidemark.plans import analyses, loads, quality, staging
 from tidemark.plans import warehouse as W
+from tidemark.plans.daily_run import run_daily_refresh
 from tidemark.plans.warehouse import Warehouse
-from tidemark.schemas import FACT_COLUMNS
+from tidemark.schemas import FACT_COLUMNS, PRICE_ROWS
+from tidemark.session import scratch_path
 from tidemark.sources import catalog, documents, landing
 from tidemark.sources.tables import read_table, read_tables
+from tidemark.streaming.fact import start_fact_append
+from tidemark.streaming.landing import start_document_landing
+from tidemark.streaming.monitor import read_monitor, start_feed_monitor
+from tidemark.streaming.sources import read_table_stream
 
 # Day the catalog was pulled; sets published on it carry a placeholder date.
 CATALOG_PULL_DATE = "2025-04-30"
@@ -300,8 +307,6 @@ def printings_without_release_date(spark: SparkSession, root: str) -> DataFrame:
 
 def price_freshness(spark: SparkSession, root: str, as_of: str = f"{CATALOG_PULL_DATE}T00:00:00") -> DataFrame:
     """Freshness of the landed feed at ``as_of``: pass, warn or error."""
-    from tidemark.operators.checks import freshness
-
     return freshness(read_table(spark, root, "prices"), "price_date", as_of)
 
 
@@ -405,18 +410,11 @@ def late_landed_days(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_refresh_run(spark: SparkSession, root: str, as_of: str = CATALOG_PULL_DATE) -> DataFrame:
     """One scheduled daily refresh into a fresh warehouse folder; returns its report."""
-    from tidemark.plans.daily_run import run_daily_refresh
-    from tidemark.session import scratch_path
-
     return run_daily_refresh(spark, read_tables(spark, root, with_docs=True), scratch_path(spark, "warehouse"), as_of)
 
 
 def stream_feed_monitor(spark: SparkSession, root: str) -> DataFrame:
     """Per-day feed monitor maintained by a streaming query over the landed feed."""
-    from tidemark.session import scratch_path
-    from tidemark.streaming.monitor import read_monitor, start_feed_monitor
-    from tidemark.streaming.sources import read_table_stream
-
     base = scratch_path(spark, "feed-monitor")
     query = start_feed_monitor(read_table_stream(spark, root, "prices"), f"{base}/table", f"{base}/checkpoint")
     query.awaitTermination()
@@ -425,10 +423,6 @@ def stream_feed_monitor(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_land_price_documents(spark: SparkSession, root: str) -> DataFrame:
     """Archive document rows landed by a streaming query, for days the feed lacked."""
-    from tidemark.session import scratch_path
-    from tidemark.streaming.landing import start_document_landing
-    from tidemark.streaming.sources import read_table_stream
-
     base = scratch_path(spark, "doc-landing")
     queries = start_document_landing(
         read_table_stream(spark, root, "price_docs"),
@@ -439,17 +433,11 @@ def stream_land_price_documents(spark: SparkSession, root: str) -> DataFrame:
     )
     for q in queries:
         q.awaitTermination()
-    from tidemark.schemas import PRICE_ROWS
-
     return spark.read.schema(PRICE_ROWS).parquet(f"{base}/landed")
 
 
 def stream_fact_append(spark: SparkSession, root: str) -> DataFrame:
     """The fact fed by a streaming query over the landed feed with the high-water-mark rule."""
-    from tidemark.session import scratch_path
-    from tidemark.streaming.fact import start_fact_append
-    from tidemark.streaming.sources import read_table_stream
-
     base = scratch_path(spark, "fact-stream")
     wh = warehouse(spark, root)
     query = start_fact_append(read_table_stream(spark, root, "prices"), wh, f"{base}/fact", f"{base}/checkpoint")

@@ -17,11 +17,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.operators import checks as C
+from tidemark.operators.series import movement_metrics
 from tidemark.plans import quality
-from tidemark.plans.warehouse import Warehouse
+from tidemark.plans.warehouse import Warehouse, metric_population
+from tidemark.schemas import METRIC_COLUMNS
 from tidemark.sources import landing, sinks
 from tidemark.sources.documents import read_archive_prices
 from tidemark.sources.tables import RawTables, read_price_partitions
@@ -87,10 +88,6 @@ def run_daily_refresh(
     metrics_input = published.join(
         wh.dimension.select("card_printing_key", "rarity_tier", "is_analysis_eligible"), "card_printing_key"
     )
-    from tidemark.plans.warehouse import metric_population
-    from tidemark.operators.series import movement_metrics
-    from tidemark.schemas import METRIC_COLUMNS
-
     metrics = movement_metrics(metric_population(metrics_input)).select(*METRIC_COLUMNS)
     sinks.overwrite_table(metrics, f"{warehouse_root}/metrics")
     report.append(("metrics", "rows", None, spark.read.parquet(f"{warehouse_root}/metrics").count(), "pass"))
