@@ -113,3 +113,14 @@ def test_late_landed_days(spark):
     ]
     out = loads.late_landed_days(spark.createDataFrame(prices, schemas.PRICES)).collect()
     assert [(r["price_date"], r["mark_date"], r["n_rows"]) for r in out] == [(day(3), day(4), 2)]
+
+
+def test_restatement_fails_on_a_repeated_key(spark):
+    import pytest
+
+    wh = Warehouse(raw_tables(spark, [price_row(1, "Normal", 1, 1.0)]))
+    clash = wh.with_prices(
+        spark.createDataFrame([price_row(1, "Normal", 1, 2.0), price_row(1, "Normal", 1, 3.0)], schemas.PRICES)
+    ).fact
+    with pytest.raises(Exception, match="repeats a printing-day key"):
+        loads.restate_fact_days(wh.fact, clash).collect()

@@ -52,10 +52,15 @@ def restate_fact_days(target: DataFrame, batch: DataFrame) -> DataFrame:
     """The target after upserting ``batch`` by printing and day.
 
     Target rows whose key is in the batch are replaced; the rest of each
-    touched day stays; new keys are added. Identical batch rows count once.
+    touched day stays; new keys are added. Identical batch rows count once;
+    a key that still repeats fails the query when it runs (the batch is a
+    few days of documents, so the per-key count is cheap).
     """
     keys = ["card_printing_key", "price_date"]
     batch = batch.select(*FACT_COLUMNS).dropDuplicates()
+    copies = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    repeated = F.when(F.col("_copies") > 1, F.raise_error(F.lit("restatement batch repeats a printing-day key")))
+    batch = batch.withColumn("_copies", copies).where(F.coalesce(repeated, F.lit(True))).drop("_copies")
     kept = target.select(*FACT_COLUMNS).join(batch.select(*keys), keys, "left_anti")
     return kept.unionByName(batch)
 
