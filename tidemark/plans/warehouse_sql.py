@@ -554,6 +554,52 @@ REFRESH_PARITY_SQL = (
     + "AND (SELECT count(*) FROM (SELECT * FROM incr EXCEPT ALL SELECT * FROM full_fact)) = 0 AS in_parity"
 )
 
+DOCUMENT_CTES = r"""
+WITH docs AS (
+    SELECT path, fetched_at,
+           CASE WHEN json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT' THEN body END AS obj
+    FROM price_docs
+), parsed AS (
+    SELECT path, fetched_at, obj,
+           CAST(regexp_extract(path, '^(\d{4}-\d{2}-\d{2})/([^/]+)/([^/]+)/prices$', 1) AS DATE) AS doc_day,
+           TRY_CAST(regexp_extract(path, '^(\d{4}-\d{2}-\d{2})/([^/]+)/([^/]+)/prices$', 3) AS BIGINT) AS doc_group,
+           json_extract_string(obj, '$.success') AS success,
+           json_extract(obj, '$.results') AS results
+    FROM docs
+), elements AS (
+    SELECT p.doc_group, p.doc_day, p.success,
+           unnest(from_json(p.results, '[{"productId":"BIGINT","subTypeName":"VARCHAR","lowPrice":"DOUBLE","midPrice":"DOUBLE","highPrice":"DOUBLE","marketPrice":"DOUBLE","directLowPrice":"DOUBLE"}]')) AS r
+    FROM parsed p WHERE p.obj IS NOT NULL AND json_type(p.results) = 'ARRAY'
+), rows AS (
+    SELECT r.productId AS productId, doc_group AS groupId, r.subTypeName AS subTypeName, r.lowPrice AS lowPrice,
+           r.midPrice AS midPrice, r.highPrice AS highPrice, r.marketPrice AS marketPrice,
+           r.directLowPrice AS directLowPrice, doc_day AS price_date, success
+    FROM elements
+)
+"""
+
+READ_ARCHIVE_PRICES_SQL = DOCUMENT_CTES + r"""
+SELECT productId, groupId, subTypeName, lowPrice, midPrice, highPrice, marketPrice, directLowPrice, price_date FROM rows
+"""
+
+PARSE_PRICE_ENVELOPES_SQL = DOCUMENT_CTES + r"""
+SELECT productId, groupId, subTypeName, lowPrice, midPrice, highPrice, marketPrice, directLowPrice, price_date FROM rows
+WHERE success IS NULL OR success <> 'false'
+"""
+
+QUARANTINED_PRICE_DOCUMENTS_SQL = DOCUMENT_CTES + r"""
+SELECT path,
+       CASE WHEN obj IS NULL THEN 'unreadable' WHEN success = 'false' THEN 'failed' ELSE 'empty' END AS reason,
+       fetched_at
+FROM parsed
+WHERE obj IS NULL OR success = 'false' OR results IS NULL OR json_type(results) = 'NULL'
+"""
+
+LAND_PRICE_DOCUMENTS_SQL = DOCUMENT_CTES + r"""
+SELECT productId, groupId, subTypeName, lowPrice, midPrice, highPrice, marketPrice, directLowPrice, price_date FROM rows
+WHERE price_date IS NOT NULL AND price_date NOT IN (SELECT DISTINCT price_date FROM prices)
+"""
+
 # Query name -> reference SQL, for the queries whose result SQL states exactly.
 REFERENCE_SQL = {
     "stage_prices": STAGE_PRICES_SQL,
@@ -608,4 +654,8 @@ REFERENCE_SQL = {
     "pending_landing_dates": PENDING_LANDING_DATES_SQL,
     "incremental_fact_load": INCREMENTAL_FACT_LOAD_SQL,
     "refresh_parity": REFRESH_PARITY_SQL,
+    "read_archive_prices": READ_ARCHIVE_PRICES_SQL,
+    "parse_price_envelopes": PARSE_PRICE_ENVELOPES_SQL,
+    "quarantined_price_documents": QUARANTINED_PRICE_DOCUMENTS_SQL,
+    "land_price_documents": LAND_PRICE_DOCUMENTS_SQL,
 }
