@@ -600,6 +600,39 @@ SELECT productId, groupId, subTypeName, lowPrice, midPrice, highPrice, marketPri
 WHERE price_date IS NOT NULL AND price_date NOT IN (SELECT DISTINCT price_date FROM prices)
 """
 
+STREAM_FEED_MONITOR_SQL = r"""
+SELECT price_date, count(*) AS n_rows,
+       count(DISTINCT CASE WHEN productId IS NOT NULL AND subTypeName IS NOT NULL THEN (productId, subTypeName) END) AS n_printings,
+       min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+FROM prices GROUP BY 1
+"""
+
+# The fact built from the archive documents' rows (same catalog and lookups),
+# upserted into the full fact by printing and day.
+_ARCHIVE_FACT = (
+    DOCUMENT_CTES.rstrip().rstrip(")").rstrip()
+    + "\n), archive_rows AS (SELECT productId, groupId, subTypeName, lowPrice, midPrice, highPrice, marketPrice, directLowPrice, price_date FROM rows),\n"
+    + WAREHOUSE_CTES.strip()[len("WITH "):].replace(
+        "SELECT DISTINCT * FROM prices WHERE", "SELECT DISTINCT * FROM archive_rows WHERE"
+    )
+    + "\nSELECT * FROM fact"
+)
+
+RESTATE_FACT_DAYS_SQL = (
+    "WITH target AS (" + WAREHOUSE_CTES + " SELECT * FROM fact), batch AS (SELECT DISTINCT * FROM (" + _ARCHIVE_FACT + ")) "
+    + "SELECT t.* FROM target t WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE b.card_printing_key = t.card_printing_key "
+    + "AND b.price_date = t.price_date) UNION ALL SELECT * FROM batch"
+)
+
+RELEASE_DECAY_DISPLAY_SQL = (
+    "WITH idx AS (" + RELEASE_DECAY_INDEX_SQL + ") "
+    + "SELECT rarity_tier, max(index_value) FILTER (WHERE age_bucket = '0-29') AS \"0-29\", "
+    + "max(index_value) FILTER (WHERE age_bucket = '30-89') AS \"30-89\", "
+    + "max(index_value) FILTER (WHERE age_bucket = '90-179') AS \"90-179\", "
+    + "max(index_value) FILTER (WHERE age_bucket = '180-364') AS \"180-364\", max(change_pct) AS change_pct "
+    + "FROM idx GROUP BY rarity_tier"
+)
+
 # Query name -> reference SQL, for the queries whose result SQL states exactly.
 REFERENCE_SQL = {
     "stage_prices": STAGE_PRICES_SQL,
@@ -658,4 +691,9 @@ REFERENCE_SQL = {
     "parse_price_envelopes": PARSE_PRICE_ENVELOPES_SQL,
     "quarantined_price_documents": QUARANTINED_PRICE_DOCUMENTS_SQL,
     "land_price_documents": LAND_PRICE_DOCUMENTS_SQL,
+    "restate_fact_days": RESTATE_FACT_DAYS_SQL,
+    "release_decay_display": RELEASE_DECAY_DISPLAY_SQL,
+    "stream_feed_monitor": STREAM_FEED_MONITOR_SQL,
+    "stream_fact_append": REPLAY_DAILY_INCREMENTS_SQL,
+    "stream_land_price_documents": LAND_PRICE_DOCUMENTS_SQL,
 }
