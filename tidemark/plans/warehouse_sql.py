@@ -633,6 +633,26 @@ RELEASE_DECAY_DISPLAY_SQL = (
     + "FROM idx GROUP BY rarity_tier"
 )
 
+DROPPED_ROWS_BY_STAGE_SQL = WAREHOUSE_CTES + r"""
+, flags AS (
+    SELECT s.*, d.is_analysis_eligible
+    FROM price_snapshots s LEFT JOIN printing_dimension d USING (card_printing_key)
+), counts AS (
+    SELECT 'null_key' AS stage, (SELECT count(*) FROM prices WHERE productId IS NULL OR subTypeName IS NULL) AS n_rows
+    UNION ALL SELECT 'repeated_row',
+        (SELECT count(*) FROM prices WHERE productId IS NOT NULL AND subTypeName IS NOT NULL) - (SELECT count(*) FROM raw_keyed)
+    UNION ALL SELECT 'uncatalogued', (SELECT count(*) FROM raw_keyed) - (SELECT count(*) FROM price_snapshots)
+    UNION ALL SELECT 'sealed', (SELECT count(*) FROM flags WHERE is_sealed_product)
+    UNION ALL SELECT 'ineligible', (SELECT count(*) FROM flags WHERE NOT is_sealed_product AND NOT is_analysis_eligible)
+    UNION ALL SELECT 'presale', (SELECT count(*) FROM flags WHERE NOT is_sealed_product AND is_analysis_eligible
+                                   AND COALESCE(days_since_set_release < 0, FALSE))
+    UNION ALL SELECT 'no_market_price', (SELECT count(*) FROM flags WHERE NOT is_sealed_product AND is_analysis_eligible
+                                   AND NOT COALESCE(days_since_set_release < 0, FALSE) AND market_price IS NULL)
+    UNION ALL SELECT 'kept', (SELECT count(*) FROM metrics)
+)
+SELECT stage, CAST(n_rows AS BIGINT) AS n_rows FROM counts
+"""
+
 # Query name -> reference SQL, for the queries whose result SQL states exactly.
 REFERENCE_SQL = {
     "stage_prices": STAGE_PRICES_SQL,
@@ -696,4 +716,5 @@ REFERENCE_SQL = {
     "stream_feed_monitor": STREAM_FEED_MONITOR_SQL,
     "stream_fact_append": REPLAY_DAILY_INCREMENTS_SQL,
     "stream_land_price_documents": LAND_PRICE_DOCUMENTS_SQL,
+    "dropped_rows_by_stage": DROPPED_ROWS_BY_STAGE_SQL,
 }
