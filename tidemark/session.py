@@ -42,8 +42,8 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tidemark/{name}-{uuid.uuid4().hex[:12]}"
 
 
-# Verdicts of earlier size checks, per session and canonical plan.
-_BOUND_VERDICTS: dict[tuple, bool] = {}
+# Results of earlier size checks, per session, canonical plan and input files.
+_SIZE_CHECKS: dict[tuple, bool] = {}
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -55,9 +55,9 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     adaptive execution may still broadcast it from runtime sizes).
     """
     key = (id(df.sparkSession), df.semanticHash(), hash(tuple(sorted(df.inputFiles()))), max_rows)
-    if key not in _BOUND_VERDICTS:
-        _BOUND_VERDICTS[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _BOUND_VERDICTS[key] else df
+    if key not in _SIZE_CHECKS:
+        _SIZE_CHECKS[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _SIZE_CHECKS[key] else df
 
 
 def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
