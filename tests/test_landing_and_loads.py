@@ -124,3 +124,10 @@ def test_restatement_fails_on_a_repeated_key(spark):
     ).fact
     with pytest.raises(Exception, match="repeats a printing-day key"):
         loads.restate_fact_days(wh.fact, clash).collect()
+
+
+def test_in_order_landing_keeps_full_and_incremental_in_parity(spark):
+    # Each day lands the morning after it: no day falls behind the mark.
+    wh = fact_rows(spark, [(n, float(n), n + 1) for n in range(1, 12)])
+    parity = loads.table_parity(wh.fact, loads.replay_daily_increments(wh.fact_enriched)).first()
+    assert parity["in_parity"] and parity["full_rows"] == 11 and parity["incremental_rows"] == 11
