@@ -56,3 +56,8 @@ def test_printing_frame_is_broadcast_to_the_price_rows(spark, root):
     text = plan_text(jobs.build_daily_price_fact(spark, root))
     assert "BroadcastHashJoin" in text
     assert "SortMergeJoin" not in text
+
+
+def test_landing_checks_landed_days_with_a_broadcast_anti_join(spark, root):
+    text = plan_text(jobs.land_price_documents(spark, root))
+    assert "BroadcastHashJoin" in text and "LeftAnti" in text
