@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,12 +61,41 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if _SIZE_CHECKS[key] else df
 
 
+# Scratch tables written by this process that are still there.
+_scratch_tables: set[str] = set()
+
+
+def write_scratch(df: DataFrame, name: str) -> str:
+    """Write ``df`` as Parquet in a fresh folder under the checkpoint root; return the folder.
+
+    The folder goes with :func:`discard_scratch`, or else when the process ends.
+    """
+    path = scratch_path(df.sparkSession, name)
+    if not _scratch_tables:
+        atexit.register(_discard_all, df.sparkSession)
+    _scratch_tables.add(path)
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def discard_scratch(spark: SparkSession, path: str) -> None:
+    """Remove a folder that :func:`write_scratch` made in this process; leave any other alone."""
+    if path in _scratch_tables:
+        _scratch_tables.discard(path)
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _discard_all(spark: SparkSession) -> None:
+    if spark.sparkContext._jsc is not None:
+        for path in list(_scratch_tables):
+            discard_scratch(spark, path)
+
+
 def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint root and read it back.
 
     Cuts the lineage so that later steps (checks, several consumers) reuse
     one durable copy instead of recomputing the plan.
     """
-    path = scratch_path(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(write_scratch(df, name))
