@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (
     decontamination,
     exact_duplicates,
     language,
+    license_scan,
     mixing,
     near_duplicates,
+    personal_data,
     quality,
     toxicity,
     url_reputation,
@@ -26,6 +28,9 @@ PAGE_RULES = (
 )
 
 
+LICENSE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+
+
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
@@ -43,6 +48,25 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return url_reputation.judged_urls(pages, outcomes, PAGE_RULES)
 
 
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licenses and rights notices of every document, and how surely it has any."""
+    scanned = _table(spark, root, "documents").select("doc_id", license_scan.scan("text", LICENSE_PHRASES).alias("s"))
+    words, phrases = F.col("s.phrases.word"), F.col("s.phrases.label")
+    labels = F.array_sort(F.array_distinct(F.concat(phrases, F.col("s.detections.label"))))
+    sure = F.when(F.size(phrases) > 0, F.lit(0.9)).otherwise(0.0)
+    return scanned.select(
+        "doc_id",
+        F.col("s.n_words").alias("n_words"),
+        F.size(words).cast("long").alias("n_base"),
+        F.array_min(words).alias("first_word"),
+        F.array_max(words).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(phrases)), ",").alias("base_labels"),
+        F.array_join(labels, ",").alias("labels"),
+        F.greatest(sure, F.coalesce(F.array_max("s.detections.confidence"), F.lit(0.0))).alias("score"),
+        F.col("s.detections").alias("detections"),
+    )
+
+
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document and the sentences that cause it."""
     documents = _table(spark, root, "documents")
@@ -92,3 +116,26 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     model = quality.fit(documents, _table(spark, root, "labels"))
     scored = documents.select("doc_id", held_out("doc_id").alias("held_out"), quality.score("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def _written(spans: Column, kind: str) -> Column:
+    return F.transform(spans, lambda x: F.concat_ws(":", F.lit(kind), x["start"], x["end"]))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data of every document, as kind:start:end in characters."""
+    documents = _table(spark, root, "documents")
+    found = personal_data.with_personal_data(documents, personal_data.fit(documents))
+    kinds = personal_data.KINDS
+    certain = F.concat(*(_written(F.col(kind), kind) for kind in kinds))
+    everything = []
+    for kind in kinds:
+        likely = F.filter("likely", lambda x, kind=kind: x["kind"] == kind)
+        both = F.concat(*(F.transform(y, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"))) for y in (F.col(kind), likely)))
+        everything.append(_written(F.array_sort(both), kind))
+    return found.select(
+        "doc_id",
+        *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(F.array_join(certain, ","), 256).alias("base_sha256"),
+        F.array_join(F.concat(*everything), ",").alias("spans"),
+    )
