@@ -1,6 +1,8 @@
 """Streaming jobs agree with their batch counterparts and survive restarts."""
 
+import os
 import shutil
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -21,8 +23,6 @@ def rows(df):
 
 def copy_table(data_dir, name, dest):
     """A folder of table files that the test can grow, as a feed would."""
-    import os
-
     os.makedirs(dest, exist_ok=True)
     shutil.copy(data_dir / "sf0.001" / f"{name}.parquet", f"{dest}/part-0.parquet")
 
@@ -52,6 +52,33 @@ def test_fact_stream_equals_replay_and_is_idempotent(spark, data_dir, scratch):
     assert_same_rows(rows(streamed), rows(loads.replay_daily_increments(wh.fact_enriched)))
 
 
+def test_fact_stream_does_not_depend_on_batch_borders(spark, data_dir, scratch):
+    """Each landing day in two files, one file per batch, with rows that stand in both."""
+    root = str(data_dir / "sf0.001")
+    prices = read_table(spark, root, "prices")
+    days = [r[0] for r in prices.groupBy(F.to_date("landed_at").alias("d")).count().orderBy("d").select("d").tail(3)]
+    prices = prices.where(F.to_date("landed_at").isin(days)).persist()
+    half = F.pmod(F.xxhash64("productId", "subTypeName", "price_date"), F.lit(10))
+    for k, day in enumerate(days):
+        rows_of_day = prices.where(F.to_date("landed_at") == F.lit(day))
+        for part, chosen in enumerate((half < 6, half > 4)):
+            path = f"{scratch}/parts/{k}{part}"
+            rows_of_day.where(F.coalesce(chosen, F.lit(True))).coalesce(1).write.parquet(path)
+            os.makedirs(f"{scratch}/feed/prices.parquet", exist_ok=True)
+            (file,) = Path(path).glob("*.parquet")
+            shutil.copy(file, f"{scratch}/feed/prices.parquet/{k}{part}.parquet")
+            os.utime(f"{scratch}/feed/prices.parquet/{k}{part}.parquet", (1000 + 10 * k + part,) * 2)
+    wh = jobs.warehouse(spark, root)
+    expected = rows(loads.replay_daily_increments(wh.with_prices(prices).fact_enriched))
+    assert expected
+    fact_path = f"{scratch}/fact"
+    for checkpoint in ("one", "one", "two"):  # a restart, and a stream that starts over
+        stream = read_table_stream(spark, f"{scratch}/feed", "prices", max_files_per_trigger=1)
+        start_fact_append(stream, wh, fact_path, f"{scratch}/{checkpoint}").awaitTermination()
+        streamed = spark.read.schema(wh.fact.schema).parquet(fact_path).select(*wh.fact.columns)
+        assert_same_rows(rows(streamed), expected)
+
+
 def test_document_landing_stream_equals_batch(spark, data_dir, scratch):
     root = str(data_dir / "sf0.001")
     prices = read_table(spark, root, "prices")

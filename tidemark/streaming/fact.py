@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hashlib import md5
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,39 +11,44 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.plans.warehouse import Warehouse
 from tidemark.schemas import FACT_COLUMNS
 from tidemark.session import bounded_broadcast
-from tidemark.sources.sinks import high_water_mark, read_table_or_none
+from tidemark.sources.sinks import read_table_or_none
 
 MAX_LANDING_DAYS = 40_000
 
 
-def rows_above_mark(fact_with_landing: DataFrame, mark) -> DataFrame:
-    """Fact rows a sequence of daily loads would add, starting from ``mark``.
+def rows_above_mark(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Rows newer than everything that earlier landing days brought.
 
-    Landing days are applied in order: each day's rows are kept when newer
-    than the greatest date already loaded (``mark`` or an earlier day's rows).
+    ``rows`` carries ``landing_day``. ``stored`` (landing_day, price_date) is what
+    other batches brought already. A landing day that is spread over several
+    batches has the same mark in each of them: the greatest price date of the days
+    before it.
     """
-    rows = fact_with_landing.withColumn("_landing_day", F.to_date("landed_at"))
-    per_day = rows.groupBy("_landing_day").agg(F.max("price_date").alias("_day_max"))
-    earlier = Window.orderBy("_landing_day").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_day.select("_landing_day", F.max("_day_max").over(earlier).alias("_mark"))
-    if mark is not None:
-        marks = marks.withColumn("_mark", F.greatest(F.col("_mark"), F.lit(mark)))
-    kept = rows.join(bounded_broadcast(marks, MAX_LANDING_DAYS), "_landing_day").where(
-        F.col("_mark").isNull() | (F.col("price_date") > F.col("_mark"))
-    )
-    return kept.select(*FACT_COLUMNS)
+    days = rows.select("landing_day", "price_date")
+    days = (days if stored is None else days.unionByName(stored)).groupBy("landing_day").agg(F.max("price_date").alias("_max"))
+    earlier = Window.orderBy("landing_day").rowsBetween(Window.unboundedPreceding, -1)
+    marks = days.select("landing_day", F.max("_max").over(earlier).alias("_mark"))
+    kept = rows.join(bounded_broadcast(marks, MAX_LANDING_DAYS), "landing_day")
+    return kept.where(F.col("_mark").isNull() | (F.col("price_date") > F.col("_mark"))).drop("_mark")
 
 
-def _append_batch(catalog: Warehouse, fact_path: str):
+def _append_batch(catalog: Warehouse, fact_path: str, stream: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # The fact table itself holds the mark; a re-run batch finds its rows
-        # already at or below the mark and adds nothing.
-        current = read_table_or_none(spark, fact_path)
-        mark = high_water_mark(current)
-        # A batch's printings are few; they are not checkpointed per batch.
-        new = rows_above_mark(catalog.with_prices(batch, keep_printings=False).fact_enriched, mark)
-        new.write.mode("append").partitionBy("price_date").parquet(fact_path)
+        # Each batch owns a folder and replaces it when it is run again, so what a
+        # stopped attempt left behind neither stays nor moves the mark.
+        load = f"{stream}-{batch_id}"
+        rows = catalog.with_prices(batch, keep_printings=False).fact_enriched
+        rows = rows.select(*FACT_COLUMNS, F.to_date("landed_at").alias("landing_day"))
+        stored = read_table_or_none(batch.sparkSession, fact_path)
+        if stored is None:
+            new = rows_above_mark(rows, None)
+        else:
+            stored = stored.where(F.col("load") != load)
+            # One short row per landing day and price date.
+            new = rows_above_mark(rows, stored.select("landing_day", "price_date").distinct())
+            same = [F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}")) for c in (*FACT_COLUMNS, "landing_day")]
+            new = new.alias("n").join(stored.alias("s"), same, "left_anti")
+        new.write.mode("overwrite").partitionBy("landing_day").parquet(f"{fact_path}/load={load}")
 
     return write
 
@@ -52,9 +59,12 @@ def start_fact_append(
     """Append each micro-batch's newer fact rows to the fact table at ``fact_path``.
 
     ``catalog`` supplies the products, sets and lookups; its price feed is
-    replaced by each batch.
+    replaced by each batch. Landing days must arrive in order; how the rows of a
+    day are split into batches does not matter, and rows that repeat in another
+    batch count once.
     """
-    writer = prices_stream.writeStream.foreachBatch(_append_batch(catalog, fact_path)).option(
+    stream = md5(checkpoint.encode()).hexdigest()[:12]
+    writer = prices_stream.writeStream.foreachBatch(_append_batch(catalog, fact_path, stream)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
