@@ -110,3 +110,33 @@ def test_catalog_and_document_readers(spark, data_dir, scratch):
     assert documents.read_price_documents(spark, scratch, 71).count() == 1
     counts = value_counts(spark.createDataFrame([("a",), ("b",), ("a",), (None,)], "v string"), "v").collect()
     assert [(r["v"], r["n_rows"]) for r in counts] == [("a", 2), (None, 1), ("b", 1)]
+
+
+def test_one_odd_value_never_costs_a_document(spark):
+    # Bodies invented for this test.
+    good = '{"productId": 2, "subTypeName": "Normal", "marketPrice": 2.5}'
+    bodies = {
+        "quoted": '{"success": true, "results": [{"productId": 1, "marketPrice": "1.5"}, %s]}' % good,
+        "decimal": '{"success": true, "results": [{"productId": 3.0, "marketPrice": 1}, %s]}' % good,
+        "text": '{"success": "yes", "results": [%s]}' % good,
+        "wrong": '{"results": [{"productId": "x", "marketPrice": {"a": 1}}, %s]}' % good,
+        "trailing": '{"success": true, "results": [%s]} trailing' % good,
+        "two": '{"results": []}, {"results": []}',
+        "false": '{"success": false, "results": [%s]}' % good,
+        "list": "[1]",
+        "cut": '{"success": true, "results": [{"productId": 1',
+    }
+    rows = [(f"2025-01-01/3/{k}/prices", body) for k, body in enumerate(bodies.values())]
+    docs = spark.createDataFrame(rows, "path string, body string").selectExpr("*", "timestamp_ntz'2025-01-02' AS fetched_at")
+    names = list(bodies)
+    got = {}
+    for row in documents.parse_envelopes(docs).collect():
+        got.setdefault(names[row["groupId"]], []).append((row["productId"], row["marketPrice"]))
+    assert got == {
+        "quoted": [(1, 1.5), (2, 2.5)],
+        "decimal": [(3, 1.0), (2, 2.5)],
+        "text": [(2, 2.5)],
+        "wrong": [(None, None), (2, 2.5)],
+    }
+    reasons = {names[int(r["path"].split("/")[2])]: r["reason"] for r in documents.quarantined_documents(docs).collect()}
+    assert reasons == {"trailing": "unreadable", "two": "unreadable", "false": "failed", "list": "unreadable", "cut": "unreadable"}

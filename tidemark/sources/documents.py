@@ -2,9 +2,9 @@
 
 Each document carries its set and day in its path
 ``<YYYY-MM-DD>/<categoryId>/<groupId>/prices``. Bodies are parsed on the
-executors with ``from_json`` against a declared schema; a body that is not
-a JSON object is caught through a corrupt-record column instead of being
-mistaken for an empty, successful envelope.
+executors with ``from_json``. Only a body that is not one JSON object is
+unreadable; a field with a value of another type is cast if it can be, else null,
+and the rest of its document stays.
 """
 
 from __future__ import annotations
@@ -17,21 +17,10 @@ from tidemark.schemas import PRICE_COLUMNS, PRICE_DOCS
 
 PATH_PATTERN = r"^(\d{4}-\d{2}-\d{2})/([^/]+)/([^/]+)/prices$"
 
-RESULT = T.StructType(
-    [
-        T.StructField("productId", T.LongType()),
-        T.StructField("subTypeName", T.StringType()),
-        *[T.StructField(c, T.DoubleType()) for c in PRICE_COLUMNS],
-    ]
-)
-
-ENVELOPE = T.StructType(
-    [
-        T.StructField("success", T.BooleanType()),
-        T.StructField("results", T.ArrayType(RESULT)),
-        T.StructField("_corrupt_record", T.StringType()),
-    ]
-)
+# Values are read as text and cast afterwards, so that none can spoil its document.
+RESULT = T.StructType([T.StructField(c, T.StringType()) for c in ("productId", "subTypeName", *PRICE_COLUMNS)])
+
+ENVELOPE = T.StructType([T.StructField("success", T.VariantType()), T.StructField("results", T.ArrayType(RESULT))])
 
 ROW_COLUMNS = ["productId", "groupId", "subTypeName", *PRICE_COLUMNS, "price_date"]
 
@@ -39,19 +28,29 @@ ROW_COLUMNS = ["productId", "groupId", "subTypeName", *PRICE_COLUMNS, "price_dat
 def parse_documents(docs: DataFrame, path_col: str = "path", body_col: str = "body") -> DataFrame:
     """Documents with their parsed envelope and path parts.
 
-    Adds ``doc_day`` (date), ``doc_group`` (long), ``envelope`` (struct) and
-    ``readable`` (the body is a JSON object).
+    Adds ``doc_day`` (date), ``doc_group`` (long), ``envelope`` (struct),
+    ``readable`` (the body is one JSON object) and ``failed`` (its ``success`` is
+    JSON false).
     """
-    env = F.from_json(F.col(body_col), ENVELOPE, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    parsed = docs.withColumn("envelope", env)
-    return parsed.select(
+    # Inside brackets, text behind the object or a second object shows as such.
+    bodies = F.from_json(F.concat(F.lit("["), body_col, F.lit("]")), T.ArrayType(ENVELOPE))
+    envelope = F.when(F.size(bodies) == 1, F.get(bodies, F.lit(0)))
+    is_false = (F.schema_of_variant("envelope.success") == "BOOLEAN") & ~F.try_variant_get("envelope.success", "$", "boolean")
+    return docs.withColumn("envelope", envelope).select(
         "*",
         F.try_to_date(F.regexp_extract(path_col, PATH_PATTERN, 1), "yyyy-MM-dd").alias("doc_day"),
         F.regexp_extract(path_col, PATH_PATTERN, 3).try_cast("long").alias("doc_group"),
-        (F.col("envelope").isNotNull() & F.col("envelope._corrupt_record").isNull()).alias("readable"),
+        F.col("envelope").isNotNull().alias("readable"),
+        F.coalesce(is_false, F.lit(False)).alias("failed"),
     )
 
 
+def _whole_number(text: str) -> F.Column:
+    """A long from ``7`` or ``7.0``; null for anything else."""
+    number = F.col(text).try_cast("decimal(38,9)")
+    return F.when(number == F.floor(number), number.try_cast("long"))
+
+
 def _rows(parsed: DataFrame) -> DataFrame:
     """One price row per element of ``results``, stamped with the path's set and day."""
     return parsed.select(
@@ -59,10 +58,10 @@ def _rows(parsed: DataFrame) -> DataFrame:
         F.col("doc_day").alias("price_date"),
         F.explode("envelope.results").alias("r"),
     ).select(
-        F.col("r.productId").alias("productId"),
+        _whole_number("r.productId").alias("productId"),
         "groupId",
         F.col("r.subTypeName").alias("subTypeName"),
-        *[F.col(f"r.{c}").alias(c) for c in PRICE_COLUMNS],
+        *[F.col(f"r.{c}").try_cast("double").alias(c) for c in PRICE_COLUMNS],
         "price_date",
     )
 
@@ -83,14 +82,13 @@ def parse_envelopes(docs: DataFrame) -> DataFrame:
     reported by ``envelope_errors``.
     """
     parsed = parse_documents(docs)
-    ok = F.col("readable") & F.coalesce(F.col("envelope.success"), F.lit(True))
-    return _rows(parsed.where(ok))
+    return _rows(parsed.where(F.col("readable") & ~F.col("failed")))
 
 
 def envelope_errors(docs: DataFrame) -> DataFrame:
     """Documents the live route rejects: ``path``, ``reason`` ('unreadable' or 'failed')."""
     parsed = parse_documents(docs)
-    reason = F.when(~F.col("readable"), "unreadable").when(F.col("envelope.success") == F.lit(False), "failed")
+    reason = F.when(~F.col("readable"), "unreadable").when(F.col("failed"), "failed")
     return parsed.select("path", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
@@ -103,7 +101,7 @@ def quarantined_documents(docs: DataFrame) -> DataFrame:
     parsed = parse_documents(docs)
     reason = (
         F.when(~F.col("readable"), "unreadable")
-        .when(F.col("envelope.success") == F.lit(False), "failed")
+        .when(F.col("failed"), "failed")
         .when(F.col("envelope.results").isNull(), "empty")
     )
     return parsed.select("path", reason.alias("reason"), "fetched_at").where(F.col("reason").isNotNull())
