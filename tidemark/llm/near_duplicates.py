@@ -1,7 +1,7 @@
 """Groups of documents whose texts are nearly the same.
 
-A text is the weighted set of its runs of five words: a run counts as often as it
-occurs, times a weight that is lower for runs found in many documents. Improved
+A text is the weighted set of its runs of five words (TF-IDF): a run weighs more if it
+is repeated, by the logarithm of its count, and less if many documents have it. Improved
 consistent weighted sampling draws the same run from two texts with a probability
 equal to their weighted Jaccard similarity. Several draws make a band; texts that
 share a band are compared by their full weighted sets, and links join into groups.
@@ -50,7 +50,7 @@ def _text_sets(column: pa.Array, common: dict[int, float]):
         fresh = np.ones(len(runs), bool)
         fresh[1:] = (runs[1:] != runs[:-1]) | (owner[1:] != owner[:-1])
         first = np.flatnonzero(fresh)
-        weights = np.diff(np.append(first, len(runs))).astype(float)
+        weights = 1 + np.log10(np.diff(np.append(first, len(runs))))
         runs, owner = runs[first], owner[first]
         if len(keys):
             at = np.searchsorted(keys, runs).clip(max=len(keys) - 1)
@@ -62,7 +62,7 @@ _ODDS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x
 
 
 def common_runs(
-    documents: DataFrame, text: str = "text", *, share: float = 0.01, discount: float = 0.25
+    documents: DataFrame, text: str = "text", *, share: float = 0.01, discount: float = 0.1
 ) -> dict[int, float]:
     """Weights of the runs that occur in at least ``share`` of the documents.
 
@@ -191,8 +191,7 @@ def weighted_set(text: str | Column, common: dict[int, float]) -> Column:
     return F.arrow_udf(sets, "runs array<bigint>, weights array<float>")(text)
 
 
-@F.arrow_udf("double")
-def weighted_jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
+def _weighted_jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
     """Sum of the smaller weights over sum of the larger weights of two weighted sets."""
 
     def parts(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -211,6 +210,11 @@ def weighted_jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(result)
 
 
+def weighted_jaccard(left: str, right: str) -> Column:
+    """Weighted Jaccard similarity of two columns of weighted sets; two empty sets are equal."""
+    return F.arrow_udf(_weighted_jaccard, "double")(left, right)
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose weighted sets are similar enough."""
     left = sets.select(F.col("node").alias("a"), F.col("set").alias("a_set"))
@@ -219,6 +223,77 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     return compared.where(weighted_jaccard("a_set", "b_set") >= similarity).select("a", "b")
 
 
+def _linked_groups(members: DataFrame, sets: DataFrame, similarity: float, partners: int = 6) -> DataFrame:
+    """Group label of each node that links to another one, from band members (band, node, weight).
+
+    First each text meets the most central one of another group in its bands: edited
+    copies of one text differ more from each other than from that text, which
+    shares bands with most of them. Then each meets about ``partners`` random texts
+    of each of its bands, round by round, while that joins groups. What is still
+    apart then meets in pairs, so no group is left apart for want of a partner.
+    """
+    crowds = members.groupBy("band").agg(F.count("*").alias("crowd"))
+    central = members.join(crowds, "band").groupBy("node").agg(F.sum("crowd").alias("centre"))
+    labelled = members.join(central, "node").withColumns({"label": F.col("node"), "crowd": F.lit(0)})
+    links, before, turn = None, 0, 0
+    while True:
+        # Pairs across groups in a band: all its pairs less those within a group.
+        parts = labelled.groupBy("band", "label").agg(F.count("*").alias("n"))
+        across = parts.groupBy("band").agg((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)).alias("across"), F.sum("n").alias("crowd"))
+        across = checkpointed(across.where("across > 0"))
+        labelled = checkpointed(labelled.drop("crowd").join(across.select("band", "crowd"), "band"))
+        rows, apart = labelled.count(), across.agg(F.sum("across")).first()[0] or 0
+        last = turn > 0 and (apart <= 4 * rows or apart > 0.8 * before)
+        before = apart
+        if last:
+            met = _across_groups(labelled, similarity)
+        else:
+            pivot = F.struct("centre", "node", "label", "weight")
+            if turn == 0:
+                pivots = labelled.groupBy("band").agg(F.max(pivot).alias("pivot"))
+            else:
+                draw = F.pmod(F.xxhash64(F.lit(turn), "band", "node"), F.lit(1 << 20)) / (1 << 20)
+                pivots = labelled.where(draw < partners / F.col("crowd")).select("band", pivot.alias("pivot"))
+            met = labelled.join(pivots, "band").where("label <> pivot.label")
+            met = met.where(_similar_totals("weight", "pivot.weight", similarity))
+            if turn == 0:
+                met = met.groupBy("node").agg(F.max("pivot").alias("pivot"))
+            met = met.select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct()
+        found = checkpointed(_verified(met, sets, similarity))
+        links = found if links is None else links.unionByName(found)
+        labels = groups(links)
+        if last or not rows:
+            return labels
+        labelled = labelled.drop("label").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        turn += 1
+
+
+def _similar_totals(one: str, two: str, similarity: float) -> Column:
+    """The smaller total weight over the larger one bounds the similarity from above."""
+    return F.least(one, two) >= similarity * F.greatest(one, two) - 1e-6
+
+
+def _across_groups(labelled: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of texts that share two bands but no label; none within a label is formed.
+
+    At a similarity of 0.8, 98.5 % of the pairs share two of 16 bands, at 0.85 99.9 %.
+    Texts that merely have a common passage seldom do, however many there are.
+    """
+    bands = labelled.groupBy("node", "label", "weight").agg(F.array_sort(F.collect_set("band")).alias("bands"))
+    later = "slice(bands, i + 2, size(bands))"
+    twos = F.expr(f"flatten(transform(bands, (x, i) -> transform({later}, y -> xxhash64(x, y))))")
+    placed = bands.select("node", "label", "weight", F.explode(twos).alias("two"))
+    apart = placed.groupBy("two").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    placed = checkpointed(placed.join(apart.select("two"), "two", "left_semi"))
+    parts = placed.select("two", "label").distinct()
+    meeting = parts.join(parts.withColumnRenamed("label", "other"), "two").where("label < other")
+    left = placed.select("two", "label", F.col("node").alias("one"), F.col("weight").alias("one_weight"))
+    right = placed.select("two", F.col("label").alias("other"), F.col("node").alias("next"), F.col("weight").alias("next_weight"))
+    pairs = meeting.join(left, ["two", "label"]).join(right, ["two", "other"])
+    pairs = pairs.where(_similar_totals("one_weight", "next_weight", similarity))
+    return pairs.select(F.least("one", "next").alias("a"), F.greatest("one", "next").alias("b")).distinct()
+
+
 def near_duplicates(
     documents: DataFrame,
     *,
@@ -242,34 +317,13 @@ def near_duplicates(
     classes = checkpointed(
         known.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("weight").alias("weight"), F.first("bands").alias("bands"))
     )
-    members = classes.select("node", "weight", F.posexplode("bands").alias("band", "hash"))
-    crowded = members.groupBy("band", "hash").agg(F.min("node").alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    members = checkpointed(members.join(crowded.drop("n"), ["band", "hash"]))
-
-    # First every text meets the smallest text of its bands; then only texts that are
-    # still in different groups meet, band by band.
-    first = members.groupBy("node").agg(F.min("pivot").alias("a")).where("a < node").select("a", F.col("node").alias("b"))
+    members = classes.select("node", "weight", F.explode("bands").alias("band"))
+    crowded = members.groupBy("band").count().where("count > 1")
+    members = checkpointed(members.join(crowded, "band", "left_semi"))
     wanted = members.select("node").distinct()
     sets = documents.select(F.col(key).alias("node"), F.col(text).alias("body")).join(wanted, "node", "left_semi")
     sets = checkpointed(sets.dropDuplicates(["node"]).select("node", weighted_set("body", common).alias("set")))
-    links = checkpointed(_verified(first, sets, similarity))
-    labels = groups(links)
-
-    labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    open_bands = labelled.groupBy("band", "hash").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-    open_bands = open_bands.where("low < high").select("band", "hash")
-    labelled = checkpointed(labelled.join(open_bands, ["band", "hash"]).drop("pivot"))
-    parts = labelled.select("band", "hash", "label").distinct()
-    meeting = parts.join(parts.withColumnRenamed("label", "other"), ["band", "hash"]).where("label < other")
-    one = labelled.select("band", "hash", "label", F.col("node").alias("a"), F.col("weight").alias("a_weight"))
-    two = labelled.select("band", "hash", F.col("label").alias("other"), F.col("node").alias("b"), F.col("weight").alias("b_weight"))
-    rest = meeting.join(one, ["band", "hash", "label"]).join(two, ["band", "hash", "other"])
-    # The smaller total over the larger one bounds the similarity from above.
-    rest = rest.where(F.least("a_weight", "b_weight") >= similarity * F.greatest("a_weight", "b_weight") - 1e-6)
-    rest = rest.select("a", "b").distinct().join(first, ["a", "b"], "left_anti")
-    more = checkpointed(_verified(rest, sets, similarity))
-    if not more.isEmpty():
-        labels = groups(links.unionByName(more))
+    labels = _linked_groups(members, sets, similarity)
 
     of_class = classes.select("digest", "node").join(labels, "node", "left")
     of_class = of_class.select("digest", F.coalesce("label", "node").alias("keep_id"))
