@@ -26,7 +26,9 @@ _CHUNK = f"(?s).{{{SHORTEST},{LONGEST - 3}}}?[{_ENDS}]{{3}}|.{{1,{LONGEST}}}"
 def normalised(text: str | Column) -> Column:
     """The text with each run of ASCII white space replaced by one space; null is empty."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
+    # A single space, the usual case, needs no replacement and is not matched.
+    white = r"[\x09-\x0D][\x20\x09-\x0D]*+|\x20[\x20\x09-\x0D]++"
+    return F.regexp_replace(F.coalesce(text, F.lit("")), white, " ")
 
 
 def chunks(text: Column) -> Column:
