@@ -5,6 +5,7 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,3 +103,47 @@ def test_groups_follow_long_chains_and_stars(spark):
     assert {labels[k] for k in range(100, 141)} == {100}
     assert {labels[k] for k in (3, *range(500, 560))} == {3}
     assert len(found) == len(labels)
+
+
+def weighted_sets(rng, count):
+    """Sets of three families, with members at all distances from each other."""
+    sets = []
+    for k in range(count):
+        base = {1000 * (k % 3) + run: rng.choice([1.0, 1.0, 1.25, 0.5]) for run in range(rng.randint(8, 12))}
+        sets.append(base | {rng.randrange(10**6): 1.0 for _ in range(rng.randint(0, 3))})
+    return sets
+
+
+def similarity(one, two):
+    smaller = sum(min(one.get(run, 0), two.get(run, 0)) for run in one | two)
+    return smaller / (sum(one.values()) + sum(two.values()) - smaller)
+
+
+def test_similarities_of_a_block_equal_those_of_single_pairs():
+    sets = weighted_sets(random.Random(4), 40)
+    owner, runs, weights = zip(*((k, run, weight) for k, one in enumerate(sets) for run, weight in one.items()))
+    found = near_duplicates._similarities(np.array(owner), np.array(runs), np.array(weights), len(sets))
+    assert found == pytest.approx(np.array([[similarity(a, b) for b in sets] for a in sets]))
+
+
+@pytest.mark.parametrize("block", [3, 512])
+def test_blocks_lose_no_link(spark, monkeypatch, block):
+    """Labels larger than a block, and texts without one, join as all pairs would."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block)
+    sets = weighted_sets(random.Random(5), 45)
+    label = [k % 3 if k % 2 and k % 3 < 2 else k for k in range(len(sets))]
+    label[:2] = [0, 1]
+    rows = [(7, k, label[k], float(len(one))) for k, one in enumerate(sets)]
+    placed = spark.createDataFrame(rows, "band long, node long, label long, weight double")
+    kept = [(k, (sorted(one), [one[run] for run in sorted(one)])) for k, one in enumerate(sets)]
+    kept = spark.createDataFrame(kept, "node long, set struct<runs: array<bigint>, weights: array<float>>")
+    links = [tuple(r) for r in near_duplicates._compared_in_blocks(placed, kept, 0.7).collect()]
+
+    def joined(pairs):
+        group = list(range(len(sets)))
+        for a, b in [*pairs, *enumerate(label)]:
+            group = [group[a] if x == group[b] else x for x in group]
+        return [group.index(x) for x in group]
+
+    every = [(a, b) for a in range(len(sets)) for b in range(a) if similarity(sets[a], sets[b]) >= 0.7]
+    assert joined(links) == joined(every) != joined([])

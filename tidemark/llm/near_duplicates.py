@@ -7,14 +7,15 @@ equal to their weighted Jaccard similarity. Several draws make a band; texts tha
 share a band are compared by their full weighted sets, and links join into groups.
 
 Big groups stay cheap. Texts with equal sets are one class from the start. Members of a
-band are first compared with one member only, then only with members of groups
-that the band has not joined yet, so that no pair within a group is spelled out.
+band are first compared with one member only. Those of groups that the band has not
+joined yet then meet in blocks, so that no pair within a group is spelled out.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,9 @@ from tidemark.llm.components import groups
 from tidemark.llm.lineage import checkpointed
 
 WORDS = 5
+BLOCK_TEXTS, BLOCK_RUNS = 512, 1 << 18  # texts, and runs of them, in a block
 _POINTS = 1 << 16  # tabulated draws of the sampling scheme
+_COLUMNS = 4096  # runs compared at once
 
 _SKETCH_TYPE = "digest binary, weight double, bands array<bigint>"
 
@@ -229,8 +232,9 @@ def _linked_groups(members: DataFrame, sets: DataFrame, similarity: float, partn
     First each text meets the most central one of another group in its bands: edited
     copies of one text differ more from each other than from that text, which
     shares bands with most of them. Then each meets about ``partners`` random texts
-    of each of its bands, round by round, while that joins groups. What is still
-    apart then meets in pairs, so no group is left apart for want of a partner.
+    of each of its bands, round by round, while that joins groups and a text has more
+    others left than a block holds. What is still apart then meets in blocks, so no
+    group is left apart for want of a partner.
     """
     crowds = members.groupBy("band").agg(F.count("*").alias("crowd"))
     central = members.join(crowds, "band").groupBy("node").agg(F.sum("crowd").alias("centre"))
@@ -243,10 +247,10 @@ def _linked_groups(members: DataFrame, sets: DataFrame, similarity: float, partn
         across = checkpointed(across.where("across > 0"))
         labelled = checkpointed(labelled.drop("crowd").join(across.select("band", "crowd"), "band"))
         rows, apart = labelled.count(), across.agg(F.sum("across")).first()[0] or 0
-        last = turn > 0 and (apart <= 4 * rows or apart > 0.8 * before)
+        last = turn > 0 and (apart <= BLOCK_TEXTS * rows or apart > 0.8 * before)
         before = apart
         if last:
-            met = _across_groups(labelled, similarity)
+            found = checkpointed(_compared_in_blocks(checkpointed(_across_groups(labelled)), sets, similarity))
         else:
             pivot = F.struct("centre", "node", "label", "weight")
             if turn == 0:
@@ -259,7 +263,7 @@ def _linked_groups(members: DataFrame, sets: DataFrame, similarity: float, partn
             if turn == 0:
                 met = met.groupBy("node").agg(F.max("pivot").alias("pivot"))
             met = met.select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct()
-        found = checkpointed(_verified(met, sets, similarity))
+            found = checkpointed(_verified(met, sets, similarity))
         links = found if links is None else links.unionByName(found)
         labels = groups(links)
         if last or not rows:
@@ -273,25 +277,97 @@ def _similar_totals(one: str, two: str, similarity: float) -> Column:
     return F.least(one, two) >= similarity * F.greatest(one, two) - 1e-6
 
 
-def _across_groups(labelled: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of texts that share two bands but no label; none within a label is formed.
+def _across_groups(labelled: DataFrame) -> DataFrame:
+    """Rows (band, node, label, weight) of texts that share two bands with a text of another label.
 
     At a similarity of 0.8, 98.5 % of the pairs share two of 16 bands, at 0.85 99.9 %.
     Texts that merely have a common passage seldom do, however many there are.
+    Two such texts meet in the first of the bands that they share.
     """
     bands = labelled.groupBy("node", "label", "weight").agg(F.array_sort(F.collect_set("band")).alias("bands"))
     later = "slice(bands, i + 2, size(bands))"
-    twos = F.expr(f"flatten(transform(bands, (x, i) -> transform({later}, y -> xxhash64(x, y))))")
-    placed = bands.select("node", "label", "weight", F.explode(twos).alias("two"))
+    twos = F.expr(f"flatten(transform(bands, (x, i) -> transform({later}, y -> struct(x AS band, xxhash64(x, y) AS two))))")
+    placed = bands.select("node", "label", "weight", F.explode(twos).alias("at")).select("node", "label", "weight", "at.*")
     apart = placed.groupBy("two").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    placed = checkpointed(placed.join(apart.select("two"), "two", "left_semi"))
-    parts = placed.select("two", "label").distinct()
-    meeting = parts.join(parts.withColumnRenamed("label", "other"), "two").where("label < other")
-    left = placed.select("two", "label", F.col("node").alias("one"), F.col("weight").alias("one_weight"))
-    right = placed.select("two", F.col("label").alias("other"), F.col("node").alias("next"), F.col("weight").alias("next_weight"))
-    pairs = meeting.join(left, ["two", "label"]).join(right, ["two", "other"])
-    pairs = pairs.where(_similar_totals("one_weight", "next_weight", similarity))
-    return pairs.select(F.least("one", "next").alias("a"), F.greatest("one", "next").alias("b")).distinct()
+    return placed.join(apart, "two", "left_semi").select("band", "node", "label", "weight").distinct()
+
+
+def _compared_in_blocks(placed: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that connect what is similar within each band, without a row for each pair.
+
+    A band is dealt into blocks of a bounded size, and every two blocks meet in one
+    call. Labels that fill a block have blocks of their own, which do not meet each other.
+    """
+    parts = placed.groupBy("band", "label").agg(F.count("*").alias("texts"), F.sum("weight").alias("runs"))
+    filled = F.greatest(F.col("texts") / BLOCK_TEXTS, F.col("runs") / BLOCK_RUNS)
+    parts = parts.withColumn("own", F.when(filled > 1, F.col("label")))
+    sizes = parts.groupBy("band", "own").agg(F.sum("texts").alias("texts"), F.sum("runs").alias("runs"))
+    sizes = checkpointed(sizes.select("band", "own", F.ceil(filled).alias("blocks")))
+    block = F.xxhash64("own", "k")
+    blocks = sizes.select("band", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("k")).select("band", "own", block.alias("one"))
+    others = blocks.select("band", F.col("own").alias("other"), F.col("one").alias("two"))
+    meetings = blocks.join(others, "band").where("one <= two AND (own IS NULL OR other IS NULL OR own <> other)")
+    meetings = meetings.select("band", "one", "two", F.explode(F.array_distinct(F.array("one", "two"))).alias("block"))
+
+    large = sizes.where("own IS NOT NULL").select("band", F.col("own").alias("label"), "own", F.col("blocks").alias("many"))
+    pool = sizes.where("own IS NULL").select("band", "blocks")
+    dealt = placed.join(large, ["band", "label"], "left").join(pool, "band", "left")
+    dealt = dealt.withColumn("k", F.pmod(F.xxhash64("node"), F.coalesce("many", "blocks")))
+    dealt = dealt.select("band", "node", block.alias("block")).join(meetings, ["band", "block"])
+    dealt = dealt.join(sets, "node").select("band", "one", "two", "node", "set.runs", "set.weights")
+    node = dealt.schema["node"].dataType.simpleString()
+    return dealt.groupBy("band", "one", "two").applyInArrow(lambda table: _stars(table, similarity), f"a {node}, b {node}")
+
+
+def _stars(table: pa.Table, similarity: float) -> pa.Table:
+    """Each group that similar texts of the table form, as links from one of them to the others."""
+    count = table.num_rows
+    lengths = pa.compute.list_value_length(table["runs"]).to_numpy()
+    runs, weights = (pa.compute.list_flatten(table[name]).to_numpy() for name in ("runs", "weights"))
+    alike = _similarities(np.repeat(np.arange(count), lengths), runs, weights, count) >= similarity
+    a, b, left = [], [], np.ones(count, bool)
+    for start in range(count):
+        if left[start]:
+            left[start], edge = False, np.array([start])
+            while len(edge):
+                edge = np.flatnonzero(alike[edge].any(axis=0) & left)
+                left[edge] = False
+                a.extend([start] * len(edge))
+                b.extend(edge)
+    node = table["node"]
+    return pa.table({"a": node.take(pa.array(a, pa.int64())), "b": node.take(pa.array(b, pa.int64()))})
+
+
+def _similarities(owner: np.ndarray, runs: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
+    """Weighted Jaccard similarity of each two of ``count`` sets, given as (owner, run, weight).
+
+    The smaller of two weights is the sum of the steps between weight levels that both
+    reach, so a product of 0/1 matrices with one column for each run and level adds them up.
+    """
+    order = np.lexsort((weights, runs))
+    owner, runs, weights = owner[order], runs[order], weights[order].astype(np.float64)
+    total = np.bincount(owner, weights, count)
+    new_run = np.append(True, runs[1:] != runs[:-1])
+    first = np.flatnonzero(new_run)
+    last = np.append(first[1:], len(runs))
+    new_level = new_run | np.append(True, weights[1:] != weights[:-1])
+    level = np.flatnonzero(new_level)
+    end = last[np.searchsorted(first, level, side="right") - 1]
+    step = weights[level] - np.where(new_run[level], 0.0, weights[level - 1])
+    several = end - level > 1  # what one text alone has is not shared
+    level, end, step = level[several], end[several], step[several]
+    shared = np.zeros((count, count))
+    for k in range(0, len(level), _COLUMNS):
+        low, high = level[k : k + _COLUMNS], end[k : k + _COLUMNS]
+        size = high - low
+        column = np.repeat(np.arange(len(low)), size)
+        at = np.arange(len(column)) - np.repeat(np.cumsum(size) - size, size) + np.repeat(low, size)
+        reached = np.zeros((count, len(low)), np.float32)
+        reached[owner[at], column] = 1
+        shared += (reached * step[k : k + _COLUMNS].astype(np.float32)) @ reached.T
+    similarities = shared / (total[:, None] + total - shared)
+    np.fill_diagonal(similarities, 1.0)
+    return similarities
 
 
 def near_duplicates(
