@@ -18,8 +18,9 @@ from tidemark.llm.lineage import checkpointed
 SHORTEST, LONGEST = 512, 4_096  # characters of a chunk
 
 # A chunk ends behind three characters in a row with code points of the form 8n + 5;
-# about one place in 500 of a text in a Latin script.
-_ENDS = "".join(f"\\x{{{code:x}}}" for code in range(0x25, 0x250, 8))
+# about one place in 500 of a text in a Latin script. Other scripts are mostly cut by
+# length. Java matches a class below U+0100 by one table, and a wider one many times slower.
+_ENDS = "".join(f"\\x{{{code:x}}}" for code in range(0x25, 0x100, 8))
 _CHUNK = f"(?s).{{{SHORTEST},{LONGEST - 3}}}?[{_ENDS}]{{3}}|.{{1,{LONGEST}}}"
 
 
