@@ -52,7 +52,15 @@ def test_top_movers_limit_each_day_before_the_shuffle(spark, root):
     assert "WindowGroupLimit" in text
 
 
-def test_printing_frame_is_broadcast_to_the_price_rows(spark, root):
+@pytest.mark.parametrize("name", ["build_daily_price_fact", "build_price_metrics", "release_decay_index", "price_snapshots"])
+def test_one_feed_scan_and_no_scratch_copy(spark, root, name):
+    text = getattr(jobs, name)(spark, root)._jdf.queryExecution().sparkPlan().toString()
+    scans = [line for line in text.splitlines() if "Scan" in line]
+    assert len([s for s in scans if "prices.parquet" in s]) == 1
+    assert not [s for s in scans if "ExistingRDD" in s or "/tidemark/" in s.replace(root, "")]
+
+
+def test_product_attributes_are_broadcast_to_the_price_rows(spark, root):
     text = plan_text(jobs.build_daily_price_fact(spark, root))
     assert "BroadcastHashJoin" in text
     assert "SortMergeJoin" not in text

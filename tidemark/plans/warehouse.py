@@ -4,12 +4,11 @@
 built on it is one Catalyst plan: unused columns are pruned back to the
 Parquet scan, and unused windows disappear.
 
-Join strategy. Sets, release overrides and rarity tiers are broadcast only
-after a row-count check (``bounded_broadcast``). The printing-level frame
-that meets the price rows is left to the planner: adaptive execution
-broadcasts it when its runtime size is small and otherwise uses a
-sort-merge join on the printing key, which is also the partitioning the
-metrics window needs, so the large side is shuffled once.
+Join strategy. Everything that the price rows take from the catalog (set,
+release date, tier, flags) depends on the product alone. They therefore meet one
+short row per product, and the feed is scanned once. That side, like the sets,
+release overrides and rarity tiers, is broadcast only after a row-count check
+(``bounded_broadcast``), which reads the catalog and never the feed.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from tidemark.functions import surrogate_key
 from tidemark.operators.series import movement_metrics
 from tidemark.plans import staging
 from tidemark.schemas import FACT_COLUMNS, METRIC_COLUMNS
-from tidemark.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast, checkpoint_root, materialize
+from tidemark.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast, materialize
 from tidemark.sources.tables import RawTables
 
 PRICE_COLUMNS = ["low_price", "mid_price", "high_price", "market_price", "direct_low_price"]
@@ -51,8 +50,8 @@ PRINTING_COLUMNS = [
     "is_set_cohort_eligible",
 ]
 
-# Largest number of printings broadcast to the price rows (about 50 MB of keys and flags).
-MAX_BROADCAST_PRINTINGS = 500_000
+# Largest number of products broadcast to the price rows (about 50 MB of ids and flags).
+MAX_BROADCAST_PRODUCTS = 500_000
 
 # Columns the analyses need next to the fact and metric rows.
 CARRIED_COLUMNS = ["rarity_tier", "is_analysis_eligible", "set_id", "product_id", "printing_type"]
@@ -69,15 +68,14 @@ def observed_printings(staged_prices: DataFrame) -> DataFrame:
     return pairs.select(surrogate_key("product_id", "printing_type").alias("card_printing_key"), "product_id", "printing_type")
 
 
-def card_printings(
-    staged_prices: DataFrame,
+def catalogued_products(
     staged_products: DataFrame,
     staged_sets: DataFrame,
     release_overrides: DataFrame,
     blank_override_clears_date: bool = False,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """One row per observed printing with its catalog attributes, set and release facts.
+    """One row per staged product with its catalog attributes, set and release facts.
 
     The set is the one of the product's ``group_id``; overrides match the
     matched set's id, so an override for an uncatalogued set has no effect.
@@ -85,47 +83,36 @@ def card_printings(
     ``blank_override_clears_date`` a blank override nulls it instead).
     Cohort eligibility is the override's flag, else true.
     """
-    products = staged_products.select(
-        "product_id",
-        F.col("group_id").alias("product_group_id"),
-        "product_name",
-        "product_name_clean",
-        "product_url",
-        "image_url",
-        "card_number",
-        "rarity",
-        "card_type",
-        "evolution_stage",
-        "hp",
-        "is_sealed_product",
-    )
     sets = staged_sets.select("set_id", "set_name", "set_abbreviation", "is_supplemental", "set_published_date")
     overrides = release_overrides.dropDuplicates().select(
         F.col("set_id").cast("long").alias("override_set_id"),
         F.col("set_release_date").alias("override_date"),
         F.col("is_cohort_eligible").alias("override_cohort_eligible"),
     )
-    joined = (
-        observed_printings(staged_prices)
-        .join(products, "product_id")
-        .join(bounded_broadcast(sets, broadcast_rows), F.col("product_group_id") == F.col("set_id"), "left")
-        .join(bounded_broadcast(overrides, broadcast_rows), F.col("set_id") == F.col("override_set_id"), "left")
-    )
+    joined = staged_products.join(
+        bounded_broadcast(sets, broadcast_rows), F.col("group_id") == F.col("set_id"), "left"
+    ).join(bounded_broadcast(overrides, broadcast_rows), F.col("set_id") == F.col("override_set_id"), "left")
     if blank_override_clears_date:
         release = F.when(F.col("override_set_id").isNotNull(), F.col("override_date")).otherwise(F.col("set_published_date"))
     else:
         release = F.coalesce("override_date", "set_published_date")
-    return joined.select(
-        *[c for c in PRINTING_COLUMNS if c not in ("set_release_date", "is_set_cohort_eligible")],
-        release.alias("set_release_date"),
-        F.coalesce("override_cohort_eligible", F.lit(True)).alias("is_set_cohort_eligible"),
-    )
+    derived = {
+        "set_release_date": release,
+        "is_set_cohort_eligible": F.coalesce("override_cohort_eligible", F.lit(True)),
+    }
+    columns = [c for c in PRINTING_COLUMNS if c not in ("card_printing_key", "printing_type")]
+    return joined.select(*[derived[c].alias(c) if c in derived else c for c in columns])
+
+
+def card_printings(staged_prices: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per observed printing of a catalogued product."""
+    return observed_printings(staged_prices).join(products, "product_id").select(*PRINTING_COLUMNS)
 
 
-def price_snapshots(staged_prices: DataFrame, printings: DataFrame) -> DataFrame:
-    """Every staged price row of a known printing with release age and flags, sealed goods included."""
-    flags = printings.select("card_printing_key", "is_sealed_product", "is_set_cohort_eligible", "set_release_date")
-    return staged_prices.join(bounded_broadcast(flags, MAX_BROADCAST_PRINTINGS), "card_printing_key").select(
+def price_snapshots(staged_prices: DataFrame, products: DataFrame) -> DataFrame:
+    """Every staged price row of a catalogued product with release age and flags, sealed goods included."""
+    flags = products.select("product_id", "is_sealed_product", "is_set_cohort_eligible", "set_release_date")
+    return staged_prices.join(bounded_broadcast(flags, MAX_BROADCAST_PRODUCTS), "product_id").select(
         "card_printing_key",
         "price_date",
         "product_id",
@@ -138,46 +125,45 @@ def price_snapshots(staged_prices: DataFrame, printings: DataFrame) -> DataFrame
     )
 
 
-def printing_dimension(
-    printings: DataFrame, rarity_tiers: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
-    """Single-card printings with rarity tier and analysis eligibility.
+def single_cards(catalogued: DataFrame, rarity_tiers: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """The single cards of ``catalogued`` with rarity tier and analysis eligibility.
 
-    Rarity matches a tier exactly (case and blanks matter); with no match, or
-    a null rarity, the tier is ``unmapped`` and the printing is ineligible.
+    Takes products or printings. Rarity matches a tier exactly (case and blanks
+    matter); with no match, or a null rarity, the tier is ``unmapped`` and the
+    card is ineligible.
     """
     tiers = rarity_tiers.select(
         F.col("rarity").alias("tier_rarity"),
         F.col("rarity_tier").alias("tier"),
         F.col("is_analysis_eligible").alias("tier_eligible"),
     )
-    singles = printings.where(~F.col("is_sealed_product"))
+    singles = catalogued.where(~F.col("is_sealed_product"))
     return singles.join(
         bounded_broadcast(tiers, broadcast_rows), F.col("rarity") == F.col("tier_rarity"), "left"
     ).select(
-        *[c for c in PRINTING_COLUMNS if c != "is_sealed_product"],
+        *[c for c in catalogued.columns if c != "is_sealed_product"],
         F.coalesce("tier", F.lit("unmapped")).alias("rarity_tier"),
         F.coalesce("tier_eligible", F.lit(False)).alias("is_analysis_eligible"),
     )
 
 
-def fact_rows(staged_prices: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Daily fact rows of single-card printings, with the dimension's tier columns carried.
+def fact_rows(staged_prices: DataFrame, singles: DataFrame) -> DataFrame:
+    """Daily fact rows of single cards, with the tier columns carried.
 
-    One join of the price rows with the printing dimension replaces the
-    snapshot join followed by a restriction to the dimension: a printing is
-    in the dimension exactly when it is a known, non-sealed printing.
+    ``singles`` holds the single-card products. One join with them replaces the
+    snapshot join followed by a restriction to the printing dimension: a printing
+    is in the dimension exactly when its product is a catalogued single card.
 
-    The printing side is broadcast once its row count is proven below
-    ``MAX_BROADCAST_PRINTINGS``; otherwise both sides shuffle on the printing
-    key, which the metrics window then reuses. The hint also keeps the
-    planner from broadcasting the price rows themselves on a low estimate.
+    The product side is broadcast once its row count is proven below
+    ``MAX_BROADCAST_PRODUCTS``; otherwise both sides shuffle on the product. The
+    hint also keeps the planner from broadcasting the price rows themselves on a
+    low estimate.
     """
-    attrs = dimension.select(
-        "card_printing_key", "set_release_date", "is_set_cohort_eligible", "rarity_tier", "is_analysis_eligible", "set_id"
+    attrs = singles.select(
+        "product_id", "set_release_date", "is_set_cohort_eligible", "rarity_tier", "is_analysis_eligible", "set_id"
     )
     age = F.datediff("price_date", "set_release_date").cast("long")
-    return staged_prices.join(bounded_broadcast(attrs, MAX_BROADCAST_PRINTINGS), "card_printing_key").select(
+    return staged_prices.join(bounded_broadcast(attrs, MAX_BROADCAST_PRODUCTS), "product_id").select(
         "card_printing_key",
         "price_date",
         *PRICE_COLUMNS,
@@ -206,7 +192,6 @@ class Warehouse:
     blank_override_clears_date: bool = False
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS
     write_once: bool = False
-    keep_printings: bool = True
 
     def _kept(self, df: DataFrame, name: str) -> DataFrame:
         """With ``write_once``, write ``df`` below the checkpoint root and read it back.
@@ -234,27 +219,9 @@ class Warehouse:
         return staging.stage_sets(self.raw.card_sets)
 
     @cached_property
-    def printings(self) -> DataFrame:
-        """Card printings, computed once per build.
-
-        One row per printing (bounded by the catalog): it is read by the
-        dimension, by the size check before its broadcast and by the join
-        with the price rows, which would otherwise each recompute it from a
-        full scan of the feed. It is checkpointed to the shared checkpoint
-        folder, which also cuts its lineage. (A session cache would match
-        later builds by path and could serve a stale frame after new files
-        land, so it is not used.)
-        """
-        if self.write_once:
-            return self._kept(self._printings(), "card-printings")
-        if not self.keep_printings:
-            return self._printings()
-        checkpoint_root(self.raw.prices.sparkSession)
-        return self._printings().checkpoint(eager=True)
-
-    def _printings(self) -> DataFrame:
-        return card_printings(
-            self.staged_with_landing,
+    def products(self) -> DataFrame:
+        """Products with their set and release facts."""
+        return catalogued_products(
             self.staged_products,
             self.staged_sets,
             self.raw.release_overrides,
@@ -262,18 +229,24 @@ class Warehouse:
             self.broadcast_rows,
         )
 
+    @cached_property
+    def printings(self) -> DataFrame:
+        return self._kept(card_printings(self.staged_with_landing, self.products), "card-printings")
+
     @cached_property
     def snapshots(self) -> DataFrame:
-        return price_snapshots(self.staged_prices, self.printings)
+        return price_snapshots(self.staged_prices, self.products)
 
     @cached_property
     def dimension(self) -> DataFrame:
-        return printing_dimension(self.printings, self.raw.rarity_tiers, self.broadcast_rows)
+        """The single-card printings with rarity tier and analysis eligibility."""
+        return single_cards(self.printings, self.raw.rarity_tiers, self.broadcast_rows)
 
     @cached_property
     def fact_enriched(self) -> DataFrame:
         """Fact rows plus tier, eligibility, set, product and printing type."""
-        return self._kept(fact_rows(self.staged_with_landing, self.dimension), "fact")
+        singles = single_cards(self.products, self.raw.rarity_tiers, self.broadcast_rows)
+        return self._kept(fact_rows(self.staged_with_landing, singles), "fact")
 
     @cached_property
     def fact(self) -> DataFrame:
@@ -307,7 +280,7 @@ class Warehouse:
             df.createOrReplaceTempView(name)
         return list(views)
 
-    def with_prices(self, prices: DataFrame, keep_printings: bool | None = None) -> "Warehouse":
+    def with_prices(self, prices: DataFrame) -> "Warehouse":
         """The same catalog and lookups over another price feed."""
         raw = RawTables(
             prices=prices,
@@ -317,5 +290,4 @@ class Warehouse:
             release_overrides=self.raw.release_overrides,
             price_docs=self.raw.price_docs,
         )
-        keep = self.keep_printings if keep_printings is None else keep_printings
-        return Warehouse(raw, self.blank_override_clears_date, self.broadcast_rows, self.write_once, keep)
+        return Warehouse(raw, self.blank_override_clears_date, self.broadcast_rows, self.write_once)

@@ -43,22 +43,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tidemark/{name}-{uuid.uuid4().hex[:12]}"
 
 
-# Results of earlier size checks, per session, canonical plan and input files.
-_SIZE_CHECKS: dict[tuple, bool] = {}
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` only after proving it holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows and is remembered for the
-    same plan over the same input files in the same session. Beyond the bound the frame
-    is returned unhinted, so the planner falls back to a shuffle join (and
-    adaptive execution may still broadcast it from runtime sizes).
+    The check counts at most ``max_rows + 1`` rows, anew in each call, since the
+    files below a path can change. Beyond the bound the frame is returned
+    unhinted, so the planner falls back to a shuffle join (and adaptive
+    execution may still broadcast it from runtime sizes).
     """
-    key = (id(df.sparkSession), df.semanticHash(), hash(tuple(sorted(df.inputFiles()))), max_rows)
-    if key not in _SIZE_CHECKS:
-        _SIZE_CHECKS[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _SIZE_CHECKS[key] else df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 # Scratch tables written by this process that are still there.

@@ -37,7 +37,7 @@ def _append_batch(catalog: Warehouse, fact_path: str, stream: str):
         # Each batch owns a folder and replaces it when it is run again, so what a
         # stopped attempt left behind neither stays nor moves the mark.
         load = f"{stream}-{batch_id}"
-        rows = catalog.with_prices(batch, keep_printings=False).fact_enriched
+        rows = catalog.with_prices(batch).fact_enriched
         rows = rows.select(*FACT_COLUMNS, F.to_date("landed_at").alias("landing_day"))
         stored = read_table_or_none(batch.sparkSession, fact_path)
         if stored is None:
