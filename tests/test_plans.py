@@ -69,3 +69,15 @@ def test_product_attributes_are_broadcast_to_the_price_rows(spark, root):
 def test_landing_checks_landed_days_with_a_broadcast_anti_join(spark, root):
     text = plan_text(jobs.land_price_documents(spark, root))
     assert "BroadcastHashJoin" in text and "LeftAnti" in text
+
+
+def test_quality_report_computes_the_metrics_once(spark, root):
+    text = jobs.quality_report(spark, root)._jdf.queryExecution().sparkPlan().toString()
+    assert text.count("Window [") == 2  # the metrics, and the one-row-per-day calendar of the gap check
+    # Each table once for all rules on its own rows; the others need a second table.
+    assert text.count("Scan parquet") <= 23
+
+
+def test_raw_checks_read_the_feed_once(spark, root):
+    text = jobs.raw_source_checks(spark, root)._jdf.queryExecution().sparkPlan().toString()
+    assert len([line for line in text.splitlines() if "prices.parquet" in line]) == 1

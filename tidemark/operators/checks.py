@@ -1,16 +1,17 @@
 """Data-quality checks.
 
-A check is a DataFrame of violations plus a severity: no rows means pass.
-``summarize`` turns many checks into one report with a single Spark job:
-each check contributes a one-row aggregate and the rows are unioned.
+Single checks return their violations as a DataFrame: no rows means pass.
+``summarize`` turns the declared checks of many tables into one report. Its rules
+on single rows and on the key of a table share one pass over that table.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.series import calendar_gaps
@@ -20,18 +21,29 @@ WARN = "warn"
 
 
 @dataclass(frozen=True)
-class Check:
-    """A named data-quality rule over one table."""
+class Rule:
+    """A check of one table: rows where ``failing`` is true, or all rows of ``violations``."""
 
-    table: str
     column: str
     test: str
     severity: str
-    violations: DataFrame
+    failing: Column | None = None
+    violations: DataFrame | None = None
+
 
-    @property
-    def name(self) -> str:
-        return f"{self.table}.{self.column}:{self.test}"
+@dataclass(frozen=True)
+class TableChecks:
+    """The declared checks of one table; a ``key`` must not repeat (error)."""
+
+    table: str
+    rows: DataFrame
+    key: tuple[str, ...] = ()
+    rules: list[Rule] = field(default_factory=list)
+
+
+def required(*columns: str, severity: str = ERROR) -> list[Rule]:
+    """Rules that the columns are not null."""
+    return [Rule(c, "not_null", severity, failing=F.col(c).isNull()) for c in columns]
 
 
 class QualityGateError(RuntimeError):
@@ -93,27 +105,62 @@ def freshness(
     )
 
 
-def summarize(checks: list[Check], count_distinct_groups: bool = False) -> DataFrame:
+def _outcome(table: str, column: str, test: str, severity: str, failures: Column) -> Column:
+    return F.struct(
+        F.lit(table).alias("table_name"),
+        F.lit(f"{table}.{column}:{test}").alias("check_name"),
+        F.lit(severity).alias("severity"),
+        F.coalesce(failures, F.lit(0)).cast("long").alias("failures"),
+    )
+
+
+def _one_pass(checks: TableChecks) -> DataFrame | None:
+    """Outcomes of the key and the row rules, from one aggregation.
+
+    With a key, rows are first combined per key, so its repeats and the failing rows
+    are counted together. A single key column counts only where it is not null; in a
+    key of several columns nulls are values like others.
+    """
+    rules = [r for r in checks.rules if r.failing is not None]
+    counts = [F.count_if(r.failing).alias(f"_rule{i}") for i, r in enumerate(rules)]
+    outcomes = [_outcome(checks.table, r.column, r.test, r.severity, F.col(f"_rule{i}")) for i, r in enumerate(rules)]
+    if checks.key:
+        # Key columns stay apart from the table's names, which the rules may use too.
+        names = [f"_key{i}" for i in range(len(checks.key))]
+        per_key = checks.rows.groupBy(*[F.col(c).alias(n) for c, n in zip(checks.key, names)]).agg(
+            F.count(F.lit(1)).alias("_copies"), *counts
+        )
+        repeated = F.col("_copies") > 1
+        if len(names) == 1:
+            repeated &= F.col(names[0]).isNotNull()
+        totals = per_key.agg(
+            F.count_if(repeated).alias("_repeated"), *[F.sum(f"_rule{i}").alias(f"_rule{i}") for i in range(len(rules))]
+        )
+        test = "unique" if len(names) == 1 else "unique_combination"
+        outcomes.append(_outcome(checks.table, ",".join(checks.key), test, ERROR, F.col("_repeated")))
+    elif counts:
+        totals = checks.rows.agg(*counts)
+    else:
+        return None
+    return totals.select(F.inline(F.array(*outcomes)))
+
+
+def summarize(tables: list[TableChecks]) -> DataFrame:
     """One row per check: ``table_name``, ``check_name``, ``severity``, ``failures``, ``status``.
 
     All checks run in one job. ``status`` is ``pass`` without failures,
     else the check's severity.
     """
-    parts = [
-        c.violations.agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(c.table).alias("table_name"),
-            F.lit(c.name).alias("check_name"),
-            F.lit(c.severity).alias("severity"),
-            F.col("failures"),
-        )
-        for c in checks
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn(
-        "status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity"))
-    )
+    parts = []
+    for checks in tables:
+        parts.append(_one_pass(checks))
+        for r in checks.rules:
+            if r.violations is not None:
+                counted = r.violations.agg(F.count(F.lit(1)).alias("_n"))
+                outcome = _outcome(checks.table, r.column, r.test, r.severity, F.col("_n"))
+                parts.append(counted.select(F.inline(F.array(outcome))))
+    report = reduce(DataFrame.unionByName, [p for p in parts if p is not None])
+    return report.withColumn("status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity")))
 
 
 def enforce(report: DataFrame) -> list[dict]:

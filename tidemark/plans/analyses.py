@@ -218,24 +218,31 @@ def extreme_move_rates(metrics: DataFrame, threshold: float = 1000.0) -> DataFra
     )
 
 
-def move_bound_violations(
-    metrics: DataFrame, change: str, base: str, low: float, high: float, material_floor: float = 1.0
-) -> DataFrame:
-    """Material changes outside inclusive bounds ``[low, high]``."""
-    c = F.col(change)
-    return metrics.where(
-        (F.col(base) >= material_floor) & c.isNotNull() & ((c < low) | (c > high))
-    ).select("card_printing_key", "price_date", base, "market_price", change)
+def _out_of_bounds(change: str, base: str, low: float, high: float, material_floor: float = 1.0) -> Column:
+    """Whether a material change lies outside the inclusive bounds ``[low, high]``."""
+    return (F.col(base) >= material_floor) & ~F.col(change).between(low, high)
+
+
+def daily_move_out_of_bounds() -> Column:
+    return _out_of_bounds("pct_change_1d", "prev_day_price", -99.0, 1000.0)
+
+
+def weekly_move_out_of_bounds() -> Column:
+    return _out_of_bounds("pct_change_7d", "prev_week_price", -99.0, 2000.0)
 
 
 def daily_move_bound_violations(metrics: DataFrame) -> DataFrame:
     """Material daily percent changes outside -99 to 1000 (warn)."""
-    return move_bound_violations(metrics, "pct_change_1d", "prev_day_price", -99.0, 1000.0)
+    return metrics.where(daily_move_out_of_bounds()).select(
+        "card_printing_key", "price_date", "prev_day_price", "market_price", "pct_change_1d"
+    )
 
 
 def weekly_move_bound_violations(metrics: DataFrame) -> DataFrame:
     """Material weekly percent changes outside -99 to 2000 (warn)."""
-    return move_bound_violations(metrics, "pct_change_7d", "prev_week_price", -99.0, 2000.0)
+    return metrics.where(weekly_move_out_of_bounds()).select(
+        "card_printing_key", "price_date", "prev_week_price", "market_price", "pct_change_7d"
+    )
 
 
 def outliers_by_direction(violations: DataFrame) -> DataFrame:

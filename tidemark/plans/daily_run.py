@@ -8,7 +8,7 @@ The run works on a warehouse folder holding:
 * ``metrics/`` - the movement metrics, rebuilt in full;
 * ``dimension/`` - the printing dimension, replaced in full.
 
-Checks run on the staged models before anything is published; an
+Checks run on the raw tables and the models before anything is published; an
 error-severity failure publishes nothing and the report says why.
 """
 
@@ -70,7 +70,8 @@ def run_daily_refresh(
         RawTables(feed, raw.products, raw.card_sets, raw.rarity_tiers, raw.release_overrides, raw.price_docs),
         write_once=True,
     )
-    checks = C.summarize(quality.model_checks(wh)).collect()
+    declared = quality.source_checks(feed, raw.products, raw.card_sets) + quality.model_checks(wh)
+    checks = C.summarize(declared).collect()
     report += [("check", r["check_name"], r["severity"], r["failures"], r["status"]) for r in checks]
     fresh = C.freshness(feed, "price_date", dt.datetime.combine(as_of, dt.time())).first()
     report.append(("freshness", str(fresh["newest_price_date"]), C.WARN, int(fresh["age_hours"]), fresh["status"]))

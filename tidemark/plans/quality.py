@@ -7,80 +7,97 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import surrogate_key
 from tidemark.operators import checks as C
-from tidemark.operators.checks import ERROR, WARN, Check
+from tidemark.operators.checks import ERROR, WARN, Rule, TableChecks, required
 from tidemark.plans import analyses
 from tidemark.plans.warehouse import Warehouse
 from tidemark.schemas import ACCEPTED_PRINTING_TYPES
 from tidemark.sources.catalog import flatten_catalog_attributes
 
 
+def source_checks(prices: DataFrame, products: DataFrame, card_sets: DataFrame) -> list[TableChecks]:
+    """The seven checks declared on the raw feed and catalog."""
+    return [
+        TableChecks("prices", prices, rules=required("productId", "subTypeName")),
+        TableChecks("products", products, ("productId",), required("productId")),
+        TableChecks("product_attributes", flatten_catalog_attributes(products), rules=required("productId")),
+        TableChecks("card_sets", card_sets, ("groupId",), required("groupId")),
+    ]
+
+
 def raw_source_checks(prices: DataFrame, products: DataFrame, card_sets: DataFrame) -> DataFrame:
-    """The seven checks declared on the raw feed and catalog, run before staging.
+    """The outcome of the checks declared on the raw feed and catalog, run before staging.
 
     For not-null checks the failures are null rows; for unique checks, the
     distinct non-null values occurring more than once. All have error severity.
     """
-    attributes = flatten_catalog_attributes(products)
-    checks = [
-        Check("prices", "productId", "not_null", ERROR, C.not_null(prices, "productId")),
-        Check("prices", "subTypeName", "not_null", ERROR, C.not_null(prices, "subTypeName")),
-        Check("products", "productId", "not_null", ERROR, C.not_null(products, "productId")),
-        Check("products", "productId", "unique", ERROR, C.unique(products, "productId")),
-        Check("product_attributes", "productId", "not_null", ERROR, C.not_null(attributes, "productId")),
-        Check("card_sets", "groupId", "not_null", ERROR, C.not_null(card_sets, "groupId")),
-        Check("card_sets", "groupId", "unique", ERROR, C.unique(card_sets, "groupId")),
-    ]
-    return C.summarize(checks).select("check_name", "failures", "status")
+    return C.summarize(source_checks(prices, products, card_sets)).select("check_name", "failures", "status")
 
 
-def model_checks(wh: Warehouse) -> list[Check]:
+def model_checks(wh: Warehouse) -> list[TableChecks]:
     """The checks declared on the staged, intermediate and mart tables."""
-    sp, pr, st = wh.staged_prices, wh.staged_products, wh.staged_sets
-    cp, sn, dim, fact, met = wh.printings, wh.snapshots, wh.dimension, wh.fact, wh.metrics
+    products, printings, dimension = wh.staged_products, wh.printings, wh.dimension
     key = "card_printing_key"
+    known_set = C.relationship(products, "group_id", wh.staged_sets, "set_id")
+    known_type = C.accepted_values(printings, "printing_type", ACCEPTED_PRINTING_TYPES)
     return [
-        Check("stage_prices", key, "not_null", ERROR, C.not_null(sp, key)),
-        Check("stage_prices", "price_date", "not_null", ERROR, C.not_null(sp, "price_date")),
-        Check("stage_prices", "product_id,printing_type,price_date", "unique_combination", ERROR,
-              C.unique_combination(sp, ["product_id", "printing_type", "price_date"])),
-        Check("stage_products", "product_id", "unique", ERROR, C.unique(pr, "product_id")),
-        Check("stage_products", "product_id", "not_null", ERROR, C.not_null(pr, "product_id")),
-        Check("stage_products", "group_id", "not_null", ERROR, C.not_null(pr, "group_id")),
-        Check("stage_products", "group_id", "relationships", ERROR, C.relationship(pr, "group_id", st, "set_id")),
-        Check("stage_products", "is_sealed_product", "not_null", ERROR, C.not_null(pr, "is_sealed_product")),
-        Check("stage_sets", "set_id", "unique", ERROR, C.unique(st, "set_id")),
-        Check("stage_sets", "set_id", "not_null", ERROR, C.not_null(st, "set_id")),
-        Check("stage_sets", "set_name", "not_null", ERROR, C.not_null(st, "set_name")),
-        Check("stage_sets", "set_published_date", "not_null", WARN, C.not_null(st, "set_published_date")),
-        Check("card_printings", key, "unique", ERROR, C.unique(cp, key)),
-        Check("card_printings", key, "not_null", ERROR, C.not_null(cp, key)),
-        Check("card_printings", "product_id", "not_null", ERROR, C.not_null(cp, "product_id")),
-        Check("card_printings", "printing_type", "not_null", ERROR, C.not_null(cp, "printing_type")),
-        Check("card_printings", "printing_type", "accepted_values", ERROR,
-              C.accepted_values(cp, "printing_type", ACCEPTED_PRINTING_TYPES)),
-        Check("card_printings", "set_release_date", "not_null", WARN, C.not_null(cp, "set_release_date")),
-        Check("price_snapshots", key, "not_null", ERROR, C.not_null(sn, key)),
-        Check("price_snapshots", key, "relationships", ERROR, C.relationship(sn, key, cp, key)),
-        Check("price_snapshots", "price_date", "not_null", ERROR, C.not_null(sn, "price_date")),
-        Check("price_snapshots", "has_market_price", "not_null", ERROR, C.not_null(sn, "has_market_price")),
-        Check("price_snapshots", f"{key},price_date", "unique_combination", ERROR,
-              C.unique_combination(sn, [key, "price_date"])),
-        Check("printing_dimension", key, "unique", ERROR, C.unique(dim, key)),
-        Check("printing_dimension", key, "not_null", ERROR, C.not_null(dim, key)),
-        Check("printing_dimension", "printing_type", "not_null", ERROR, C.not_null(dim, "printing_type")),
-        Check("daily_price_fact", key, "not_null", ERROR, C.not_null(fact, key)),
-        Check("daily_price_fact", key, "relationships", ERROR, C.relationship(fact, key, dim, key)),
-        Check("daily_price_fact", "price_date", "not_null", ERROR, C.not_null(fact, "price_date")),
-        Check("daily_price_fact", "is_presale", "not_null", ERROR, C.not_null(fact, "is_presale")),
-        Check("daily_price_fact", f"{key},price_date", "unique_combination", ERROR,
-              C.unique_combination(fact, [key, "price_date"])),
-        Check("daily_price_fact", "price_date", "no_date_gaps", ERROR, C.date_gaps(fact)),
-        Check("price_metrics", key, "not_null", ERROR, C.not_null(met, key)),
-        Check("price_metrics", "price_date", "not_null", ERROR, C.not_null(met, "price_date")),
-        Check("price_metrics", "pct_change_1d", "material_bounds", WARN, analyses.daily_move_bound_violations(met)),
-        Check("price_metrics", "pct_change_7d", "material_bounds", WARN, analyses.weekly_move_bound_violations(met)),
-        Check("price_metrics", f"{key},price_date", "unique_combination", ERROR,
-              C.unique_combination(met, [key, "price_date"])),
+        TableChecks(
+            "stage_prices", wh.staged_prices, ("product_id", "printing_type", "price_date"), required(key, "price_date")
+        ),
+        TableChecks(
+            "stage_products",
+            products,
+            ("product_id",),
+            [
+                *required("product_id", "group_id", "is_sealed_product"),
+                Rule("group_id", "relationships", ERROR, violations=known_set),
+            ],
+        ),
+        TableChecks(
+            "stage_sets",
+            wh.staged_sets,
+            ("set_id",),
+            required("set_id", "set_name") + required("set_published_date", severity=WARN),
+        ),
+        TableChecks(
+            "card_printings",
+            printings,
+            (key,),
+            [
+                *required(key, "product_id", "printing_type"),
+                *required("set_release_date", severity=WARN),
+                Rule("printing_type", "accepted_values", ERROR, violations=known_type),
+            ],
+        ),
+        TableChecks(
+            "price_snapshots",
+            wh.snapshots,
+            (key, "price_date"),
+            [
+                *required(key, "price_date", "has_market_price"),
+                Rule(key, "relationships", ERROR, violations=C.relationship(wh.snapshots, key, printings, key)),
+            ],
+        ),
+        TableChecks("printing_dimension", dimension, (key,), required(key, "printing_type")),
+        TableChecks(
+            "daily_price_fact",
+            wh.fact,
+            (key, "price_date"),
+            [
+                *required(key, "price_date", "is_presale"),
+                Rule(key, "relationships", ERROR, violations=C.relationship(wh.fact, key, dimension, key)),
+                Rule("price_date", "no_date_gaps", ERROR, violations=C.date_gaps(wh.fact)),
+            ],
+        ),
+        TableChecks(
+            "price_metrics",
+            wh.metrics,
+            (key, "price_date"),
+            [
+                *required(key, "price_date"),
+                Rule("pct_change_1d", "material_bounds", WARN, failing=analyses.daily_move_out_of_bounds()),
+                Rule("pct_change_7d", "material_bounds", WARN, failing=analyses.weekly_move_out_of_bounds()),
+            ],
+        ),
     ]
 
 
