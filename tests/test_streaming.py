@@ -28,14 +28,18 @@ def copy_table(data_dir, name, dest):
 
 
 def test_feed_monitor_matches_batch_and_restarts(spark, data_dir, scratch):
-    root = str(data_dir / "sf0.001")
+    """Every day and many printings stand in several files, which arrive one per batch."""
+    prices = read_table(spark, str(data_dir / "sf0.001"), "prices")
+    feed = f"{scratch}/feed/prices.parquet"
     table, ckpt = f"{scratch}/monitor", f"{scratch}/ckpt"
-    for _ in range(2):
-        start_feed_monitor(read_table_stream(spark, root, "prices"), table, ckpt).awaitTermination()
-    prices = read_table(spark, root, "prices")
+    for parts in (2, 1):  # the second write brings late rows to a stream that was stopped
+        prices.repartition(parts).write.mode("append").parquet(feed)
+        stream = read_table_stream(spark, f"{scratch}/feed", "prices", max_files_per_trigger=1)
+        start_feed_monitor(stream, table, ckpt).awaitTermination()
+    assert len(list(Path(table).glob("batch=*"))) == 3
     printing = F.when(F.col("productId").isNotNull() & F.col("subTypeName").isNotNull(), F.struct("productId", "subTypeName"))
     expected = prices.groupBy("price_date").agg(
-        F.count(F.lit(1)), F.count_distinct(printing), F.min("landed_at"), F.max("landed_at")
+        2 * F.count(F.lit(1)), F.count_distinct(printing), F.min("landed_at"), F.max("landed_at")
     )
     assert_same_rows(rows(read_monitor(spark, table)), rows(expected))
 
