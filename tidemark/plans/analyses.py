@@ -21,7 +21,7 @@ from tidemark.functions import (
     price_band,
 )
 from tidemark.operators.series import calendar_gaps
-from tidemark.session import bounded_broadcast
+from tidemark.session import bounded_broadcast, materialize
 
 # Largest number of calendar days a per-day lookup may hold to be broadcast (a century).
 CALENDAR_ROWS = 40_000
@@ -293,7 +293,8 @@ def continuity_breakdown(metrics: DataFrame, fact: DataFrame) -> DataFrame:
     A series gap from date ``p`` to ``d`` is a feed seam when some feed-wide
     gap ends in ``(p, d]``. With ``C(x)`` the number of feed gaps ending on or
     before fact date ``x``, that is ``C(d) > C(p)``: two equi-joins with a
-    one-row-per-day calendar replace a range join.
+    one-row-per-day calendar replace a range join. The calendar is written once
+    below the checkpoint root, so that its readers do not scan the fact again.
     """
     days = fact.select("price_date").distinct()
     w = Window.orderBy("price_date")
@@ -302,7 +303,7 @@ def continuity_breakdown(metrics: DataFrame, fact: DataFrame) -> DataFrame:
         .withColumn("gaps_so_far", F.sum(F.coalesce("_gap_end", F.lit(0))).over(w.rowsBetween(Window.unboundedPreceding, 0)))
         .select("price_date", "gaps_so_far")
     )
-    calendar = bounded_broadcast(calendar, CALENDAR_ROWS)
+    calendar = bounded_broadcast(materialize(calendar, fact.sparkSession, "calendar"), CALENDAR_ROWS)
     now = calendar.withColumnRenamed("gaps_so_far", "_gaps_now")
     before = calendar.select(F.col("price_date").alias("_prev_date"), F.col("gaps_so_far").alias("_gaps_before"))
     rows = metrics.select(

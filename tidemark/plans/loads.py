@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.schemas import FACT_COLUMNS
-from tidemark.session import bounded_broadcast
+from tidemark.session import bounded_broadcast, materialize
 
 # Largest number of landing days or dates broadcast as a lookup (a century of days).
 MAX_DAYS = 40_000
@@ -36,12 +36,13 @@ def replay_daily_increments(fact: DataFrame) -> DataFrame:
     landing days' fact rows (the mark only moves to a batch's own maximum),
     so a row of day ``L`` is kept when its date is above the running maximum
     of the earlier days. That running maximum is computed over one row per
-    landing day, then attached with a broadcast join; the rows are read once.
+    landing day, written once, then attached with a broadcast join.
     """
     rows = fact.withColumn("_landing_day", F.to_date("landed_at"))
     per_day = rows.groupBy("_landing_day").agg(F.max("price_date").alias("_day_max"))
     earlier = Window.orderBy("_landing_day").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_day.select("_landing_day", F.max("_day_max").over(earlier).alias("_mark"))
+    marks = materialize(marks, fact.sparkSession, "landing-marks")
     kept = rows.join(bounded_broadcast(marks, MAX_DAYS), "_landing_day").where(
         F.col("_mark").isNull() | (F.col("price_date") > F.col("_mark"))
     )

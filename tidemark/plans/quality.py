@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions import surrogate_key
 from tidemark.operators import checks as C
 from tidemark.operators.checks import ERROR, WARN, Rule, TableChecks, required
 from tidemark.plans import analyses
-from tidemark.plans.warehouse import Warehouse
+from tidemark.plans.warehouse import MAX_BROADCAST_PRODUCTS, Warehouse
 from tidemark.schemas import ACCEPTED_PRINTING_TYPES
+from tidemark.session import bounded_broadcast
 from tidemark.sources.catalog import flatten_catalog_attributes
 
 
@@ -242,8 +242,8 @@ def dropped_rows_by_stage(wh: Warehouse) -> DataFrame:
     """Account for every raw price row: the build stage that drops it, or 'kept'.
 
     Raw rows are reduced to (distinct row, copies) by one map-side-combined
-    aggregation. Each distinct keyed row then meets one printing-level frame
-    (printing flags with dimension eligibility) and contributes 1 to its
+    aggregation. Each distinct keyed row then meets one product-level frame
+    (sealed flag, release date, eligibility) and contributes 1 to its
     stage and its surplus copies to 'repeated_row'; one aggregation sums
     the contributions. Every stage is listed, with zero when nothing drops.
     """
@@ -255,12 +255,12 @@ def dropped_rows_by_stage(wh: Warehouse) -> DataFrame:
         "marketPrice",
         "_copies",
         keyed.alias("_keyed"),
-        F.when(keyed, surrogate_key("productId", "subTypeName")).alias("card_printing_key"),
+        F.when(keyed, F.col("productId")).alias("product_id"),
     )
-    flags = wh.printings.select("card_printing_key", "is_sealed_product", "set_release_date").join(
-        wh.dimension.select("card_printing_key", "is_analysis_eligible"), "card_printing_key", "left"
+    flags = wh.products.select("product_id", "is_sealed_product", "set_release_date").join(
+        wh.single_card_products.select("product_id", "is_analysis_eligible"), "product_id", "left"
     )
-    joined = rows.join(flags, "card_printing_key", "left")
+    joined = rows.join(bounded_broadcast(flags, MAX_BROADCAST_PRODUCTS), "product_id", "left")
     age = F.datediff("price_date", "set_release_date")
     stage = (
         F.when(~F.col("_keyed"), "null_key")

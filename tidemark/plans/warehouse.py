@@ -229,6 +229,11 @@ class Warehouse:
             self.broadcast_rows,
         )
 
+    @cached_property
+    def single_card_products(self) -> DataFrame:
+        """Products that are single cards, with rarity tier and analysis eligibility."""
+        return single_cards(self.products, self.raw.rarity_tiers, self.broadcast_rows)
+
     @cached_property
     def printings(self) -> DataFrame:
         return self._kept(card_printings(self.staged_with_landing, self.products), "card-printings")
@@ -245,8 +250,7 @@ class Warehouse:
     @cached_property
     def fact_enriched(self) -> DataFrame:
         """Fact rows plus tier, eligibility, set, product and printing type."""
-        singles = single_cards(self.products, self.raw.rarity_tiers, self.broadcast_rows)
-        return self._kept(fact_rows(self.staged_with_landing, singles), "fact")
+        return self._kept(fact_rows(self.staged_with_landing, self.single_card_products), "fact")
 
     @cached_property
     def fact(self) -> DataFrame:
