@@ -13,6 +13,7 @@ from tidemark.llm import (
     mixing,
     personal_data,
     quality,
+    queries,
     toxicity,
     url_reputation,
 )
@@ -128,6 +129,25 @@ def test_boosted_trees_add_phone_numbers_without_country_code(spark):
     assert [tuple(x) for x in found[0]] == [("phone", 5, 19)] and not any(found[1:])
 
 
+def test_boosted_trees_learn_among_bare_numbers_and_spelled_out_addresses(spark, scratch):
+    rng = random.Random(17)
+    # Numbers and addresses made up for this test.
+    number = lambda: f"({rng.randint(200, 999)}) {rng.randint(200, 999)}-{rng.randint(1000, 9999)}"
+    name = lambda: invented(rng, "abcdefgh", 1)
+    kinds = [
+        lambda: f"call +1 {number()} now",
+        lambda: f"call {number()} now",
+        lambda: f"ask {number()} now",
+        lambda: f"item {rng.randint(10**7, 10**9)} in stock since 2021-03-{rng.randint(10, 28)}",
+        lambda: f"mail {name()} [at] {name()}.org",
+        lambda: f"they met at {name()}.then left",
+    ]
+    rows = ["call (487) 555-7209 now", "mail kim [at] example.org", "item 48755572 in stock since 2021-03-14", "they met at noon.then left"]
+    documents(spark, [*rows, *(kinds[k % 6]() for k in range(1_800))]).write.parquet(f"{scratch}/documents.parquet")
+    found = queries.personal_data_spans(spark, scratch).where("doc_id < 4").orderBy("doc_id").collect()
+    assert [r["spans"] for r in found] == ["phone:5:19", "email:5:25", "", ""]
+
+
 def test_leaks_with_edits_against_brute_force(spark):
     rng = random.Random(8)
     items = [invented(rng, "abcdefghijkl", n) for n in (1, 2, 6, 20, 35, 60) for _ in range(5)]

@@ -130,7 +130,8 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     certain = F.concat(*(_written(F.col(kind), kind) for kind in kinds))
     everything = []
     for kind in kinds:
-        likely = F.filter("likely", lambda x, kind=kind: x["kind"] == kind)
+        wanted = F.lit(kind)
+        likely = F.filter("likely", lambda x: x["kind"] == wanted)
         both = F.concat(*(F.transform(y, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"))) for y in (F.col(kind), likely)))
         everything.append(_written(F.array_sort(both), kind))
     return found.select(
