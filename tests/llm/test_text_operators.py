@@ -2,6 +2,8 @@
 
 import random
 import re
+from itertools import product
+from re import _parser
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.llm import (
     decontamination,
     language,
+    license_rules,
     license_scan,
     mixing,
     personal_data,
@@ -104,6 +107,51 @@ def test_license_rules_yield_to_longer_and_earlier_ones(spark):
     assert rows[4]["n_words"] == 0 and rows[9]["n_words"] == 1
 
 
+def written_out(parsed):
+    """Texts for every alternative of a parsed expression, with and without each optional part."""
+    parts = []
+    for op, value in parsed:
+        name = str(op)
+        if name == "LITERAL":
+            parts.append([chr(value)])
+        elif name == "IN":
+            kind, first = value[0]
+            one_of_kind = "0" if str(first) in ("CATEGORY_DIGIT", "CATEGORY_WORD") else " "
+            parts.append([chr(first) if str(kind) == "LITERAL" else one_of_kind])
+        elif name == "ANY":
+            parts.append(["x"])
+        elif name == "BRANCH":
+            parts.append([text for branch in value[1] for text in written_out(branch)])
+        elif name == "SUBPATTERN":
+            parts.append(written_out(value[-1]))
+        elif name in ("MAX_REPEAT", "MIN_REPEAT"):
+            once = written_out(value[2])
+            parts.append(["", *once] if value[0] == 0 else [text * value[0] for text in once])
+    return ["".join(choice) for choice in product(*parts)]
+
+
+def test_gates_of_license_rules_cover_every_alternative():
+    for rule in license_rules.RULES:
+        pattern = license_rules.expression(rule)
+        texts = [text for text in written_out(_parser.parse(pattern)) if re.search(pattern, text)]
+        assert texts, rule
+        assert [text for text in texts if not license_scan.gate_words(text) & set(rule.gate)] == [], rule
+
+
+def test_license_notices_next_to_signs_and_digits(spark):
+    texts = {
+        "\u00a9 2021 Acme": "copyright",
+        "\u00a92021 Acme": "copyright",
+        "may not be used to train models": "no-ai-training",
+        "unter einer freien Lizenz": "free-license",
+        "a Responsible AI License": "openrail",
+        "the \u201cMIT License\u201d": "mit",
+        "under MPL2.0": "mpl-2.0",
+    }
+    rows = documents(spark, list(texts)).select("doc_id", license_scan.scan("text", {})["detections"]["label"].alias("found"))
+    assert [r["found"] for r in rows.orderBy("doc_id").collect()] == [[label] for label in texts.values()]
+
+
 def test_certain_personal_data_equals_plain_matching(spark):
     # Addresses and numbers made up for this test; 4111111111111111 passes the card checksum.
     text = "a.b@c.de, x@y@z.co x 1.2.3.4 256.1.1.1 007.8.9.10.11, 4111 1111-1111 1111, 4111111111111112, +1 (487) 555-7209 +12 a@b.c_d@e.f"

@@ -1,7 +1,8 @@
 """Signatures of licenses and rights notices, most specific first.
 
 Each rule is a license label, its gate and a regular expression over lower-cased text.
-The gate names words of which at least one must occur before the expression is tried.
+The gate names words, as runs of letters, of which at least one must occur before the
+expression is tried: each alternative of the expression must contain one.
 ``~`` in an expression stands for a gap between words: white space, punctuation or
 comment marks. Families of numbered licenses are spelled out from their versions.
 """
@@ -22,6 +23,16 @@ class Rule(NamedTuple):
     pattern: str
 
 
+def expression(rule: Rule) -> str:
+    """The regular expression of a rule, gaps spelled out."""
+    return rule.pattern.replace("~?", f"(?:{GAP})?").replace("~", GAP)
+
+
+def _with_versions(*words: str) -> tuple[str, ...]:
+    """Words alone and with the "v" of a version number attached, as in "gplv3"."""
+    return tuple(dict.fromkeys(word + v for word in words for v in ("", "v", "ver", "version")))
+
+
 _VERSION = r"(?:~?\(?(?:version|v\.?|ver\.?))?~?"
 
 _CREATIVE_COMMONS = {
@@ -91,7 +102,7 @@ _WORDINGS = [
     ("agpl", 0.9, ("gnu",), r"gnu\.org/licenses/agpl"),
     ("gpl", 0.9, ("redistribute",), r"you~can~redistribute~it~and~or~modify~it~under~the~terms~of~the~gnu"),
     ("mpl-2.0", 1.0, ("mozilla",), r"mozilla\.org/mpl/2\.0"),
-    ("cc0", 1.0, ("cc0", "waived"), r"cc0(?:~1\.0)?(?:~universal)?|waived~all~copyright~and~related"),
+    ("cc0", 1.0, ("cc", "waived"), r"cc0(?:~1\.0)?(?:~universal)?|waived~all~copyright~and~related"),
     ("public-domain", 0.9, ("domain", "domaine", "dominio", "gemeinfrei"), r"(?:in|into|to)~the~public~domain|domaine~public|dominio~p[úu]blico|gemeinfrei"),
     ("pddl", 1.0, ("dedication",), r"public~domain~dedication~and~licen[cs]e"),
     ("mit-0", 1.0, ("mit",), r"mit~no~attribution|\bmit-0\b"),
@@ -117,8 +128,8 @@ _WORDINGS = [
     ("ibm-pl", 0.9, ("ibm",), r"\bibm~public~licen[cs]e"),
     ("intel", 0.8, ("intel",), r"\bintel~open~source~licen[cs]e"),
     ("nasa", 0.9, ("nasa",), r"\bnasa~open~source~agreement"),
-    ("w3c", 0.9, ("w3c",), r"\bw3c~(?:software~(?:notice~and~)?)?licen[cs]e"),
-    ("openrail", 0.9, ("openrail", "rail"), r"\b(?:bigscience~|creativeml~)?open~?rail(?:~m)?\b|responsible~ai~licen[cs]e"),
+    ("w3c", 0.9, ("w",), r"\bw3c~(?:software~(?:notice~and~)?)?licen[cs]e"),
+    ("openrail", 0.9, ("openrail", "rail", "responsible"), r"\b(?:bigscience~|creativeml~)?open~?rail(?:~m)?\b|responsible~ai~licen[cs]e"),
     ("llama", 0.9, ("llama",), r"\bllama~[\d.]*~?community~licen[cs]e"),
     ("gemma", 0.8, ("gemma",), r"\bgemma~terms~of~use"),
     ("cdla-permissive", 0.9, ("agreement", "cdla"), r"community~data~licen[cs]e~agreement~permissive|\bcdla~permissive"),
@@ -128,7 +139,7 @@ _WORDINGS = [
     ("no-derivatives", 0.7, ("derivative", "derivatives"), r"no~derivative(?:s|~works)~(?:are~)?(?:allowed|permitted)"),
     ("personal-use", 0.7, ("personal",), r"for~personal~(?:and~non~?commercial~)?use~only"),
     ("evaluation", 0.7, ("evaluation",), r"for~evaluation~purposes~only"),
-    ("no-ai-training", 0.9, ("training", "machine", "mining"), r"(?:may|must|shall)~not~be~used~(?:for|to)~(?:the~)?(?:train(?:ing)?|machine~learning|text~and~data~mining)"),
+    ("no-ai-training", 0.9, ("train", "training", "machine", "mining"), r"(?:may|must|shall)~not~be~used~(?:for|to)~(?:the~)?(?:train(?:ing)?|machine~learning|text~and~data~mining)"),
     ("tdm-reserved", 0.9, ("mining",), r"text~and~data~mining~(?:rights~)?(?:is~|are~)?(?:expressly~)?reserved"),
     ("confidential", 0.7, ("confidential",), r"(?:strictly|proprietary~and|company)~confidential|confidential~and~proprietary"),
     ("proprietary", 0.8, ("proprietary",), r"proprietary~(?:software|licen[cs]e|and~not~for~distribution)"),
@@ -136,11 +147,11 @@ _WORDINGS = [
     ("no-reproduction", 0.8, ("reproduction", "reproducción", "vervielfältigung"), r"reproduction~interdite|prohibida~(?:la~|su~)?reproducci[óo]n|vervielfältigung~(?:ist~)?(?:verboten|untersagt)"),
     ("by-permission", 0.7, ("permission", "permissions"), r"(?:reprinted|reproduced|used)~(?:with|by)~(?:kind~)?permission"),
     ("reserved", 0.9, ("réservés", "reservados", "vorbehalten", "riservati"), r"tous~droits~réservés|todos~los~derechos~reservados|alle~rechte~vorbehalten|tutti~i~diritti~riservati"),
-    ("some-reserved", 0.7, ("reserved",), r"some~rights~reserved"),
-    ("reserved", 0.9, ("reserved",), r"all~rights~reserved"),
-    ("free-license", 0.5, ("free", "frei", "libre"), r"(?:under|sous|unter|bajo)~(?:a~|une~|einer~|una~)?(?:free|libre|freien)~(?:licen[cs]ia|licen[cs]e|lizenz)"),
+    ("some-reserved", 0.7, ("rights",), r"some~rights~reserved"),
+    ("reserved", 0.9, ("rights",), r"all~rights~reserved"),
+    ("free-license", 0.5, ("free", "freien", "libre"), r"(?:under|sous|unter|bajo)~(?:a~|une~|einer~|una~)?(?:free|libre|freien)~(?:licen[cs]ia|licen[cs]e|lizenz)"),
     ("copyright", 0.6, ("copyright",), r"copyright~(?:\(?c\)?~)?(?:19|20)\d\d(?:~?[-–,]~?(?:19|20)?\d\d)*"),
-    ("copyright", 0.6, ("19", "20"), r"©~?(?:19|20)\d\d"),
+    ("copyright", 0.6, ("©",), r"©~?(?:19|20)\d\d"),
     ("licensed", 0.4, ("licensed", "licenced"), r"licen[cs]ed~(?:under|to|by)"),
 ]
 
@@ -161,7 +172,7 @@ def _rules() -> list[Rule]:
             Rule(f"cc-{label}", 0.9, ("creative",), rf"creative~commons~{name}"),
         ]
     for label, name in _GNU.items():
-        gate = ("general", "affero", "documentation", label, *(f"{label}v{n}" for n in (2, 3)))
+        gate = ("general", "documentation", *_with_versions(label))
         for version in ("3.0", "3", "2.1", "2.0", "2", "1.3", "1.2", "1.1", "1"):
             number = version.replace(".", r"\.")
             later = r"~?(?:or~(?:\(?at~your~option\)?~)?any~later(?:~version)?|or~later|\+)"
@@ -172,7 +183,7 @@ def _rules() -> list[Rule]:
         rules.append(Rule(label, 0.9, gate, rf"\b(?:{name})\b"))
     for label, name, versions in _NUMBERED:
         words = [w for w in name.replace("(?:", " ").replace(")?", " ").replace("|", " ").replace(")", " ").replace("~", " ").split()]
-        gate = tuple(dict.fromkeys(w for w in words if w.isalpha()))
+        gate = _with_versions(*(w for w in words if w.isalpha()))
         for version in versions:
             number = version.replace(".", r"\.")
             rules.append(Rule(f"{label}-{version}", 1.0, gate, rf"\b{name}{_VERSION}{number}(?!\.?\d)"))

@@ -1,7 +1,8 @@
 """Licenses and rights notices that a text names, by ordered signature rules.
 
 Rules stand in order of priority. A rule's expression runs only on texts that have one
-of its gate words, so most texts cost no more than splitting them into words. Where
+of its gate words, so most texts cost no more than splitting them into words. Gate words
+are runs of letters: "MPL2.0" has the word "mpl", and quotes or dashes never belong to one. Where
 detections overlap, one that lies within the span of an earlier rule's is dropped:
 "GNU General Public License, version 3" is one license, not three.
 """
@@ -13,17 +14,23 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tidemark.llm import tokens
-from tidemark.llm.license_rules import GAP, RULES, Rule
+from tidemark.llm.license_rules import RULES, Rule, expression
 
 _FOUND_TYPE = (
     "n_words bigint, phrases array<struct<label: string, word: bigint>>, "
     "detections array<struct<label: string, start: int, end: int, confidence: double>>"
 )
-_UPPER = {code: code + 32 for code in range(0x41, 0x5B)}
+_GATE_WORD = re.compile(r"[^\W\d_]+|©")
+
+
+def gate_words(body: str) -> set[str]:
+    """Runs of letters in a lower-cased text, and the copyright sign if it has one."""
+    return set(_GATE_WORD.findall(body))
 
 
 def _undominated(found: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
@@ -44,17 +51,15 @@ def scan(text: str | Column, phrases: dict[str, str], rules: Sequence[Rule] = RU
     empty texts have no words and nothing is found.
     """
     sequences = [(tokens.word_hashes(phrase), label) for phrase, label in phrases.items()]
-    gates: dict[int, list[int]] = {}
+    gates: dict[str, list[int]] = {}
     for number, rule in enumerate(rules):
         for word in rule.gate:
-            gates.setdefault(int(tokens.word_hashes(word)[0]), []).append(number)
-    gate_words = np.array(sorted(gates), np.uint64)
-    slots = np.zeros(1 << 16, bool)
-    slots[gate_words % np.uint64(len(slots))] = True
-    patterns = [rule.pattern.replace("~?", f"(?:{GAP})?").replace("~", GAP) for rule in rules]
+            gates.setdefault(word, []).append(number)
+    patterns = [expression(rule) for rule in rules]
 
     def licenses(texts: pa.Array) -> pa.Array:
         compiled: dict[int, re.Pattern] = {}
+        lowered = pa.compute.ascii_lower(texts)
         counts, places, detections = [], [[] for _ in range(len(texts))], [[] for _ in range(len(texts))]
         for rows in tokens.tokenised(texts):
             words, row, border = rows.words.hash, rows.words.row, rows.word_borders()
@@ -66,15 +71,10 @@ def scan(text: str | Column, phrases: dict[str, str], rules: Sequence[Rule] = RU
                     at = at[(words[at + k] == word) & (row[at + k] == row[at])]
                 for k in at:
                     places[rows.first + row[k]].append({"label": label, "word": k - border[row[k]]})
-            likely = np.flatnonzero(slots[words % np.uint64(len(slots))])
-            likely = likely[np.isin(words[likely], gate_words)]
-            open_rules: dict[int, set[int]] = {}
-            for k in likely:
-                open_rules.setdefault(int(row[k]), set()).update(gates[int(words[k])])
-            for k, numbers in open_rules.items():
-                body = texts[rows.first + k].as_py().translate(_UPPER)
+            for k in range(rows.count):
+                body = lowered[rows.first + k].as_py() or ""
                 found = []
-                for number in numbers:
+                for number in {n for word in gate_words(body).intersection(gates) for n in gates[word]}:
                     if number not in compiled:
                         compiled[number] = re.compile(patterns[number])
                     found += [(number, *match.span()) for match in compiled[number].finditer(body)]
