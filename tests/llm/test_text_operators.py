@@ -216,6 +216,18 @@ def test_leaks_with_edits_against_brute_force(spark):
     assert {r["doc_id"] for r in clean.collect()} == set(range(len(texts))) - {doc for doc, _ in found}
 
 
+def test_short_leaks_within_long_runs_of_known_word_pairs(spark):
+    rng = random.Random(18)
+    known = [invented(rng, "abcdefghijkl", 1) + str(k) for k in range(25)]
+    prose = lambda n: " ".join(rng.choice(known) for _ in range(n))
+    items = [prose(n) for n in (2, 3, 4, 5, 6, 7, 8) for _ in range(30)]
+    texts = [f"{prose(rng.randint(40, 60))} {item} {prose(40)}" for item in items]
+    benchmark = spark.createDataFrame([*enumerate([*items, *(prose(80) for _ in range(60))])], "item_id long, text string")
+    found = {(r[0], r[1]) for r in decontamination.contaminated(documents(spark, texts), benchmark).collect()}
+    missed = [len(item.split()) for k, item in enumerate(items) if (k, k) not in found]
+    assert len(missed) <= 0.01 * len(items), missed
+
+
 def test_mix_meets_targets_and_prefers_good_documents(spark):
     rng = random.Random(9)
     rows = [(k, "w " * rng.randint(0, 60), rng.choice(["a", "b", "c", "d", None])) for k in range(3_000)]

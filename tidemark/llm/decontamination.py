@@ -38,9 +38,13 @@ class Sampling(NamedTuple):
 
 
 class SizeClass(NamedTuple):
-    """Items of similar length: limits for windows, and sorted keys with the item of each."""
+    """Items of similar length: limits for windows, and sorted keys with the item of each.
+
+    Of a run of known word pairs, every ``stride``-th opens a window.
+    """
 
     longest: int
+    stride: int
     most_edits: int
     least_pairs: int
     sampling: Sampling
@@ -105,7 +109,9 @@ def index_items(texts: list[str], *, similarity: float = 0.8, repetitions: int =
         # Pairs of neighbouring words that every item keeps after the edits it may have.
         least = max(0, min(len(words[k]) - 1 - 2 * edits[k] for k in members))
         most = max(edits[k] for k in members)
-        classes.append(SizeClass(len(words[members[-1]]), most, least, sampling, keys[by_key], items[by_key]))
+        # Windows are off by no more words than every item may have edits, so none if it may have none.
+        stride = 1 + min(3, *(edits[k] for k in members))
+        classes.append(SizeClass(len(words[members[-1]]), stride, most, least, sampling, keys[by_key], items[by_key]))
     return Index(words, edits, pairs, classes)
 
 
@@ -115,15 +121,13 @@ def _candidates(words: np.ndarray, row: np.ndarray, index: Index) -> tuple[np.nd
     hits[:-1] = index.pairs[_pairs(words)] & (row[1:] == row[:-1])
     total = np.concatenate([[0], np.cumsum(hits)])
     everywhere = np.arange(len(words))
-    # A run of known pairs starts where a passage does, or a little before. Windows at every
-    # fourth pair of a run are at most two words off, which counts as so many edits.
+    # A run of known pairs starts where a passage does, or any number of words before.
     opens = everywhere - np.maximum.accumulate(np.where(hits == 0, everywhere, -1)) - 1
-    aligned = (hits > 0) & (opens % 4 == 0)
     found = [np.zeros(0, np.int64)]
     for size in index.classes:
         until = np.minimum(everywhere + size.longest + size.most_edits, len(words))
         if size.least_pairs:
-            windows = np.flatnonzero(aligned & (total[until] - total[everywhere] >= size.least_pairs))
+            windows = np.flatnonzero((hits > 0) & (opens % size.stride == 0) & (total[until] - total[everywhere] >= size.least_pairs))
         else:
             windows = np.flatnonzero(np.isin(words, np.concatenate([index.words[k] for k in set(size.items)])))
         for lot in range(0, len(windows), _WINDOWS):
@@ -182,7 +186,8 @@ def passages(text: str | Column, index: Index) -> Column:
                 # Windows next to each other see the same run; one look covers them all.
                 if start < checked.get((owner, item), 0):
                     continue
-                low = max(border[owner], start - edits)
+                # A passage may begin earlier by its edits and by the distance between windows.
+                low = max(border[owner], start - 2 * edits)
                 high = min(border[owner + 1], start + len(wanted) + 3 * edits + 1)
                 checked[owner, item] = start + edits + 1
                 if np.isin(wanted, words[low:high]).sum() < len(wanted) - edits:
