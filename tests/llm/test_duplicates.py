@@ -147,3 +147,16 @@ def test_blocks_lose_no_link(spark, monkeypatch, block):
 
     every = [(a, b) for a in range(len(sets)) for b in range(a) if similarity(sets[a], sets[b]) >= 0.7]
     assert joined(links) == joined(every) != joined([])
+
+
+def test_similar_texts_share_two_bands(spark):
+    rng = random.Random(19)
+    rows = []
+    for k in range(2_000):
+        words = [str(rng.randrange(10**9)) for _ in range(221)]
+        # 175 of 217 runs of five words are in both texts: a similarity of 0.806.
+        rows.append((k, " ".join(words[:200]), " ".join(words[21:])))
+    pairs = spark.createDataFrame(rows, "pair long, one string, two string").repartition(8)
+    one, two = (near_duplicates.sketch(name, {})["bands"] for name in ("one", "two"))
+    shared = pairs.select(one.alias("one"), two.alias("two")).select(F.size(F.array_intersect("one", "two")).alias("n"))
+    assert shared.where("n < 2").count() <= 8

@@ -24,6 +24,7 @@ from tidemark.llm.components import groups
 from tidemark.llm.lineage import checkpointed
 
 WORDS = 5
+BANDS = 24  # so many that similar texts share two
 BLOCK_TEXTS, BLOCK_RUNS = 512, 1 << 18  # texts, and runs of them, in a block
 _POINTS = 1 << 16  # tabulated draws of the sampling scheme
 _COLUMNS = 4096  # runs compared at once
@@ -150,7 +151,7 @@ def _samples(runs: np.ndarray, weights: np.ndarray, border: np.ndarray, draws: i
         yield filled, chosen if level is None else chosen ^ tokens.mix(level[winner].astype(np.uint64))
 
 
-def sketch(text: str | Column, common: dict[int, float], *, bands: int = 16, draws: int = 5) -> Column:
+def sketch(text: str | Column, common: dict[int, float], *, bands: int = BANDS, draws: int = 5) -> Column:
     """Digest of a text's weighted set, its total weight, and one key for each band.
 
     Null texts and texts without a word have a digest but no bands.
@@ -280,7 +281,7 @@ def _similar_totals(one: str, two: str, similarity: float) -> Column:
 def _across_groups(labelled: DataFrame) -> DataFrame:
     """Rows (band, node, label, weight) of texts that share two bands with a text of another label.
 
-    At a similarity of 0.8, 98.5 % of the pairs share two of 16 bands, at 0.85 99.9 %.
+    At a similarity of 0.8, 99.9 % of the pairs share two of 24 bands, and more above it.
     Texts that merely have a common passage seldom do, however many there are.
     Two such texts meet in the first of the bands that they share.
     """
@@ -376,7 +377,7 @@ def near_duplicates(
     key: str = "doc_id",
     text: str = "text",
     similarity: float = 0.8,
-    bands: int = 16,
+    bands: int = BANDS,
     draws: int = 5,
 ) -> DataFrame:
     """One row per document with its group of near-duplicate texts.
