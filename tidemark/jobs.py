@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.checks import freshness
-from tidemark.plans import analyses, loads, quality, staging
+from tidemark.plans import analyses, catalog_refresh, loads, publish, quality, repairs, staging
 from tidemark.plans import warehouse as W
 from tidemark.plans.daily_run import run_daily_refresh
-from tidemark.plans.warehouse import Warehouse
+from tidemark.plans.warehouse import Warehouse, metrics_of_fact
 from tidemark.schemas import FACT_COLUMNS, PRICE_ROWS
-from tidemark.session import scratch_path
-from tidemark.sources import catalog, documents, landing
+from tidemark.session import materialize, scratch_path
+from tidemark.sources import catalog, documents, landing, sinks
 from tidemark.sources.tables import read_table, read_tables
+from tidemark.sources.versions import VersionedTables
 from tidemark.streaming.fact import start_fact_append
 from tidemark.streaming.landing import start_document_landing
 from tidemark.streaming.monitor import read_monitor, start_feed_monitor
@@ -405,6 +406,44 @@ def late_landed_days(spark: SparkSession, root: str) -> DataFrame:
     return loads.late_landed_days(read_table(spark, root, "prices"))
 
 
+# Publishing and repairs (they write below the session's checkpoint root)
+
+
+def publish_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Build and check all models; publish those that pass and build only on published ones."""
+    tables = VersionedTables(spark, scratch_path(spark, "published"))
+    return publish.publish_warehouse(warehouse(spark, root), tables).models
+
+
+def refresh_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The printing dimension rebuilt from the catalog as landed in flat tables."""
+    return catalog_refresh.refresh_catalog(read_tables(spark, root), VersionedTables(spark, scratch_path(spark, "catalog")))
+
+
+def recover_late_fact_days(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows of late days that the daily load never took, added to the stored fact."""
+    wh = warehouse(spark, root, write_once=True)
+    path = scratch_path(spark, "stored-fact")
+    sinks.overwrite_table(loads.replay_daily_increments(wh.fact_enriched), path, partition_by="price_date")
+    added = repairs.recover_late_days(wh.fact, path)
+    repaired = spark.read.schema(wh.fact.schema).parquet(path)
+    sinks.overwrite_table(metrics_of_fact(repaired, wh.dimension), scratch_path(spark, "metrics"))
+    return added
+
+
+def apply_release_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Stored fact rows that the release overrides change, with their new and old values."""
+    wh = warehouse(spark, root)
+    path = scratch_path(spark, "stored-fact")
+    uncorrected = wh.with_overrides(wh.raw.release_overrides.limit(0))
+    sinks.overwrite_table(uncorrected.fact, path, partition_by="price_date")
+    dimension = materialize(wh.dimension, spark, "dimension")
+    changed = repairs.apply_release_corrections(dimension, path, wh.fact)
+    corrected = spark.read.schema(wh.fact.schema).parquet(path)
+    sinks.overwrite_table(metrics_of_fact(corrected, dimension), scratch_path(spark, "metrics"))
+    return changed
+
+
 # Scheduled run and streams (they write below the session's checkpoint root)
 
 

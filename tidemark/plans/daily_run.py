@@ -19,10 +19,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import checks as C
-from tidemark.operators.series import movement_metrics
 from tidemark.plans import quality
-from tidemark.plans.warehouse import Warehouse, metric_population
-from tidemark.schemas import METRIC_COLUMNS
+from tidemark.plans.warehouse import Warehouse, metrics_of_fact
 from tidemark.sources import landing, sinks
 from tidemark.sources.documents import read_archive_prices
 from tidemark.sources.tables import RawTables, read_price_partitions
@@ -86,11 +84,7 @@ def run_daily_refresh(
     report.append(("fact", "rows_appended", None, appended, "pass"))
     sinks.overwrite_table(wh.dimension, f"{warehouse_root}/dimension")
     published = spark.read.parquet(fact_path)
-    metrics_input = published.join(
-        wh.dimension.select("card_printing_key", "rarity_tier", "is_analysis_eligible"), "card_printing_key"
-    )
-    metrics = movement_metrics(metric_population(metrics_input)).select(*METRIC_COLUMNS)
-    sinks.overwrite_table(metrics, f"{warehouse_root}/metrics")
+    sinks.overwrite_table(metrics_of_fact(published, wh.dimension), f"{warehouse_root}/metrics")
     report.append(("metrics", "rows", None, spark.read.parquet(f"{warehouse_root}/metrics").count(), "pass"))
     report.append(("publish", "run", C.ERROR if n_errors else None, n_errors, "published"))
     return spark.createDataFrame(report, REPORT_SCHEMA)

@@ -14,16 +14,21 @@ from tidemark.session import bounded_broadcast
 from tidemark.sources.catalog import flatten_catalog_attributes
 
 
-def source_checks(prices: DataFrame, products: DataFrame, card_sets: DataFrame) -> list[TableChecks]:
-    """The seven checks declared on the raw feed and catalog."""
+def catalog_checks(products: DataFrame, attributes: DataFrame, card_sets: DataFrame) -> list[TableChecks]:
+    """The checks declared on a catalog pull, split as it is landed."""
     return [
-        TableChecks("prices", prices, rules=required("productId", "subTypeName")),
         TableChecks("products", products, ("productId",), required("productId")),
-        TableChecks("product_attributes", flatten_catalog_attributes(products), rules=required("productId")),
+        TableChecks("product_attributes", attributes, rules=required("productId")),
         TableChecks("card_sets", card_sets, ("groupId",), required("groupId")),
     ]
 
 
+def source_checks(prices: DataFrame, products: DataFrame, card_sets: DataFrame) -> list[TableChecks]:
+    """The seven checks declared on the raw feed and catalog."""
+    feed = TableChecks("prices", prices, rules=required("productId", "subTypeName"))
+    return [feed, *catalog_checks(products, flatten_catalog_attributes(products), card_sets)]
+
+
 def raw_source_checks(prices: DataFrame, products: DataFrame, card_sets: DataFrame) -> DataFrame:
     """The outcome of the checks declared on the raw feed and catalog, run before staging.
 

@@ -13,7 +13,7 @@ release overrides and rarity tiers, is broadcast only after a row-count check
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -184,6 +184,12 @@ def metric_population(fact: DataFrame) -> DataFrame:
     return fact.where(F.col("is_analysis_eligible") & ~F.col("is_presale") & F.col("market_price").isNotNull())
 
 
+def metrics_of_fact(fact: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The metrics table from a stored fact and the printing dimension."""
+    eligible = bounded_broadcast(dimension.select("card_printing_key", "is_analysis_eligible"), MAX_BROADCAST_PRODUCTS)
+    return movement_metrics(metric_population(fact.join(eligible, "card_printing_key"))).select(*METRIC_COLUMNS)
+
+
 @dataclass
 class Warehouse:
     """The models of one build, composed lazily from the raw tables."""
@@ -212,6 +218,8 @@ class Warehouse:
 
     @cached_property
     def staged_products(self) -> DataFrame:
+        if self.raw.product_attributes is not None:
+            return staging.stage_products_from_attributes(self.raw.products, self.raw.product_attributes)
         return staging.stage_products(self.raw.products)
 
     @cached_property
@@ -286,12 +294,14 @@ class Warehouse:
 
     def with_prices(self, prices: DataFrame) -> "Warehouse":
         """The same catalog and lookups over another price feed."""
-        raw = RawTables(
-            prices=prices,
-            products=self.raw.products,
-            card_sets=self.raw.card_sets,
-            rarity_tiers=self.raw.rarity_tiers,
-            release_overrides=self.raw.release_overrides,
-            price_docs=self.raw.price_docs,
-        )
-        return Warehouse(raw, self.blank_override_clears_date, self.broadcast_rows, self.write_once)
+        return replace(self, raw=replace(self.raw, prices=prices))
+
+    def with_overrides(self, release_overrides: DataFrame) -> "Warehouse":
+        """The same feed and catalog with other corrections of release dates."""
+        return replace(self, raw=replace(self.raw, release_overrides=release_overrides))
+
+    def with_models(self, **models: DataFrame) -> "Warehouse":
+        """The same warehouse with some models given, by attribute name; later models build on them."""
+        given = replace(self)
+        vars(given).update(models)
+        return given

@@ -71,12 +71,17 @@ def write_scratch(df: DataFrame, name: str) -> str:
     return path
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all it holds; callers pass only folders that they made themselves."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def discard_scratch(spark: SparkSession, path: str) -> None:
     """Remove a folder that :func:`write_scratch` made in this process; leave any other alone."""
     if path in _scratch_tables:
         _scratch_tables.discard(path)
-        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        remove_folder(spark, path)
 
 
 def _discard_all(spark: SparkSession) -> None:

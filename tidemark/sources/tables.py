@@ -11,7 +11,11 @@ from tidemark import schemas
 
 @dataclass(frozen=True)
 class RawTables:
-    """The raw inputs of one warehouse build, as lazy DataFrames."""
+    """The raw inputs of one warehouse build, as lazy DataFrames.
+
+    Products hold their attributes in a nested list, or, as landed, in the long table
+    ``product_attributes``.
+    """
 
     prices: DataFrame
     products: DataFrame
@@ -19,6 +23,7 @@ class RawTables:
     rarity_tiers: DataFrame
     release_overrides: DataFrame
     price_docs: DataFrame | None = None
+    product_attributes: DataFrame | None = None
 
 
 TABLE_SCHEMAS = {
