@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from tidemark.llm import (
     decontamination,
     exact_duplicates,
+    importance_resampling,
     language,
+    lexical_search,
     license_scan,
     mixing,
     near_duplicates,
+    page_text,
     personal_data,
     quality,
     toxicity,
@@ -140,3 +143,20 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join(certain, ","), 256).alias("base_sha256"),
         F.array_join(F.concat(*everything), ",").alias("spans"),
     )
+
+
+def benchmark_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item."""
+    ranked = lexical_search.ranked_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return ranked.select("item_id", "rank", "doc_id", "score")
+
+
+def benchmark_like_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Documents by how much they look like the benchmark, and the 5 % that are drawn for it."""
+    return importance_resampling.resampled(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    pages = page_text.with_main_text(_table(spark, root, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
