@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.checks import freshness
-from tidemark.plans import analyses, catalog_refresh, loads, publish, quality, repairs, staging
+from tidemark.plans import analyses, catalog_refresh, loads, metric_updates, price_models, publish, quality, repairs, staging
 from tidemark.plans import warehouse as W
 from tidemark.plans.daily_run import run_daily_refresh
 from tidemark.plans.warehouse import Warehouse, metrics_of_fact
@@ -240,6 +240,16 @@ def tier_daily_median_series(spark: SparkSession, root: str) -> DataFrame:
     return analyses.tier_daily_median_series(warehouse(spark, root).metrics_enriched)
 
 
+def price_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """How much tier, printing type and release age each change a card's price within its set."""
+    return price_models.price_drivers(warehouse(spark, root).metrics_enriched)
+
+
+def tier_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """Chained daily price index per rarity tier over the same printings."""
+    return price_models.tier_price_index(warehouse(spark, root).metrics_enriched)
+
+
 def attribute_pivot_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Products whose pivoted attributes repeat with different values."""
     return staging.attribute_pivot_conflicts(read_table(spark, root, "products"))
@@ -370,6 +380,12 @@ def _latest_landing_day(prices: DataFrame):
     return prices.agg(F.max(F.to_date("landed_at"))).first()[0]
 
 
+def _landed_before(wh: Warehouse, cutoff: str | None) -> Warehouse:
+    """The warehouse over rows landed before ``cutoff`` (default: the start of the latest landing day)."""
+    cutoff = str(_latest_landing_day(wh.raw.prices)) if cutoff is None else cutoff
+    return wh.with_prices(wh.raw.prices.where(F.col("landed_at") < F.lit(cutoff).cast("timestamp_ntz")))
+
+
 def incremental_fact_load(spark: SparkSession, root: str, cutoff: str | None = None) -> DataFrame:
     """The fact after loading, by high-water mark, the rows landed since ``cutoff``.
 
@@ -377,10 +393,7 @@ def incremental_fact_load(spark: SparkSession, root: str, cutoff: str | None = N
     the start of the latest landing day); the source is the fact from all rows.
     """
     wh = warehouse(spark, root)
-    if cutoff is None:
-        cutoff = str(_latest_landing_day(wh.raw.prices))
-    earlier = wh.raw.prices.where(F.col("landed_at") < F.lit(cutoff).cast("timestamp_ntz"))
-    return loads.incremental_fact_load(wh.with_prices(earlier).fact, wh.fact)
+    return loads.incremental_fact_load(_landed_before(wh, cutoff).fact, wh.fact)
 
 
 def replay_daily_increments(spark: SparkSession, root: str) -> DataFrame:
@@ -431,6 +444,23 @@ def recover_late_fact_days(spark: SparkSession, root: str) -> DataFrame:
     return added
 
 
+def extend_price_metrics(spark: SparkSession, root: str, cutoff: str | None = None) -> DataFrame:
+    """Metric rows of the days that an incremental load brings, added to the stored metrics.
+
+    The stored metrics are those of the load's target, as in ``incremental_fact_load``.
+    """
+    wh = warehouse(spark, root)
+    target = _landed_before(wh, cutoff)
+    base = scratch_path(spark, "stored-metrics")
+    stored = metric_updates.StoredMetrics(VersionedTables(spark, f"{base}/state"), f"{base}/metrics")
+    mark, newest = (w.fact.agg(F.max("price_date")).first()[0] for w in (target, wh))
+    if mark is not None:
+        stored.rebuild(W.metric_population(target.fact_enriched), mark)
+    added = stored.extend(W.metric_population(wh.fact_enriched), newest)
+    metric_updates.bound_checks(added).write.parquet(f"{base}/checks")
+    return added
+
+
 def apply_release_corrections(spark: SparkSession, root: str) -> DataFrame:
     """Stored fact rows that the release overrides change, with their new and old values."""
     wh = warehouse(spark, root)
