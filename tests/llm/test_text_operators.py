@@ -266,3 +266,27 @@ def test_urls_follow_rules_then_reputation(spark):
     bounds = {(r["level"], r["name"]): r for r in url_reputation.host_reputation(outcomes).collect()}
     fine = bounds["host", "fine.example.com"]
     assert bounds["all", ""]["rate"] < fine["rate"] < 58 / 60 and fine["bound"] < fine["rate"]
+
+
+@pytest.mark.parametrize("toxic_share", [0.55, 0.8])
+def test_toxicity_learns_when_most_labels_are_toxic(spark, toxic_share):
+    """The marker word is made up to stand for toxic speech."""
+    rng, rows = random.Random(1), []
+    for k in range(900):
+        text = " ".join(rng.choices(["sea", "boat", "tide", "net", "rope", "harbour"], k=30)) + "."
+        toxic = int(rng.random() < toxic_share)
+        rows.append((k, text + (" You grumblers all. " if toxic else " ") + text, toxic))
+    rows.append((901, "long tide. " * 30_000 + "Grumblers.", 1))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = frame.withColumn("score", toxicity.score("text", toxicity.fit(frame, frame))["score"])
+    right = scored.where(held_out("doc_id")).select(F.avg(((F.col("score") >= 0.7) == (F.col("toxic") == 1)).cast("int"))).first()[0]
+    assert right > 0.95
+
+
+def test_toxicity_learns_from_long_texts(spark):
+    """All toxic examples are long; the marker word is made up."""
+    rows = [(k, "calm sea. " * 2500 + ("grumblers. " if k % 2 else ""), k % 2) for k in range(60)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(frame, frame)
+    low, high = (r["s"] for r in documents(spark, ["calm sea.", "grumblers."]).orderBy("doc_id").select(toxicity.score("text", model)["score"].alias("s")).collect())
+    assert low < 0.3 < 0.7 < high

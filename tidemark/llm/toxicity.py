@@ -14,10 +14,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import tokens
+from tidemark.llm.lineage import checkpointed
 from tidemark.llm.training import labelled_sample
 
 SCORE_TYPE = "score double, sentences array<struct<start: int, end: int, score: double>>"
@@ -58,6 +60,57 @@ def _log_clean(sentence_logit: np.ndarray) -> np.ndarray:
     return -np.logaddexp(0, sentence_logit)
 
 
+def _telling_features(sample: DataFrame, buckets: int, seen_in: int) -> np.ndarray:
+    """Buckets of words and stems that toxic documents have at more than twice the rate of clean ones."""
+
+    def count(batches):
+        seen = np.zeros((2, buckets), np.int64)
+        for batch in batches:
+            toxic = batch.column(1).to_numpy(zero_copy_only=False) > 0
+            for rows in tokens.tokenised(batch.column(0), _STEMS):
+                found = np.unique(_buckets(rows.words, buckets) + rows.words.row * buckets)
+                own = toxic[rows.first + found // buckets]
+                for kind in (0, 1):
+                    seen[kind] += np.bincount(found[own == kind] % buckets, minlength=buckets)
+        some = np.flatnonzero(seen.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(some), *map(pa.array, seen[:, some])], ["feature", "clean", "toxic"])
+
+    texts = sample.select("text", F.col("label").cast("int"))
+    counted = texts.mapInArrow(count, "feature bigint, clean bigint, toxic bigint").groupBy("feature")
+    counted = counted.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    size = sample.agg(F.count_if(F.col("label") > 0).alias("toxic"), F.count_if(F.col("label") <= 0).alias("clean")).first()
+    telling = F.col("toxic") * F.lit(size["clean"]) > 2 * F.col("clean") * F.lit(size["toxic"])
+    kept = counted.where(telling & (F.col("toxic") + F.col("clean") >= seen_in)).select("feature").collect()
+    return np.sort(np.array([r["feature"] for r in kept], np.int64))
+
+
+def _bags(sample: DataFrame, vocabulary: np.ndarray, buckets: int) -> pa.Table:
+    """For each document its label, its features by sentence, and how many sentences have none."""
+
+    def bags(batches):
+        for batch in batches:
+            lines, features, plain = [], [], []
+            for rows in tokens.tokenised(batch.column(0), _STEMS):
+                number, owner, first = _sentences(rows)
+                at = np.searchsorted(vocabulary, found := _buckets(rows.words, buckets)).clip(max=len(vocabulary) - 1)
+                known = vocabulary[at] == found
+                pairs = np.unique((np.broadcast_to(number, at.shape)[known]) * len(vocabulary) + at[known])
+                line, feature = pairs // len(vocabulary), pairs % len(vocabulary)
+                border = np.searchsorted(owner[line], np.arange(rows.count + 1))
+                sentences = np.bincount(owner, minlength=rows.count)
+                for k in range(rows.count):
+                    own, place = np.unique(line[border[k] : border[k + 1]], return_inverse=True)
+                    lines.append(place.astype(np.int32))
+                    features.append(feature[border[k] : border[k + 1]].astype(np.int32))
+                    plain.append(sentences[k] - len(own))
+            numbers = pa.list_(pa.int32())
+            columns = [batch.column(1), pa.array(lines, numbers), pa.array(features, numbers), pa.array(plain, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["label", "lines", "features", "plain"])
+
+    schema = "label int, lines array<int>, features array<int>, plain bigint"
+    return sample.select("text", F.col("label").cast("int")).mapInArrow(bags, schema).toArrow()
+
+
 def fit(
     documents: DataFrame,
     labels: DataFrame,
@@ -69,48 +122,47 @@ def fit(
     steps: int = 100,
     penalty: float = 1e-4,
 ) -> Model:
-    """Learn word weights from at most about ``fit_rows`` labelled documents.
+    """Learn word weights from at most about ``fit_rows`` labelled documents of any length.
 
-    Only words and stems of at least ``seen_in`` sample documents that are toxic
-    more than twice as often as others get a weight, and ``penalty`` (an L1
-    penalty) keeps those that explain labels. Without labels of both kinds every
-    document scores the same.
+    Only words and stems of at least ``seen_in`` sample documents whose rate among toxic
+    documents is more than twice that among clean ones get a weight, and ``penalty`` (an
+    L1 penalty) keeps those that explain labels. Texts are cut into features where they
+    lie, and only these few features reach the driver. Without labels of both kinds
+    every document scores the same.
     """
-    sample = labelled_sample(documents, labels, label, rows=fit_rows).toPandas()
-    sample = sample.sort_values(["doc_id", "text"])
-    truth = sample[label].to_numpy().astype(float)
+    sample = labelled_sample(documents, labels, label, rows=fit_rows, longest=None)
+    sample = checkpointed(sample.select("doc_id", "text", F.col(label).alias("label")).orderBy("doc_id", "text"))
     weights = np.zeros(buckets, np.float32)
-    if not 0 < truth.sum() < len(truth):
-        return Model(weights, 20.0 if truth.sum() else -20.0)
-
-    # One pair for each sentence and each word or stem in it.
-    pairs, owner = [], []
-    for rows in tokens.tokenised(pa.array(sample["text"], pa.string()), _STEMS):
-        number, row, _ = _sentences(rows)
-        number += sum(map(len, owner))
-        pairs.append(np.unique(_buckets(rows.words, buckets) + number * buckets))
-        owner.append(row + rows.first)
-    owner = np.concatenate(owner)
-    line, feature = np.divmod(np.concatenate(pairs), buckets)
-    in_document = np.unique(owner[line] * buckets + feature)
-    seen = np.bincount(in_document % buckets, minlength=buckets)
-    toxic = np.bincount(in_document % buckets, truth[in_document // buckets], buckets)
-    vocabulary = np.flatnonzero((seen >= seen_in) & (toxic > 2 * truth.mean() * seen))
-    column = np.full(buckets, -1)
-    column[vocabulary] = np.arange(len(vocabulary))
-    column, known = column[feature], column[feature] >= 0
-    column, line = column[known], line[known]
+    toxic = sample.agg(F.avg((F.col("label") > 0).cast("int"))).first()[0] or 0.0
+    if not 0 < toxic < 1:
+        return Model(weights, 20.0 if toxic else -20.0)
+    vocabulary = _telling_features(sample, buckets, seen_in)
+    if not len(vocabulary):
+        return Model(weights, float(np.log(toxic / (1 - toxic))))
+
+    bags = _bags(sample, vocabulary, buckets).combine_chunks()
+    truth = (bags["label"].to_numpy() > 0).astype(float)
+    plain = bags["plain"].to_numpy()
+    size = pa.compute.list_value_length(bags["lines"]).to_numpy()
+    column = pa.compute.list_flatten(bags["features"]).to_numpy()
+    document = np.repeat(np.arange(len(truth), dtype=np.int32), size)
+    place = pa.compute.list_flatten(bags["lines"]).to_numpy()
+    fresh = np.append(True, (document[1:] != document[:-1]) | (place[1:] != place[:-1]))
+    line, owner = np.cumsum(fresh, dtype=np.int32) - 1, document[fresh]
 
     weight, bias = np.zeros(len(vocabulary)), -5.0
     mean, square = np.zeros(len(vocabulary) + 1), np.zeros(len(vocabulary) + 1)
     for step in range(1, steps + 1):
         logit = bias + np.bincount(line, weight[column], len(owner))
-        clean = np.minimum(np.bincount(owner, _log_clean(logit), len(truth)), -1e-12)
+        clean = np.bincount(owner, _log_clean(logit), len(truth)) + plain * _log_clean(np.float64(bias))
+        clean = np.minimum(clean, -1e-12)
         share = 1 / (1 + np.exp(-logit.clip(-30, 30)))
         # Slope of the log loss: p for clean documents, -p (1 - P) / P for toxic ones.
         odds = np.exp(clean) / -np.expm1(clean)
-        slope = share * np.where(truth > 0, -odds, 1.0)[owner] / len(truth)
-        slope = np.append(np.bincount(column, slope[line], len(vocabulary)), slope.sum())
+        part = np.where(truth > 0, -odds, 1.0) / len(truth)
+        slope = share * part[owner]
+        of_bias = slope.sum() + (part * plain).sum() / (1 + np.exp(-bias))
+        slope = np.append(np.bincount(column, slope[line], len(vocabulary)), of_bias)
         mean = 0.9 * mean + 0.1 * slope
         square = 0.99 * square + 0.01 * slope**2
         rate = 0.3 / (np.sqrt(square / (1 - 0.99**step)) + 1e-5)

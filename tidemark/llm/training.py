@@ -26,17 +26,17 @@ def labelled_sample(
     key: str = "doc_id",
     text: str = "text",
     rows: int = 6_000,
-    longest: int = 20_000,
+    longest: int | None = 20_000,
 ) -> DataFrame:
     """``key``, ``text`` and ``label`` of about ``rows`` labelled documents to learn from.
 
     The sample is drawn by a hash of the key, so reruns see the same rows.
     Held-out keys, null labels, null texts and texts of over ``longest``
-    characters are left out; a key with several labels keeps the largest.
+    characters (None: any length) are left out; a key with several labels keeps the largest.
     ``rows`` bounds the broadcast side of the join.
     """
     usable = labels.where(~held_out(key) & F.col(label).isNotNull() & F.col(key).isNotNull())
     share = min(1.0, rows / max(1, usable.count()))
     chosen = usable.where(hash_share(key) < share).groupBy(key).agg(F.max(label).alias(label))
-    short = F.length(F.col(text)) <= longest
+    short = F.col(text).isNotNull() if longest is None else F.length(F.col(text)) <= longest
     return documents.select(key, text).where(short).join(F.broadcast(chosen), key)
