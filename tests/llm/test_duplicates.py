@@ -160,3 +160,33 @@ def test_similar_texts_share_two_bands(spark):
     one, two = (near_duplicates.sketch(name, {})["bands"] for name in ("one", "two"))
     shared = pairs.select(one.alias("one"), two.alias("two")).select(F.size(F.array_intersect("one", "two")).alias("n"))
     assert shared.where("n < 2").count() <= 8
+    keys = (near_duplicates.sketch(name, {})["keys"] for name in ("one", "two"))
+    together = pairs.select(F.arrays_overlap(*keys).alias("met"))
+    assert together.where("not met").count() <= 8
+
+
+@pytest.mark.parametrize("partitions", [1, 60])
+def test_common_runs_are_counted_over_all_documents(spark, partitions):
+    """However the documents are dealt; rare runs weigh 1 and are not listed."""
+    rng = random.Random(6)
+    texts = [sentence(rng, 12) + (" so say we all here" if k % 4 == 0 else "") for k in range(400)] + [None, ""]
+    counts = defaultdict(int)
+    for text in texts:
+        for run in set(near_duplicates.tokens.shingle_hashes(near_duplicates.tokens.word_hashes(text or ""), 5).tolist()):
+            counts[run] += 1
+    expected = {run for run, n in counts.items() if n >= 0.05 * len(texts)}
+    found = near_duplicates.common_runs(frame(spark, list(enumerate(texts))).repartition(partitions), share=0.05)
+    assert found.keys() == expected and len(expected) == 1
+    assert all(0.9 <= weight < 1 for weight in found.values())
+
+
+def test_crowded_bands_lose_no_copy(spark, monkeypatch):
+    """A passage that all texts share fills their bands; edited copies are still found, and only they."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 8)
+    rng = random.Random(7)
+    passage, rows = sentence(rng, 90), []
+    for k in range(60):
+        own = sentence(rng, 70)
+        rows += [(2 * k, f"{passage} {own}"), (2 * k + 1, f"{passage} {own} more")]
+    found = near_duplicates.near_duplicates(frame(spark, rows)).collect()
+    assert {r["doc_id"]: r["keep_id"] for r in found} == {key: key - key % 2 for key, _ in rows}

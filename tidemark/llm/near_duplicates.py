@@ -8,7 +8,9 @@ share a band are compared by their full weighted sets, and links join into group
 
 Big groups stay cheap. Texts with equal sets are one class from the start. Members of a
 band are first compared with one member only. Those of groups that the band has not
-joined yet then meet in blocks, so that no pair within a group is spelled out.
+joined yet then meet in blocks, so that no pair within a group is spelled out. Bands that
+are too crowded for one block, as by a passage that many texts share, are first parted by
+longer keys, which only similar texts share.
 """
 
 from __future__ import annotations
@@ -24,12 +26,14 @@ from tidemark.llm.components import groups
 from tidemark.llm.lineage import checkpointed
 
 WORDS = 5
-BANDS = 24  # so many that similar texts share two
+BANDS = 24
+LONG_KEYS, LONG_KEY_DRAWS = 40, 6  # keys that part crowded bands, and draws that each one takes
 BLOCK_TEXTS, BLOCK_RUNS = 512, 1 << 18  # texts, and runs of them, in a block
 _POINTS = 1 << 16  # tabulated draws of the sampling scheme
 _COLUMNS = 4096  # runs compared at once
 
-_SKETCH_TYPE = "digest binary, weight double, bands array<bigint>"
+_RUN_BUCKETS = 1 << 18  # counters that tell where common runs can be
+_SKETCH_TYPE = "digest binary, weight double, bands array<bigint>, keys array<bigint>"
 
 
 def _text_sets(column: pa.Array, common: dict[int, float]):
@@ -71,39 +75,40 @@ def common_runs(
     """Weights of the runs that occur in at least ``share`` of the documents.
 
     All other runs weigh 1. A common run weighs less the more documents have it
-    (inverse document frequency), down to ``1 - discount`` if all do. What is in
-    ``share`` of all documents is in ``share`` of some batch of them, so batches
-    propose candidates, and a second pass counts these exactly. There are at most
-    (runs per document) / ``share`` common runs, however many documents there are.
+    (inverse document frequency), down to ``1 - discount`` if all do. Runs are first
+    counted by bucket, then one by one in the buckets that are full enough to hold a common
+    one. There are at most (runs per document) / ``share`` such buckets and common runs,
+    however many documents there are, and only these reach the driver.
     """
 
-    def proposals(batches):
+    def by_bucket(batches):
+        count = np.zeros(_RUN_BUCKETS, np.int64)
         for batch in batches:
-            seen = [runs for _, runs, _, _ in _text_sets(batch.column(0), {})]
-            runs, count = np.unique(np.concatenate(seen or [np.zeros(0, np.uint64)]), return_counts=True)
-            often = runs[count >= max(2, share * batch.num_rows)]
-            yield pa.RecordBatch.from_arrays([pa.array(often.view(np.int64))], ["run"])
+            for _, runs, _, _ in _text_sets(batch.column(0), {}):
+                count += np.bincount((runs % np.uint64(_RUN_BUCKETS)).astype(np.int64), minlength=_RUN_BUCKETS)
+        some = np.flatnonzero(count)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(count[some])], ["run", "documents"])
 
+    schema = "run bigint, documents bigint"
     texts = documents.select(text)
     total = documents.count()
-    proposed = texts.mapInArrow(proposals, "run bigint").groupBy("run").count()
-    candidates = np.array([row["run"] for row in proposed.select("run").collect()], np.int64).view(np.uint64)
-    if not len(candidates):
+    least = max(2, share * total)
+
+    def often(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("run").agg(F.sum("documents").alias("n")).where(F.col("n") >= least)
+
+    full = np.zeros(_RUN_BUCKETS, bool)
+    full[[row["run"] for row in often(texts.mapInArrow(by_bucket, schema)).collect()]] = True
+    if not full.any():
         return {}
-    candidates.sort()
 
-    def counts(batches):
+    def by_run(batches):
         for batch in batches:
-            count = np.zeros(len(candidates), np.int64)
-            for _, runs, _, _ in _text_sets(batch.column(0), {}):
-                at = np.searchsorted(candidates, runs).clip(max=len(candidates) - 1)
-                count += np.bincount(at[candidates[at] == runs], minlength=len(candidates))
-            some = np.flatnonzero(count)
-            columns = [pa.array(candidates[some].view(np.int64)), pa.array(count[some])]
-            yield pa.RecordBatch.from_arrays(columns, ["run", "documents"])
-
-    counted = texts.mapInArrow(counts, "run bigint, documents bigint").groupBy("run").agg(F.sum("documents").alias("n"))
-    common = counted.where(F.col("n") >= share * total).collect()
+            seen = [runs[full[(runs % np.uint64(_RUN_BUCKETS)).astype(np.int64)]] for _, runs, _, _ in _text_sets(batch.column(0), {})]
+            runs, count = np.unique(np.concatenate(seen or [np.zeros(0, np.uint64)]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(count)], ["run", "documents"])
+
+    common = often(texts.mapInArrow(by_run, schema)).collect()
     scale = discount / np.log(1 / share)
     return {row["run"] % 2**64: float(1 - discount + scale * np.log(total / row["n"])) for row in common}
 
@@ -152,28 +157,38 @@ def _samples(runs: np.ndarray, weights: np.ndarray, border: np.ndarray, draws: i
 
 
 def sketch(text: str | Column, common: dict[int, float], *, bands: int = BANDS, draws: int = 5) -> Column:
-    """Digest of a text's weighted set, its total weight, and one key for each band.
+    """Digest of a text's weighted set, its total weight, one key for each band, and the long keys.
 
-    Null texts and texts without a word have a digest but no bands.
+    Null texts and texts without a word have a digest but no bands and keys.
     """
+    taken = np.random.default_rng(1).permuted(np.tile(np.arange(bands * draws), (LONG_KEYS, 1)), axis=1)[:, :LONG_KEY_DRAWS]
 
     def sketches(texts: pa.Array) -> pa.Array:
         from hashlib import blake2b
 
-        digests, totals, keys = [], [], []
+        digests, totals, keys, long_keys = [], [], [], []
         for rows, runs, weights, border in _text_sets(texts, common):
             table = np.zeros((rows.count, bands), np.uint64)
+            longer = np.zeros((rows.count, LONG_KEYS), np.uint64)
             if len(runs):
                 for k, (filled, chosen) in enumerate(_samples(runs, weights, border, bands * draws)):
                     table[filled, k // draws] = tokens.mix(table[filled, k // draws] * np.uint64(31) + chosen + np.uint64(k))
+                    for key in np.flatnonzero((taken == k).any(axis=1)):
+                        longer[filled, key] = tokens.mix(longer[filled, key] * np.uint64(31) + chosen + np.uint64(k))
             for k in range(rows.count):
                 own = slice(border[k], border[k + 1])
                 digests.append(blake2b(runs[own].tobytes() + weights[own].tobytes(), digest_size=16).digest())
                 totals.append(float(weights[own].sum()))
                 keys.append(table[k].view(np.int64) if border[k] < border[k + 1] else ())
+                long_keys.append(longer[k].view(np.int64) if border[k] < border[k + 1] else ())
         return pa.StructArray.from_arrays(
-            [pa.array(digests, pa.binary()), pa.array(totals, pa.float64()), pa.array(keys, pa.list_(pa.int64()))],
-            ["digest", "weight", "bands"],
+            [
+                pa.array(digests, pa.binary()),
+                pa.array(totals, pa.float64()),
+                pa.array(keys, pa.list_(pa.int64())),
+                pa.array(long_keys, pa.list_(pa.int64())),
+            ],
+            ["digest", "weight", "bands", "keys"],
         )
 
     return F.arrow_udf(sketches, _SKETCH_TYPE)(text)
@@ -227,9 +242,11 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     return compared.where(weighted_jaccard("a_set", "b_set") >= similarity).select("a", "b")
 
 
-def _linked_groups(members: DataFrame, sets: DataFrame, similarity: float, partners: int = 6) -> DataFrame:
+def _linked_groups(members: DataFrame, keys: DataFrame, sets: DataFrame, similarity: float, partners: int = 6) -> DataFrame:
     """Group label of each node that links to another one, from band members (band, node, weight).
 
+    ``keys`` has the long keys of each node.
+
     First each text meets the most central one of another group in its bands: edited
     copies of one text differ more from each other than from that text, which
     shares bands with most of them. Then each meets about ``partners`` random texts
@@ -251,7 +268,7 @@ def _linked_groups(members: DataFrame, sets: DataFrame, similarity: float, partn
         last = turn > 0 and (apart <= BLOCK_TEXTS * rows or apart > 0.8 * before)
         before = apart
         if last:
-            found = checkpointed(_compared_in_blocks(checkpointed(_across_groups(labelled)), sets, similarity))
+            found = checkpointed(_compared_in_blocks(checkpointed(_across_groups(labelled, keys)), sets, similarity))
         else:
             pivot = F.struct("centre", "node", "label", "weight")
             if turn == 0:
@@ -278,19 +295,19 @@ def _similar_totals(one: str, two: str, similarity: float) -> Column:
     return F.least(one, two) >= similarity * F.greatest(one, two) - 1e-6
 
 
-def _across_groups(labelled: DataFrame) -> DataFrame:
-    """Rows (band, node, label, weight) of texts that share two bands with a text of another label.
+def _across_groups(labelled: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows (band, node, label, weight) of texts that are to be compared across groups.
 
-    At a similarity of 0.8, 99.9 % of the pairs share two of 24 bands, and more above it.
-    Texts that merely have a common passage seldom do, however many there are.
-    Two such texts meet in the first of the bands that they share.
+    Bands of at most a block stay as they are: one row for each text and band. Texts of more
+    crowded bands meet under their long keys instead. At a similarity of 0.8, 99.9 % of
+    the pairs share one; texts that merely have a common passage seldom do.
     """
-    bands = labelled.groupBy("node", "label", "weight").agg(F.array_sort(F.collect_set("band")).alias("bands"))
-    later = "slice(bands, i + 2, size(bands))"
-    twos = F.expr(f"flatten(transform(bands, (x, i) -> transform({later}, y -> struct(x AS band, xxhash64(x, y) AS two))))")
-    placed = bands.select("node", "label", "weight", F.explode(twos).alias("at")).select("node", "label", "weight", "at.*")
-    apart = placed.groupBy("two").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    return placed.join(apart, "two", "left_semi").select("band", "node", "label", "weight").distinct()
+    rows = labelled.select("band", "node", "label", "weight", "crowd")
+    crowded = rows.where(F.col("crowd") > BLOCK_TEXTS).groupBy("node").agg(F.first("label").alias("label"), F.first("weight").alias("weight"))
+    parted = crowded.join(keys, "node").select(F.explode("keys").alias("band"), "node", "label", "weight")
+    apart = parted.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    parted = parted.join(apart, "band", "left_semi")
+    return rows.where(F.col("crowd") <= BLOCK_TEXTS).drop("crowd").unionByName(parted)
 
 
 def _compared_in_blocks(placed: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -392,7 +409,9 @@ def near_duplicates(
     sketched = checkpointed(sketched.select("doc_id", "s.*"))
     known = sketched.where("doc_id is not null")
     classes = checkpointed(
-        known.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("weight").alias("weight"), F.first("bands").alias("bands"))
+        known.groupBy("digest").agg(
+            F.min("doc_id").alias("node"), F.first("weight").alias("weight"), F.first("bands").alias("bands"), F.first("keys").alias("keys")
+        )
     )
     members = classes.select("node", "weight", F.explode("bands").alias("band"))
     crowded = members.groupBy("band").count().where("count > 1")
@@ -400,7 +419,7 @@ def near_duplicates(
     wanted = members.select("node").distinct()
     sets = documents.select(F.col(key).alias("node"), F.col(text).alias("body")).join(wanted, "node", "left_semi")
     sets = checkpointed(sets.dropDuplicates(["node"]).select("node", weighted_set("body", common).alias("set")))
-    labels = _linked_groups(members, sets, similarity)
+    labels = _linked_groups(members, classes.select("node", "keys"), sets, similarity)
 
     of_class = classes.select("digest", "node").join(labels, "node", "left")
     of_class = of_class.select("digest", F.coalesce("label", "node").alias("keep_id"))
