@@ -198,6 +198,7 @@ def resampled(
     """
     gains = bucket_gains(bucket_counts(documents, text, buckets), bucket_counts(target, target_text, buckets))
     weighed = documents.select(F.col(key).alias("doc_id"), importance(text, gains).alias("w"))
+    # Dealing rows by rank reads them twice, so they are weighed once and kept.
     scored = weighed.select(
         "doc_id",
         F.col("w.runs").alias("n_features"),
@@ -205,6 +206,7 @@ def resampled(
         (F.col("w.weight") + gumbel_noise("doc_id", seed)).alias("score"),
         (F.col("w.words") >= least_words).alias("able"),
     )
+    scored = checkpointed(scored)
     # Rows are dealt to tasks by rank, so a rank is the rows of the tasks before plus the
     # place within the task. The copy keeps that deal.
     best_first = [F.desc("able"), F.desc("score"), F.asc("doc_id")]
