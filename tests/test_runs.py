@@ -55,4 +55,46 @@ def test_daily_run_lands_loads_and_is_idempotent(spark, data_dir, scratch):
     fact = spark.read.parquet(f"{scratch}/fact")
     assert fact.count() == n_fact
     assert fact.groupBy("card_printing_key", "price_date").count().where("count > 1").count() == 0
-    assert spark.read.parquet(f"{scratch}/metrics").count() > 0
+    assert first[("metrics", "rows_added")]["failures"] == spark.read.parquet(f"{scratch}/metrics").count() > 0
+    assert again[("metrics", "rows_added")]["failures"] == 0
+
+
+def test_clean_feed_publishes_day_by_day_from_new_days_alone(spark, scratch):
+    import json
+    from dataclasses import replace
+
+    from builders import day, price_row, product_row, raw_tables
+    from tidemark.plans.daily_run import days_to_load
+    from tidemark.plans.warehouse import metrics_of_fact
+    from tidemark.sources import landing
+    from tidemark.sources.tables import read_price_partitions
+
+    def document(n, price):
+        result = {"productId": 2, "subTypeName": "Normal", "marketPrice": price}
+        body = json.dumps({"success": True, "errors": [], "totalItems": 1, "results": [result]})
+        return (f"{day(n)}/71/1/prices", body, dt.datetime.combine(day(n), dt.time(5)))
+
+    raw = raw_tables(spark, [price_row(1, "Normal", n, float(n)) for n in (1, 2, 3)], products=[product_row(1), product_row(2)])
+
+    def run(*docs):
+        given = replace(raw, price_docs=spark.createDataFrame(list(docs), schemas.PRICE_DOCS))
+        newest = max(d[2] for d in docs).date()
+        return {(r["step"], r["item"]): r for r in run_daily_refresh(spark, given, scratch, newest).collect()}
+
+    first = run(document(4, 4.0))
+    assert first[("publish", "run")]["status"] == "published" and first[("fact", "rows_appended")]["failures"] == 4
+    second = run(document(5, 6.0))
+    assert second[("publish", "run")]["status"] == "published" and second[("fact", "rows_appended")]["failures"] == 1
+    fact, dimension = spark.read.parquet(f"{scratch}/fact"), spark.read.parquet(f"{scratch}/dimension")
+    assert sorted(r["product_id"] for r in dimension.collect()) == [1, 2]
+    rebuilt = metrics_of_fact(fact, dimension)
+    stored = spark.read.parquet(f"{scratch}/metrics").select(*rebuilt.columns)
+    assert stored.exceptAll(rebuilt).isEmpty() and rebuilt.exceptAll(stored).isEmpty()
+    # A day is skipped: nothing is published.
+    third = run(document(7, 6.0))
+    assert third[("check", "daily_price_fact.price_date:follows_stored_days")]["status"] == "error"
+    assert third[("publish", "run")]["status"] == "failed"
+
+    landing.land_prices(raw.prices.drop("landed_at"), f"{scratch}/days")
+    plan = days_to_load(read_price_partitions(spark, f"{scratch}/days"), day(2))._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(price_date" in plan

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.plans.warehouse import Warehouse
 from tidemark.schemas import FACT_COLUMNS
-from tidemark.session import bounded_broadcast
+from tidemark.session import bounded_broadcast, materialize
 from tidemark.sources.sinks import read_table_or_none
 
 MAX_LANDING_DAYS = 40_000
@@ -37,18 +37,24 @@ def _append_batch(catalog: Warehouse, fact_path: str, stream: str):
         # Each batch owns a folder and replaces it when it is run again, so what a
         # stopped attempt left behind neither stays nor moves the mark.
         load = f"{stream}-{batch_id}"
+        spark = batch.sparkSession
         rows = catalog.with_prices(batch).fact_enriched
-        rows = rows.select(*FACT_COLUMNS, F.to_date("landed_at").alias("landing_day"))
-        stored = read_table_or_none(batch.sparkSession, fact_path)
-        if stored is None:
-            new = rows_above_mark(rows, None)
-        else:
-            stored = stored.where(F.col("load") != load)
-            # One short row per landing day and price date.
-            new = rows_above_mark(rows, stored.select("landing_day", "price_date").distinct())
-            same = [F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}")) for c in (*FACT_COLUMNS, "landing_day")]
-            new = new.alias("n").join(stored.alias("s"), same, "left_anti")
+        rows = materialize(rows.select(*FACT_COLUMNS, F.to_date("landed_at").alias("landing_day")), spark, "stream-batch")
+        # One short row per batch and landing day tells the mark, so the fact itself is
+        # read only for landing days that this batch continues.
+        marks = read_table_or_none(spark, f"{fact_path}/_marks")
+        earlier = None if marks is None else marks.where(F.col("load") != load)
+        new = rows_above_mark(rows, None if earlier is None else earlier.select("landing_day", "price_date"))
+        if earlier is not None:
+            begun = [r[0] for r in rows.select("landing_day").distinct().join(earlier, "landing_day", "left_semi").collect()]
+            if begun:
+                stored = spark.read.parquet(fact_path).where((F.col("load") != load) & F.col("landing_day").isin(begun))
+                same = [F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}")) for c in (*FACT_COLUMNS, "landing_day")]
+                new = new.alias("n").join(stored.alias("s"), same, "left_anti")
+        new = materialize(new, spark, "stream-new")
         new.write.mode("overwrite").partitionBy("landing_day").parquet(f"{fact_path}/load={load}")
+        newest = new.groupBy("landing_day").agg(F.max("price_date").alias("price_date")).coalesce(1)
+        newest.write.mode("overwrite").parquet(f"{fact_path}/_marks/load={load}")
 
     return write
 
