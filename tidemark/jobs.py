@@ -16,6 +16,7 @@ from tidemark.operators.checks import freshness
 from tidemark.plans import analyses, catalog_refresh, loads, metric_updates, price_models, publish, quality, repairs, staging
 from tidemark.plans import warehouse as W
 from tidemark.plans.daily_run import run_daily_refresh
+from tidemark.plans.quality_history import update_history
 from tidemark.plans.warehouse import Warehouse, metrics_of_fact
 from tidemark.schemas import FACT_COLUMNS, PRICE_ROWS
 from tidemark.session import materialize, scratch_path
@@ -281,6 +282,11 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.quality_report(warehouse(spark, root, write_once=True))
 
 
+def quality_history(spark: SparkSession, root: str) -> DataFrame:
+    """Result of every daily check for each price day."""
+    return update_history(warehouse(spark, root), scratch_path(spark, "quality-history"))
+
+
 def null_price_keys(spark: SparkSession, root: str) -> DataFrame:
     """Raw price rows missing a product id or printing type."""
     return quality.null_price_keys(read_table(spark, root, "prices"))
