@@ -654,7 +654,64 @@ SELECT stage, CAST(n_rows AS BIGINT) AS n_rows FROM counts
 """
 
 # Query name -> reference SQL, for the queries whose result SQL states exactly.
+TIER_PRICE_INDEX_SQL = WAREHOUSE_CTES + r"""
+, daily AS (
+    SELECT rarity_tier, card_printing_key, price_date, median(CAST(market_price AS DOUBLE)) AS price
+    FROM metrics_tiered WHERE market_price > 0 GROUP BY 1, 2, 3
+), compared AS (
+    SELECT *, lag(price) OVER (PARTITION BY card_printing_key ORDER BY price_date) AS before FROM daily
+), links AS (
+    SELECT rarity_tier, price_date, count(*) AS n_printings, count(before) AS n_compared,
+           coalesce(exp(avg(ln(price / before))), 1.0) AS link
+    FROM compared GROUP BY 1, 2
+)
+SELECT *, 100 * exp(sum(ln(link)) OVER (PARTITION BY rarity_tier ORDER BY price_date)) AS index_value FROM links
+"""
+
+# The rows that the daily load never took.
+RECOVER_LATE_FACT_DAYS_SQL = (
+    "WITH complete AS (" + DAILY_PRICE_FACT_SQL + "), stored AS (" + REPLAY_DAILY_INCREMENTS_SQL + r""")
+SELECT * FROM complete ANTI JOIN stored USING (card_printing_key, price_date)
+"""
+)
+
+# Fact rows with and without the overrides, matched on the columns that overrides leave alone.
+APPLY_RELEASE_CORRECTIONS_SQL = (
+    "WITH corrected AS (" + DAILY_PRICE_FACT_SQL + "), stored AS ("
+    + DAILY_PRICE_FACT_SQL.replace("FROM release_overrides", "FROM (FROM release_overrides LIMIT 0)") + r""")
+SELECT DISTINCT c.card_printing_key, c.price_date, c.days_since_set_release, c.is_set_cohort_eligible, c.is_presale,
+       s.days_since_set_release, s.is_set_cohort_eligible, s.is_presale
+FROM corrected c JOIN stored s USING (card_printing_key, price_date)
+WHERE (c.days_since_set_release, c.is_set_cohort_eligible, c.is_presale)
+      IS DISTINCT FROM (s.days_since_set_release, s.is_set_cohort_eligible, s.is_presale)
+"""
+)
+
+QUALITY_HISTORY_SQL = WAREHOUSE_CTES + r"""
+, repeats AS (
+    SELECT 'stage_prices:unique' AS check_name, price_date, count(*) AS n FROM stage_prices GROUP BY 2, product_id, printing_type
+    UNION ALL SELECT 'price_snapshots:unique', price_date, count(*) FROM price_snapshots GROUP BY 2, card_printing_key
+    UNION ALL SELECT 'build_daily_price_fact:unique', price_date, count(*) FROM fact GROUP BY 2, card_printing_key
+    UNION ALL SELECT 'build_price_metrics:unique', price_date, count(*) FROM metrics GROUP BY 2, card_printing_key
+), results AS (
+    SELECT check_name, price_date, sum(n)::BIGINT AS n_rows, count(*) FILTER (n > 1) AS failures, 'error' AS severity
+    FROM repeats GROUP BY 1, 2
+    UNION ALL SELECT 'prices.productId:not_null', price_date, count(*), count(*) FILTER (productId IS NULL), 'error' FROM prices GROUP BY 2
+    UNION ALL SELECT 'prices.subTypeName:not_null', price_date, count(*), count(*) FILTER (subTypeName IS NULL), 'error' FROM prices GROUP BY 2
+    UNION ALL SELECT 'build_price_metrics.pct_change_1d:between', price_date, count(*),
+           count(*) FILTER (prev_day_price >= 1 AND pct_change_1d NOT BETWEEN -99 AND 1000), 'warn' FROM metrics GROUP BY 2
+    UNION ALL SELECT 'build_price_metrics.pct_change_7d:between', price_date, count(*),
+           count(*) FILTER (prev_week_price >= 1 AND pct_change_7d NOT BETWEEN -99 AND 2000), 'warn' FROM metrics GROUP BY 2
+)
+SELECT check_name, price_date, n_rows, failures, CASE WHEN failures = 0 THEN 'pass' ELSE severity END FROM results
+"""
+
 REFERENCE_SQL = {
+    "tier_price_index": TIER_PRICE_INDEX_SQL,
+    "recover_late_fact_days": RECOVER_LATE_FACT_DAYS_SQL,
+    "apply_release_corrections": APPLY_RELEASE_CORRECTIONS_SQL,
+    "quality_history": QUALITY_HISTORY_SQL,
+    "refresh_catalog": PRINTING_DIMENSION_SQL,
     "stage_prices": STAGE_PRICES_SQL,
     "stage_products": STAGE_PRODUCTS_SQL,
     "stage_sets": STAGE_SETS_SQL,
