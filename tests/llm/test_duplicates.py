@@ -160,7 +160,7 @@ def test_similar_texts_share_two_bands(spark):
     one, two = (near_duplicates.sketch(name, {})["bands"] for name in ("one", "two"))
     shared = pairs.select(one.alias("one"), two.alias("two")).select(F.size(F.array_intersect("one", "two")).alias("n"))
     assert shared.where("n < 2").count() <= 8
-    keys = (near_duplicates.sketch(name, {})["keys"] for name in ("one", "two"))
+    keys = (near_duplicates.long_keys(near_duplicates.weighted_set(name, {})) for name in ("one", "two"))
     together = pairs.select(F.arrays_overlap(*keys).alias("met"))
     assert together.where("not met").count() <= 8
 

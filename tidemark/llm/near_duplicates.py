@@ -8,9 +8,8 @@ share a band are compared by their full weighted sets, and links join into group
 
 Big groups stay cheap. Texts with equal sets are one class from the start. Members of a
 band are first compared with one member only. Those of groups that the band has not
-joined yet then meet in blocks, so that no pair within a group is spelled out. Bands that
-are too crowded for one block, as by a passage that many texts share, are first parted by
-longer keys, which only similar texts share.
+joined yet then meet in blocks, so that no pair within a group is spelled out. They meet
+by longer keys, which similar texts share and those with a mere common passage seldom do.
 """
 
 from __future__ import annotations
@@ -27,13 +26,13 @@ from tidemark.llm.lineage import checkpointed
 
 WORDS = 5
 BANDS = 24
-LONG_KEYS, LONG_KEY_DRAWS = 40, 6  # keys that part crowded bands, and draws that each one takes
+LONG_KEYS, LONG_KEY_DRAWS = 40, 6  # keys of the last comparison, and draws that each one takes
 BLOCK_TEXTS, BLOCK_RUNS = 512, 1 << 18  # texts, and runs of them, in a block
 _POINTS = 1 << 16  # tabulated draws of the sampling scheme
 _COLUMNS = 4096  # runs compared at once
 
 _RUN_BUCKETS = 1 << 18  # counters that tell where common runs can be
-_SKETCH_TYPE = "digest binary, weight double, bands array<bigint>, keys array<bigint>"
+_SKETCH_TYPE = "digest binary, weight double, bands array<bigint>"
 
 
 def _text_sets(column: pa.Array, common: dict[int, float]):
@@ -157,38 +156,28 @@ def _samples(runs: np.ndarray, weights: np.ndarray, border: np.ndarray, draws: i
 
 
 def sketch(text: str | Column, common: dict[int, float], *, bands: int = BANDS, draws: int = 5) -> Column:
-    """Digest of a text's weighted set, its total weight, one key for each band, and the long keys.
+    """Digest of a text's weighted set, its total weight, and one key for each band.
 
-    Null texts and texts without a word have a digest but no bands and keys.
+    Null texts and texts without a word have a digest but no bands.
     """
-    taken = np.random.default_rng(1).permuted(np.tile(np.arange(bands * draws), (LONG_KEYS, 1)), axis=1)[:, :LONG_KEY_DRAWS]
 
     def sketches(texts: pa.Array) -> pa.Array:
         from hashlib import blake2b
 
-        digests, totals, keys, long_keys = [], [], [], []
+        digests, totals, keys = [], [], []
         for rows, runs, weights, border in _text_sets(texts, common):
             table = np.zeros((rows.count, bands), np.uint64)
-            longer = np.zeros((rows.count, LONG_KEYS), np.uint64)
             if len(runs):
                 for k, (filled, chosen) in enumerate(_samples(runs, weights, border, bands * draws)):
                     table[filled, k // draws] = tokens.mix(table[filled, k // draws] * np.uint64(31) + chosen + np.uint64(k))
-                    for key in np.flatnonzero((taken == k).any(axis=1)):
-                        longer[filled, key] = tokens.mix(longer[filled, key] * np.uint64(31) + chosen + np.uint64(k))
             for k in range(rows.count):
                 own = slice(border[k], border[k + 1])
                 digests.append(blake2b(runs[own].tobytes() + weights[own].tobytes(), digest_size=16).digest())
                 totals.append(float(weights[own].sum()))
                 keys.append(table[k].view(np.int64) if border[k] < border[k + 1] else ())
-                long_keys.append(longer[k].view(np.int64) if border[k] < border[k + 1] else ())
         return pa.StructArray.from_arrays(
-            [
-                pa.array(digests, pa.binary()),
-                pa.array(totals, pa.float64()),
-                pa.array(keys, pa.list_(pa.int64())),
-                pa.array(long_keys, pa.list_(pa.int64())),
-            ],
-            ["digest", "weight", "bands", "keys"],
+            [pa.array(digests, pa.binary()), pa.array(totals, pa.float64()), pa.array(keys, pa.list_(pa.int64()))],
+            ["digest", "weight", "bands"],
         )
 
     return F.arrow_udf(sketches, _SKETCH_TYPE)(text)
@@ -210,6 +199,26 @@ def weighted_set(text: str | Column, common: dict[int, float]) -> Column:
     return F.arrow_udf(sets, "runs array<bigint>, weights array<float>")(text)
 
 
+def long_keys(weighted: str | Column) -> Column:
+    """The long keys of a weighted set: each joins a few of ``draws`` samples of its runs."""
+    draws = 120
+    taken = np.random.default_rng(1).permuted(np.tile(np.arange(draws), (LONG_KEYS, 1)), axis=1)[:, :LONG_KEY_DRAWS]
+
+    def keys(sets: pa.Array) -> pa.Array:
+        lists = sets.field("runs")
+        border = lists.offsets.to_numpy()
+        runs = lists.values.to_numpy()[border[0] : border[-1]].view(np.uint64)
+        weights = sets.field("weights").values.to_numpy()[border[0] : border[-1]].astype(float)
+        table = np.zeros((len(sets), LONG_KEYS), np.uint64)
+        if len(runs):
+            for k, (filled, chosen) in enumerate(_samples(runs, weights, border - border[0], draws)):
+                for key in np.flatnonzero((taken == k).any(axis=1)):
+                    table[filled, key] = tokens.mix(table[filled, key] * np.uint64(31) + chosen + np.uint64(k))
+        return pa.array(list(table.view(np.int64)), pa.list_(pa.int64()))
+
+    return F.arrow_udf(keys, "array<bigint>")(weighted)
+
+
 def _weighted_jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
     """Sum of the smaller weights over sum of the larger weights of two weighted sets."""
 
@@ -242,11 +251,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     return compared.where(weighted_jaccard("a_set", "b_set") >= similarity).select("a", "b")
 
 
-def _linked_groups(members: DataFrame, keys: DataFrame, sets: DataFrame, similarity: float, partners: int = 6) -> DataFrame:
+def _linked_groups(members: DataFrame, sets: DataFrame, similarity: float, partners: int = 6) -> DataFrame:
     """Group label of each node that links to another one, from band members (band, node, weight).
 
-    ``keys`` has the long keys of each node.
-
     First each text meets the most central one of another group in its bands: edited
     copies of one text differ more from each other than from that text, which
     shares bands with most of them. Then each meets about ``partners`` random texts
@@ -268,7 +275,7 @@ def _linked_groups(members: DataFrame, keys: DataFrame, sets: DataFrame, similar
         last = turn > 0 and (apart <= BLOCK_TEXTS * rows or apart > 0.8 * before)
         before = apart
         if last:
-            found = checkpointed(_compared_in_blocks(checkpointed(_across_groups(labelled, keys)), sets, similarity))
+            found = checkpointed(_compared_in_blocks(checkpointed(_across_groups(labelled, sets)), sets, similarity))
         else:
             pivot = F.struct("centre", "node", "label", "weight")
             if turn == 0:
@@ -295,19 +302,17 @@ def _similar_totals(one: str, two: str, similarity: float) -> Column:
     return F.least(one, two) >= similarity * F.greatest(one, two) - 1e-6
 
 
-def _across_groups(labelled: DataFrame, keys: DataFrame) -> DataFrame:
-    """Rows (band, node, label, weight) of texts that are to be compared across groups.
+def _across_groups(labelled: DataFrame, sets: DataFrame) -> DataFrame:
+    """Rows (band, node, label, weight) of texts that share a long key with a text of another label.
 
-    Bands of at most a block stay as they are: one row for each text and band. Texts of more
-    crowded bands meet under their long keys instead. At a similarity of 0.8, 99.9 % of
-    the pairs share one; texts that merely have a common passage seldom do.
+    The long keys stand in for the bands. At a similarity of 0.8, 99.9 % of the pairs share
+    one or more, whether they share one band or many.
     """
-    rows = labelled.select("band", "node", "label", "weight", "crowd")
-    crowded = rows.where(F.col("crowd") > BLOCK_TEXTS).groupBy("node").agg(F.first("label").alias("label"), F.first("weight").alias("weight"))
-    parted = crowded.join(keys, "node").select(F.explode("keys").alias("band"), "node", "label", "weight")
-    apart = parted.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    parted = parted.join(apart, "band", "left_semi")
-    return rows.where(F.col("crowd") <= BLOCK_TEXTS).drop("crowd").unionByName(parted)
+    texts = labelled.groupBy("node").agg(F.first("label").alias("label"), F.first("weight").alias("weight"))
+    keyed = texts.join(sets, "node").withColumn("keys", long_keys("set"))
+    keyed = checkpointed(keyed.select(F.explode("keys").alias("band"), "node", "label", "weight"))
+    apart = keyed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    return keyed.join(apart, "band", "left_semi")
 
 
 def _compared_in_blocks(placed: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -409,9 +414,7 @@ def near_duplicates(
     sketched = checkpointed(sketched.select("doc_id", "s.*"))
     known = sketched.where("doc_id is not null")
     classes = checkpointed(
-        known.groupBy("digest").agg(
-            F.min("doc_id").alias("node"), F.first("weight").alias("weight"), F.first("bands").alias("bands"), F.first("keys").alias("keys")
-        )
+        known.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("weight").alias("weight"), F.first("bands").alias("bands"))
     )
     members = classes.select("node", "weight", F.explode("bands").alias("band"))
     crowded = members.groupBy("band").count().where("count > 1")
@@ -419,7 +422,7 @@ def near_duplicates(
     wanted = members.select("node").distinct()
     sets = documents.select(F.col(key).alias("node"), F.col(text).alias("body")).join(wanted, "node", "left_semi")
     sets = checkpointed(sets.dropDuplicates(["node"]).select("node", weighted_set("body", common).alias("set")))
-    labels = _linked_groups(members, classes.select("node", "keys"), sets, similarity)
+    labels = _linked_groups(members, sets, similarity)
 
     of_class = classes.select("digest", "node").join(labels, "node", "left")
     of_class = of_class.select("digest", F.coalesce("label", "node").alias("keep_id"))
