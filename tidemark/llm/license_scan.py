@@ -10,6 +10,7 @@ detections overlap, one that lies within the span of an earlier rule's is droppe
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 
 import numpy as np
@@ -36,9 +37,16 @@ def gate_words(body: str) -> set[str]:
 def _undominated(found: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Detections (rule, start, end) that do not lie within one of an earlier or the same rule."""
     kept: list[tuple[int, int, int]] = []
+    # Kept spans that lie in no other one, so that starts and ends both rise.
+    starts: list[int] = []
+    ends: list[int] = []
     for rule, start, end in sorted(found, key=lambda x: (x[0], x[1], -x[2])):
-        if not any(low <= start and end <= high for _, low, high in kept):
-            kept.append((rule, start, end))
+        after = bisect_right(starts, start)
+        if after and ends[after - 1] >= end:
+            continue
+        kept.append((rule, start, end))
+        first, last = bisect_left(starts, start), bisect_right(ends, end)
+        starts[first:last], ends[first:last] = [start], [end]
     return sorted(kept, key=lambda x: x[1:])
 
 
