@@ -16,6 +16,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.lineage import checkpointed
+from tidemark.llm.skew import joined_to_groups
+
 # Suffixes of two labels below which anyone can register a domain; all others have one.
 TWO_LABEL_SUFFIXES = ("ac.uk", "co.jp", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "gov.uk", "org.uk")
 
@@ -100,7 +103,7 @@ def host_reputation(outcomes: DataFrame, *, deviations: float = 1.64, strongest:
         .groupBy("host")
         .agg(F.sum(F.col("good").cast("long")).alias("good"), F.count("*").alias("pages"))
     )
-    hosts = hosts.withColumns(_levels(F.col("host")))
+    hosts = checkpointed(hosts.withColumns(_levels(F.col("host"))))
     total = hosts.agg(F.sum("good").alias("good"), F.sum("pages").alias("pages")).first()
     good, pages = total["good"] or 0, total["pages"] or 0
     overall = (good + 1) / (pages + 2)
@@ -140,14 +143,17 @@ def judged_urls(
     judged = pages.select(F.col(key), url_host(url).alias("host"), url_path(url).alias("path"))
     judged = judged.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
     # Each distinct host is looked up once; pages then take their host's bound.
-    hosts = judged.select("host").distinct().withColumns(_levels(F.col("host"))).withColumn("all", F.lit(""))
-    order = ("host", "domain", "suffix", "all")
+    hosts = judged.groupBy("host").agg(F.count("*").alias("n_pages")).withColumns(_levels(F.col("host")))
+    order = ("host", "domain", "suffix")
     for level in order:
         known = reputation.where(F.col("level") == level)
         hosts = hosts.join(known.select(F.col("name").alias(level), F.col("bound").alias(f"{level}_bound")), level, "left")
-    bound = F.coalesce(*(f"{level}_bound" for level in order)).alias("bound")
+    overall = reputation.where("level = 'all'").first()["bound"]
+    bound = F.coalesce(*(f"{level}_bound" for level in order), F.lit(overall)).alias("bound")
+    hosts = checkpointed(hosts.select("host", "n_pages", bound))
+    n_pages = hosts.agg(F.sum("n_pages")).first()[0] or 0
     by_method = F.when(F.col("bound") >= least, "allow").otherwise("block")
-    return judged.join(hosts.select("host", bound), "host", "left").select(
+    return joined_to_groups(judged, hosts, "host", "n_pages", n_pages).select(
         key,
         "host",
         "path",
