@@ -13,7 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.lineage import checkpointed
+from tidemark.llm.lineage import checkpointed, unused_name
+from tidemark.llm.skew import joined_to_groups
 
 SHORTEST, LONGEST = 512, 4_096  # characters of a chunk
 
@@ -80,7 +81,7 @@ def exact_duplicates(
     )
     recipes = checkpointed(recipes)
     groups = recipes.groupBy("recipe").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return recipes.join(groups, "recipe").select(
+    return joined_to_groups(recipes, groups, "recipe", "group_size", recipes.count()).select(
         "doc_id",
         "keep_id",
         "group_size",
@@ -92,13 +93,14 @@ def exact_duplicates(
 def without_exact_duplicates(documents: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents that stay, with all their columns; one row for each distinct text."""
     kept = checkpointed(exact_duplicates(documents, key=key, text=text).where("kept"))
-    of_key = kept.select(F.col("doc_id").alias("__key"), F.col("text_sha256").alias("__digest"))
-    repeated = of_key.groupBy("__key", "__digest").count().where("count > 1").drop("count")
-    same = F.col(key).eqNullSafe(F.col("__key")) & (F.sha2(normalised(text), 256) == F.col("__digest"))
+    of, digest = unused_name(documents, "kept_key"), unused_name(documents, "digest")
+    of_key = kept.select(F.col("doc_id").alias(of), F.col("text_sha256").alias(digest))
+    repeated = of_key.groupBy(of, digest).agg(F.count("*").alias("copies")).where("copies > 1").select(of, digest)
+    same = F.col(key).eqNullSafe(F.col(of)) & (F.sha2(normalised(text), 256) == F.col(digest))
     staying = documents.join(of_key, same, "left_semi")
     if repeated.isEmpty():
         return staying
     # Only rows that stand several times in the table meet again, one per key and text.
     single = staying.join(repeated, same, "left_anti")
-    several = staying.join(repeated, same, "left_semi").withColumn("__digest", F.sha2(normalised(text), 256))
-    return single.unionByName(several.dropDuplicates([key, "__digest"]).drop("__digest"))
+    several = staying.join(repeated, same, "left_semi").withColumn(digest, F.sha2(normalised(text), 256))
+    return single.unionByName(several.dropDuplicates([key, digest]).drop(digest))

@@ -1,4 +1,4 @@
-"""Durable copies of small intermediate frames."""
+"""Durable copies of small intermediate frames, and names for added columns."""
 
 from __future__ import annotations
 
@@ -19,3 +19,11 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return frame.checkpoint()
+
+
+def unused_name(frame: DataFrame, name: str) -> str:
+    """``name``, with underscores behind it until no column of ``frame`` has that name in either case."""
+    taken = {column.lower() for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -132,7 +132,7 @@ def mixed_documents(documents: DataFrame, *, key: str = "doc_id", text: str = "t
     take the same.
     """
     taken = mix(documents, key=key, text=text, **options).where("taken > 0")
-    taken = taken.groupBy(F.col("doc_id").alias("__key"), "size").agg(F.max("taken").alias("taken"))
+    taken = taken.groupBy(F.col("doc_id").alias("of"), "size").agg(F.max("taken").alias("taken"))
     sized = documents.drop("taken").withColumn("size", word_count(text)).alias("d")
-    same = F.col(f"d.{key}").eqNullSafe(F.col("__key")) & (F.col("d.size") == F.col("t.size"))
+    same = F.col(f"d.{key}").eqNullSafe(F.col("t.of")) & (F.col("d.size") == F.col("t.size"))
     return sized.join(taken.alias("t"), same).select("d.*", "t.taken")

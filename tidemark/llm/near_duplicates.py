@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import tokens
 from tidemark.llm.components import groups
-from tidemark.llm.lineage import checkpointed
+from tidemark.llm.lineage import checkpointed, unused_name
 
 WORDS = 5
 BANDS = 24
@@ -438,5 +438,6 @@ def without_near_duplicates(documents: DataFrame, *, key: str = "doc_id", text:
 
     Rows that share a key stay together if one of them does.
     """
-    kept = near_duplicates(documents, key=key, text=text).where("kept").select(F.col("doc_id").alias("__key"))
-    return documents.join(kept, F.col(key).eqNullSafe(F.col("__key")), "left_semi")
+    of = unused_name(documents, "kept_key")
+    kept = near_duplicates(documents, key=key, text=text).where("kept").select(F.col("doc_id").alias(of))
+    return documents.join(kept, F.col(key).eqNullSafe(F.col(of)), "left_semi")
