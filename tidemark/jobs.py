@@ -13,8 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.checks import freshness
-from tidemark.plans import analyses, catalog_refresh, loads, metric_updates, price_models, publish, quality, repairs, staging
+from tidemark.plans import (
+    analyses,
+    catalog_refresh,
+    loads,
+    market_studies,
+    metric_updates,
+    price_models,
+    publish,
+    quality,
+    repairs,
+    staging,
+)
 from tidemark.plans import warehouse as W
+from tidemark.plans.backfill import backfill
 from tidemark.plans.daily_run import run_daily_refresh
 from tidemark.plans.quality_history import update_history
 from tidemark.plans.warehouse import Warehouse, metrics_of_fact
@@ -251,6 +263,27 @@ def tier_price_index(spark: SparkSession, root: str) -> DataFrame:
     return price_models.tier_price_index(warehouse(spark, root).metrics_enriched)
 
 
+def set_completion_cost(spark: SparkSession, root: str) -> DataFrame:
+    """What one copy of every card of a set costs, day by day."""
+    wh = warehouse(spark, root)
+    return market_studies.set_completion_cost(wh.metrics_enriched, wh.dimension)
+
+
+def outlier_aftermath(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each implausible daily move lasted."""
+    return market_studies.outlier_aftermath(warehouse(spark, root).metrics)
+
+
+def printing_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """How much each printing's price swings, next to its tier."""
+    return market_studies.printing_volatility(warehouse(spark, root).metrics_enriched)
+
+
+def catalog_match_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Per set, how many cards set code and collector number identify."""
+    return market_studies.catalog_match_keys(stage_products(spark, root), stage_sets(spark, root))
+
+
 def attribute_pivot_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Products whose pivoted attributes repeat with different values."""
     return staging.attribute_pivot_conflicts(read_table(spark, root, "products"))
@@ -450,6 +483,11 @@ def recover_late_fact_days(spark: SparkSession, root: str) -> DataFrame:
     return added
 
 
+def backfill_run(spark: SparkSession, root: str) -> DataFrame:
+    """Days that archive documents fill or change in the fact and the metrics."""
+    return backfill(Warehouse(read_tables(spark, root, with_docs=True)), scratch_path(spark, "backfill"))
+
+
 def extend_price_metrics(spark: SparkSession, root: str, cutoff: str | None = None) -> DataFrame:
     """Metric rows of the days that an incremental load brings, added to the stored metrics.
 

@@ -706,7 +706,64 @@ QUALITY_HISTORY_SQL = WAREHOUSE_CTES + r"""
 SELECT check_name, price_date, n_rows, failures, CASE WHEN failures = 0 THEN 'pass' ELSE severity END FROM results
 """
 
+SET_COMPLETION_COST_SQL = WAREHOUSE_CTES + r"""
+, cards AS (
+    SELECT set_id, count(DISTINCT product_id) AS n_cards FROM printing_dimension
+    WHERE is_analysis_eligible AND set_id IS NOT NULL GROUP BY 1
+), daily AS (
+    SELECT set_id, product_id, card_printing_key, price_date, min(market_price) AS price
+    FROM metrics JOIN printing_dimension USING (card_printing_key) GROUP BY 1, 2, 3, 4
+), held AS (
+    SELECT *, lead(price_date) OVER (PARTITION BY card_printing_key ORDER BY price_date) AS until FROM daily
+), costs AS (
+    SELECT h.set_id, h.product_id, d.price_date, min(h.price) AS cost
+    FROM held h JOIN (SELECT DISTINCT price_date FROM metrics) d
+      ON d.price_date >= h.price_date AND (h.until IS NULL OR d.price_date < h.until)
+    GROUP BY 1, 2, 3
+)
+SELECT set_id, price_date, any_value(n_cards), count(*), sum(cost) FROM costs JOIN cards USING (set_id) GROUP BY 1, 2
+"""
+
+OUTLIER_AFTERMATH_SQL = WAREHOUSE_CTES + r"""
+, aftermath AS (
+    SELECT v.card_printing_key, v.price_date, v.prev_day_price, v.market_price, count(n.market_price) AS n_after,
+           median(CAST(n.market_price AS DOUBLE)) AS median_after
+    FROM metrics v LEFT JOIN metrics n ON n.card_printing_key = v.card_printing_key
+         AND n.observation_number BETWEEN v.observation_number + 1 AND v.observation_number + 7
+    WHERE v.prev_day_price >= 1 AND v.pct_change_1d NOT BETWEEN -99 AND 1000
+    GROUP BY ALL
+)
+SELECT *, (median_after - prev_day_price) / (market_price - prev_day_price) FROM aftermath
+"""
+
+PRINTING_VOLATILITY_SQL = WAREHOUSE_CTES + r"""
+, printings AS (
+    SELECT card_printing_key, rarity_tier, count(pct_change_1d) AS n_changes, stddev_samp(pct_change_1d) AS volatility,
+           count(pct_change_1d) FILTER (is_move_material) AS n_material_changes,
+           stddev_samp(pct_change_1d) FILTER (is_move_material) AS material_volatility
+    FROM metrics_tiered GROUP BY 1, 2
+)
+SELECT *, median(volatility) OVER (PARTITION BY rarity_tier) FROM printings
+"""
+
+CATALOG_MATCH_KEYS_SQL = WAREHOUSE_CTES + r"""
+, cards AS (
+    SELECT p.group_id, nullif(lower(trim(s.set_abbreviation)), '') AS code,
+           nullif(lower(trim(split_part(p.card_number, '/', 1))), '') AS number
+    FROM stage_products p LEFT JOIN stage_sets s ON s.set_id = p.group_id WHERE NOT p.is_sealed_product
+), holders AS (
+    SELECT code, number, count(*) AS n FROM cards WHERE code IS NOT NULL AND number IS NOT NULL GROUP BY 1, 2
+)
+SELECT group_id, count(*), count(*) FILTER (n = 1), count(*) FILTER (n > 1), count(*) FILTER (n IS NULL),
+       100.0 * count(*) FILTER (n IS DISTINCT FROM 1) / count(*)
+FROM cards LEFT JOIN holders USING (code, number) GROUP BY 1
+"""
+
 REFERENCE_SQL = {
+    "set_completion_cost": SET_COMPLETION_COST_SQL,
+    "outlier_aftermath": OUTLIER_AFTERMATH_SQL,
+    "printing_volatility": PRINTING_VOLATILITY_SQL,
+    "catalog_match_keys": CATALOG_MATCH_KEYS_SQL,
     "tier_price_index": TIER_PRICE_INDEX_SQL,
     "recover_late_fact_days": RECOVER_LATE_FACT_DAYS_SQL,
     "apply_release_corrections": APPLY_RELEASE_CORRECTIONS_SQL,

@@ -51,9 +51,11 @@ def _whole_number(text: str) -> F.Column:
     return F.when(number == F.floor(number), number.try_cast("long"))
 
 
-def _rows(parsed: DataFrame) -> DataFrame:
+def _rows(parsed: DataFrame, with_landed_at: bool = False) -> DataFrame:
     """One price row per element of ``results``, stamped with the path's set and day."""
+    fetched = [F.col("fetched_at").alias("landed_at")] if with_landed_at else []
     return parsed.select(
+        *fetched,
         F.col("doc_group").alias("groupId"),
         F.col("doc_day").alias("price_date"),
         F.explode("envelope.results").alias("r"),
@@ -63,16 +65,18 @@ def _rows(parsed: DataFrame) -> DataFrame:
         F.col("r.subTypeName").alias("subTypeName"),
         *[F.col(f"r.{c}").try_cast("double").alias(c) for c in PRICE_COLUMNS],
         "price_date",
+        *(["landed_at"] if with_landed_at else []),
     )
 
 
-def read_archive_prices(docs: DataFrame) -> DataFrame:
+def read_archive_prices(docs: DataFrame, with_landed_at: bool = False) -> DataFrame:
     """Price rows of archive documents: ``success`` is ignored.
 
     A missing or null ``results`` gives no rows; unreadable bodies give none
-    (see ``quarantined_documents``). Identical elements all stay.
+    (see ``quarantined_documents``). Identical elements all stay. With
+    ``with_landed_at`` rows carry the time when their document was fetched.
     """
-    return _rows(parse_documents(docs).where(F.col("readable")))
+    return _rows(parse_documents(docs).where(F.col("readable")), with_landed_at)
 
 
 def parse_envelopes(docs: DataFrame) -> DataFrame:
