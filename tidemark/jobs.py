@@ -139,6 +139,17 @@ def sealed_vs_single_decay(spark: SparkSession, root: str) -> DataFrame:
     return analyses.sealed_vs_single_decay(warehouse(spark, root).snapshots)
 
 
+def sealed_single_premium(spark: SparkSession, root: str) -> DataFrame:
+    """Sealed goods against single cards of the same set and release age."""
+    wh = warehouse(spark, root)
+    return analyses.sealed_single_premium(wh.snapshots, wh.products, wh.single_card_products)
+
+
+def set_release_curves(spark: SparkSession, root: str) -> DataFrame:
+    """Median card price per set by weeks since release."""
+    return analyses.set_release_curves(warehouse(spark, root).metrics_enriched)
+
+
 def printing_premium(spark: SparkSession, root: str) -> DataFrame:
     """Reverse Holofoil over Normal premium per rarity tier."""
     return analyses.printing_premium(warehouse(spark, root).metrics_enriched)

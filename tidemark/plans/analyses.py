@@ -21,6 +21,7 @@ from tidemark.functions import (
     price_band,
 )
 from tidemark.operators.series import calendar_gaps
+from tidemark.plans.warehouse import MAX_BROADCAST_PRODUCTS
 from tidemark.session import bounded_broadcast, materialize
 
 # Largest number of calendar days a per-day lookup may hold to be broadcast (a century).
@@ -152,6 +153,43 @@ def sealed_vs_single_decay(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def set_release_curves(metrics: DataFrame) -> DataFrame:
+    """Per set, the median price by weeks since its release, indexed to 100 in the release week.
+
+    Weeks without rows are left out. The index is null for sets without a priced release
+    week. Expects metric rows carrying ``set_id``.
+    """
+    weeks = F.floor(F.col("days_since_set_release") / 7).alias("weeks_since_release")
+    cells = metrics.where(F.col("is_set_cohort_eligible") & F.col("days_since_set_release").isNotNull()).groupBy("set_id", weeks).agg(
+        F.count_distinct("card_printing_key").alias("n_printings"),
+        F.count(F.lit(1)).alias("n_rows"),
+        median_of_cents("market_price").alias("median_price"),
+    )
+    base = F.max(F.when(F.col("weeks_since_release") == 0, F.col("median_price"))).over(Window.partitionBy("set_id"))
+    return cells.withColumn("index_value", F.try_divide(F.lit(100.0) * F.col("median_price"), base))
+
+
+def sealed_single_premium(snapshots: DataFrame, products: DataFrame, singles: DataFrame) -> DataFrame:
+    """Median price of sealed goods over that of single cards, per set and release age.
+
+    Single cards count if they are eligible for analysis. Ages at which a set has only one
+    of the two kinds are left out.
+    """
+    sealed = products.where("is_sealed_product").select("product_id", "set_id")
+    compared = sealed.unionByName(singles.where("is_analysis_eligible").select("product_id", "set_id"))
+    rows = snapshots.where("has_market_price and is_set_cohort_eligible and days_since_set_release >= 0")
+    rows = rows.join(bounded_broadcast(compared, MAX_BROADCAST_PRODUCTS), "product_id")
+    is_sealed = F.col("is_sealed_product")
+    cells = rows.groupBy("set_id", age_bucket("days_since_set_release", with_tail=True).alias("age_bucket")).agg(
+        F.count_if(is_sealed).alias("n_sealed_rows"),
+        F.count_if(~is_sealed).alias("n_single_rows"),
+        median_of_cents(F.when(is_sealed, F.col("market_price"))).alias("sealed_median"),
+        median_of_cents(F.when(~is_sealed, F.col("market_price"))).alias("single_median"),
+    )
+    both = cells.where("n_sealed_rows > 0 and n_single_rows > 0")
+    return both.withColumn("premium_ratio", F.try_divide("sealed_median", "single_median"))
+
+
 def card_premium_ratios(metrics: DataFrame, top: str = "Reverse Holofoil", base: str = "Normal") -> DataFrame:
     """Per card, the median of same-day ``top`` / ``base`` market price ratios.
 

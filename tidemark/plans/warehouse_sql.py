@@ -759,7 +759,38 @@ SELECT group_id, count(*), count(*) FILTER (n = 1), count(*) FILTER (n > 1), cou
 FROM cards LEFT JOIN holders USING (code, number) GROUP BY 1
 """
 
+SET_RELEASE_CURVES_SQL = WAREHOUSE_CTES + r"""
+, weeks AS (
+    SELECT d.set_id, m.days_since_set_release // 7 AS week, count(DISTINCT card_printing_key) AS n_printings,
+           count(*) AS n_rows, median(CAST(m.market_price AS DOUBLE)) AS median_price
+    FROM metrics m JOIN printing_dimension d USING (card_printing_key)
+    WHERE m.is_set_cohort_eligible AND m.days_since_set_release IS NOT NULL GROUP BY 1, 2
+)
+SELECT w.*, 100 * w.median_price / nullif(r.median_price, 0)
+FROM weeks w LEFT JOIN weeks r ON r.set_id = w.set_id AND r.week = 0
+"""
+
+SEALED_SINGLE_PREMIUM_SQL = WAREHOUSE_CTES + r"""
+, compared AS (
+    SELECT p.set_id, s.is_sealed_product AS sealed, CAST(s.market_price AS DOUBLE) AS price,
+           CASE WHEN s.days_since_set_release < 30 THEN '0-29' WHEN s.days_since_set_release < 90 THEN '30-89'
+                WHEN s.days_since_set_release < 180 THEN '90-179' WHEN s.days_since_set_release < 365 THEN '180-364'
+                ELSE '365+' END AS age_bucket
+    FROM price_snapshots s JOIN card_printings p USING (card_printing_key)
+    LEFT JOIN printing_dimension d USING (card_printing_key)
+    WHERE s.has_market_price AND s.is_set_cohort_eligible AND s.days_since_set_release >= 0
+      AND (s.is_sealed_product OR d.is_analysis_eligible)
+), cells AS (
+    SELECT set_id, age_bucket, count(*) FILTER (sealed) AS n_sealed, count(*) FILTER (NOT sealed) AS n_single,
+           median(price) FILTER (sealed) AS sealed_median, median(price) FILTER (NOT sealed) AS single_median
+    FROM compared GROUP BY 1, 2
+)
+SELECT *, sealed_median / nullif(single_median, 0) FROM cells WHERE n_sealed > 0 AND n_single > 0
+"""
+
 REFERENCE_SQL = {
+    "set_release_curves": SET_RELEASE_CURVES_SQL,
+    "sealed_single_premium": SEALED_SINGLE_PREMIUM_SQL,
     "set_completion_cost": SET_COMPLETION_COST_SQL,
     "outlier_aftermath": OUTLIER_AFTERMATH_SQL,
     "printing_volatility": PRINTING_VOLATILITY_SQL,
