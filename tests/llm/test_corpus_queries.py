@@ -46,7 +46,7 @@ def test_page_verdicts(spark, root):
     for row in found:
         rest = (urls[row["page_id"]] or "").partition("://")[2]
         host = re.match("[^/?#]*", rest)[0]
-        path, rule = re.match("[^?#]*", rest[len(host):])[0], None
+        path = re.match("[^?#]*", rest[len(host):])[0]
         rule = rule_of(lower(host), path)
         assert (row["host"], row["path"], row["rule"]) == (lower(host), path, rule and rule.host + rule.path)
         assert row["verdict"] == rule.verdict if rule else row["verdict"] in ("allow", "block")
