@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.checks import freshness
+from tidemark.operators.series import movement_metrics
 from tidemark.plans import (
     analyses,
     catalog_refresh,
@@ -30,9 +31,10 @@ from tidemark.plans.backfill import backfill
 from tidemark.plans.daily_run import run_daily_refresh
 from tidemark.plans.quality_history import update_history
 from tidemark.plans.warehouse import Warehouse, metrics_of_fact
-from tidemark.schemas import FACT_COLUMNS, PRICE_ROWS
+from tidemark.schemas import FACT_COLUMNS, METRIC_COLUMNS, PRICE_ROWS
 from tidemark.session import materialize, scratch_path
 from tidemark.sources import catalog, documents, landing, sinks
+from tidemark.sources.series_store import SeriesStore
 from tidemark.sources.tables import read_table, read_tables
 from tidemark.sources.versions import VersionedTables
 from tidemark.streaming.fact import start_fact_append
@@ -516,6 +518,13 @@ def extend_price_metrics(spark: SparkSession, root: str, cutoff: str | None = No
     return added
 
 
+def fact_by_printing(spark: SparkSession, root: str) -> DataFrame:
+    """The price metrics, read from a fact that is stored by printing: no row moves between tasks."""
+    store = SeriesStore(VersionedTables(spark, scratch_path(spark, "fact-by-printing")))
+    store.replace(warehouse(spark, root).fact_enriched)
+    return movement_metrics(W.metric_population(store.read())).select(*METRIC_COLUMNS)
+
+
 def apply_release_corrections(spark: SparkSession, root: str) -> DataFrame:
     """Stored fact rows that the release overrides change, with their new and old values."""
     wh = warehouse(spark, root)

@@ -809,6 +809,7 @@ REFERENCE_SQL = {
     "printing_dimension": PRINTING_DIMENSION_SQL,
     "build_daily_price_fact": DAILY_PRICE_FACT_SQL,
     "build_price_metrics": PRICE_METRICS_SQL,
+    "fact_by_printing": PRICE_METRICS_SQL,
     "release_decay_index": RELEASE_DECAY_INDEX_SQL,
     "daily_price_profile": DAILY_PRICE_PROFILE_SQL,
     "price_coverage_by_tier": PRICE_COVERAGE_BY_TIER_SQL,
