@@ -25,12 +25,18 @@ def test_no_python_in_plans(spark, root, name):
 
 def test_metrics_use_one_window_and_two_price_shuffles(spark, root):
     text = plan_text(jobs.build_price_metrics(spark, root))
-    assert text.count("Window [") == 1
-    # One shuffle removes identical raw rows (combined map-side first), one
-    # clusters the fact rows by printing for the window.
-    price_shuffles = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
-    assert len([s for s in price_shuffles if "landed_at" in s]) == 1
-    assert len([s for s in price_shuffles if "card_printing_key" in s]) == 1
+    # One window removes identical raw rows, one computes the metrics. Both find the rows
+    # dealt by product, by the only shuffle of the feed.
+    assert text.count("Window [") == 2
+    shuffles = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
+    assert len([s for s in shuffles if "hashpartitioning(productId" in s]) == 1
+    assert not [s for s in shuffles if "landed_at" in s or "card_printing_key" in s]
+
+
+def test_raw_rows_are_not_combined_before_they_are_dealt(spark, root):
+    # A table of all distinct rows of a task would not fit its memory.
+    text = plan_text(jobs.stage_prices(spark, root))
+    assert "Aggregate" not in text and text.count("Exchange") == 1
 
 
 def test_filters_reach_the_scan(spark, root):

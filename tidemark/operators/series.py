@@ -17,7 +17,7 @@ from tidemark.functions import cents, pct_change_cents
 
 def movement_metrics(
     df: DataFrame,
-    key: str = "card_printing_key",
+    key: str | list[str] = "card_printing_key",
     date: str = "price_date",
     value: str = "market_price",
     short_frame: int = 7,

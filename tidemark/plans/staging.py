@@ -6,7 +6,7 @@ each product's attribute list, so staging the catalog needs no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import surrogate_key, to_money
@@ -34,19 +34,38 @@ STAGED_PRICE_COLUMNS = [
     "direct_low_price",
 ]
 
+# Most rows of one product that are brought to one task (a century of days in each of 27 printing types).
+MAX_PRODUCT_ROWS = 1_000_000
+
+
+def distinct_price_rows(keyed: DataFrame, max_product_rows: int = MAX_PRODUCT_ROWS) -> DataFrame:
+    """Raw price rows with a ``productId``; those identical in every column count once.
+
+    The rows are dealt by product and sorted, which needs no table of all rows in
+    memory. Joins with products and windows over printings find them dealt already, and
+    neighbouring rows of a series are stored in little space. A feed that repeats rows of a
+    product beyond ``max_product_rows`` is combined in each task first, so that
+    the copies never meet in one.
+    """
+    per_product = keyed.groupBy("productId").agg(F.count("*").alias("n"))
+    if per_product.where(F.col("n") > max_product_rows).limit(1).count():
+        return keyed.dropDuplicates()
+    series = ["productId", "subTypeName", "price_date"]
+    same = Window.partitionBy(*series, *[c for c in keyed.columns if c not in series]).orderBy("productId")
+    dealt = keyed.repartition("productId").withColumn("_copy", F.row_number().over(same))
+    return dealt.where(F.col("_copy") == 1).drop("_copy")
+
 
 def stage_prices(prices: DataFrame, keep_landed_at: bool = False) -> DataFrame:
     """Priced printing-day rows with a surrogate printing key.
 
     Rows lacking ``productId`` or ``subTypeName`` are dropped, and rows
-    identical in every raw column count once. The de-duplication aggregates
-    map-side before its shuffle, so a heavily repeated row is collapsed in
-    each task instead of being sent whole to one reducer. With
-    ``keep_landed_at`` the landing time is carried for replaying loads.
+    identical in every raw column count once. With ``keep_landed_at`` the
+    landing time is carried for replaying loads.
     """
     extra = ["landed_at"] if keep_landed_at and "landed_at" in prices.columns else []
     keyed = prices.where(F.col("productId").isNotNull() & F.col("subTypeName").isNotNull())
-    return keyed.dropDuplicates().select(
+    return distinct_price_rows(keyed).select(
         surrogate_key("productId", "subTypeName").alias("card_printing_key"),
         "price_date",
         F.col("productId").alias("product_id"),

@@ -266,8 +266,12 @@ class Warehouse:
 
     @cached_property
     def metrics_enriched(self) -> DataFrame:
-        """Metric rows plus the carried dimension columns."""
-        return movement_metrics(metric_population(self.fact_enriched))
+        """Metric rows plus the carried dimension columns.
+
+        Series are told apart by the columns that their key is made of: staged rows are
+        dealt by product, so the window needs no further shuffle.
+        """
+        return movement_metrics(metric_population(self.fact_enriched), key=["product_id", "printing_type"])
 
     @cached_property
     def metrics(self) -> DataFrame:
