@@ -20,7 +20,7 @@ from tidemark.llm import (
     toxicity,
     url_reputation,
 )
-from tidemark.llm.training import held_out
+from tidemark.llm.training import hash_share, held_out
 
 ODD_TEXTS = [None, "", "   ", "\n\n", "...", "x" * 5_000, "é " * 3_000, "word\u0000word", "😀 ok"]
 
@@ -177,6 +177,15 @@ def test_boosted_trees_add_phone_numbers_without_country_code(spark):
     assert [tuple(x) for x in found[0]] == [("phone", 5, 19)] and not any(found[1:])
 
 
+def test_boosted_trees_learn_from_every_document(spark):
+    # Only documents in the upper half of the hash range hold examples; the numbers are made up.
+    number = F.format_string("(487) 555-%04d", F.col("id") % 10_000)
+    example = F.when(F.col("id") % 2 == 0, F.concat(F.lit("call +1 "), number)).otherwise(F.format_string("item %d", F.col("id") + 10**8))
+    texts = spark.range(18_000).select(F.col("id").alias("doc_id"), F.when(hash_share("id") >= 0.5, example).otherwise("nothing").alias("text"))
+    model = personal_data.fit(texts)
+    assert model.trees and model.threshold < 1
+
+
 def test_boosted_trees_learn_among_bare_numbers_and_spelled_out_addresses(spark, scratch):
     rng = random.Random(17)
     # Numbers and addresses made up for this test.

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.lineage import checkpointed
-from tidemark.llm.training import hash_share
+from tidemark.llm.training import held_out
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -186,12 +186,11 @@ def fit(
     *,
     key: str = "doc_id",
     text: str = "text",
-    fit_rows: int = 8_000,
     precision: float = 0.95,
     trees: int = 8,
     depth: int = 3,
 ) -> Model:
-    """Learn to judge proposals from those in about ``fit_rows`` documents.
+    """Learn to judge proposals from those in all documents.
 
     A proposal that overlaps a certain span is a true one: the trees see neither
     checksums nor country codes, so what they learn carries over to data without
@@ -199,29 +198,30 @@ def fit(
     as phone numbers without country code, are no examples. The threshold is the lowest score from which at
     least ``precision`` of the proposals of a separate third of the documents are
     true. Without both kinds of examples, or if no score is that precise,
-    nothing is added to the certain spans.
+    nothing is added to the certain spans. Equal examples are combined into one that
+    weighs as much, so what the trees learn from stays small.
     """
-    share = min(1.0, fit_rows / max(1, documents.count()))
-    body = F.coalesce(F.col(text), F.lit(""))
-    sample = documents.where(hash_share(key) < share).select(F.col(key).alias("key"), body.alias("body"))
+    texts = documents.select(held_out(key).alias("aside"), F.coalesce(F.col(text), F.lit("")).alias("body"))
     certain = F.concat(*(certain_spans(F.col("body"), kind) for kind in KINDS))
-    sample = sample.select("key", "body", proposals(F.col("body")).alias("proposed"), certain.alias("certain"))
-    examples = sample.select("key", "body", F.explode("proposed").alias("p"), "certain")
+    texts = texts.select("aside", "body", proposals(F.col("body")).alias("proposed"), certain.alias("certain"))
+    examples = texts.select("aside", "body", F.explode("proposed").alias("p"), "certain")
     start, end = F.col("p.start"), F.col("p.end")
     value, before = F.substring("body", start + 1, end - start), _before(F.col("body"), start)
     label = _truth(F.col("p.kind"), value, before, _overlaps(F.col("p"), F.col("certain")))
-    examples = examples.select("key", "p.*", label.alias("label")).where("label is not null")
-    third = F.crc32(F.col("key").cast("string")) % 3 == 1
-    examples = checkpointed(examples.withColumn("aside", F.coalesce(third, F.lit(False))))
+    examples = examples.select("aside", "p.*", label.alias("label")).where("label is not null")
+    alike = ["aside", "label", *_FEATURES]
+    examples = examples.groupBy(*alike).agg(F.count("*").cast("double").alias("weight"))
+    examples = checkpointed(examples.sortWithinPartitions(*alike))
     if examples.where(~F.col("aside")).select("label").distinct().count() < 2:
         return Model([], 1.0)
     vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(examples)
-    booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=1, cacheNodeIds=False)
-    trained: GBTClassificationModel = booster.fit(vectors.where(~F.col("aside")).select("features", "label"))
+    booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=1, cacheNodeIds=False, weightCol="weight")
+    trained: GBTClassificationModel = booster.fit(vectors.where(~F.col("aside")).select("features", "label", "weight"))
     scored = trained.transform(vectors.where("aside"))
-    scored = scored.select(F.floor(vector_to_array("probability")[1] * 100).alias("score"), "label")
-    steps = scored.groupBy("score").agg(F.sum("label").alias("true"), F.count("*").alias("all")).collect()
-    threshold, true, total = 1.0, 0.0, 0
+    scored = scored.select(F.floor(vector_to_array("probability")[1] * 100).alias("score"), "label", "weight")
+    true_weight = F.sum(F.col("label") * F.col("weight"))
+    steps = scored.groupBy("score").agg(true_weight.alias("true"), F.sum("weight").alias("all")).collect()
+    threshold, true, total = 1.0, 0.0, 0.0
     for step in sorted(steps, key=lambda x: -x["score"]):
         true, total = true + step["true"], total + step["all"]
         if true >= precision * total:
