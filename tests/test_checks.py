@@ -70,3 +70,12 @@ def test_dropped_rows_add_up(spark):
     assert out["null_key"] == 1 and out["repeated_row"] == 1 and out["uncatalogued"] == 1
     assert out["no_market_price"] == 1 and out["kept"] == 1
     assert sum(out.values()) == len(prices)
+
+
+def test_keys_of_several_columns_are_dealt_by_the_first(spark):
+    rows = spark.sql("SELECT * FROM VALUES ('a', 1), ('a', 1), ('a', 2), ('b', 1), (null, 1), (null, 1) AS t(series, day)")
+    report = C.summarize([C.TableChecks("prices", rows, ("series", "day"))])
+    assert report.first()["failures"] == 2
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(dealt) == 1 and "_key0" in dealt[0] and "_key1" not in dealt[0]
