@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import checks as C
 from tidemark.plans import quality
 from tidemark.plans.warehouse import Warehouse
-from tidemark.session import materialize
+from tidemark.session import bounded_broadcast, materialize
 from tidemark.sources import documents, landing, sinks
 
 COUNTS = ["fact_rows", "changes_1d", "changes_7d"]
@@ -46,13 +47,18 @@ def backfill(wh: Warehouse, path: str) -> DataFrame:
     rows = landing.rows_to_land(documents.read_archive_prices(docs, with_landed_at=True), known)
     landed = materialize(landing.land_prices(rows, feed).select(*known.columns), spark, "landed")
 
-    before = wh.with_prices(known)
-    before = before.with_models(fact_enriched=materialize(before.fact_enriched, spark, "fact-before"))
-    after = wh.with_prices(known.unionByName(landed))
-    after = after.with_models(fact_enriched=materialize(after.fact_enriched, spark, "fact-after"))
-    sinks.overwrite_table(after.fact, f"{path}/fact", partition_by="price_date")
+    after = replace(wh.with_prices(known.unionByName(landed)), write_once=True)
+    # Days are landed whole, so the fact without them is the one from before.
+    landed_days = bounded_broadcast(landing.landed_days(landed), landing.MAX_CALENDAR_DAYS)
+    before = wh.with_models(fact_enriched=after.fact_enriched.join(landed_days, "price_date", "left_anti"))
+    # Both tables are rebuilt series by series, as the rows lie, which stores long keys once.
+    sinks.overwrite_table(after.fact, f"{path}/fact")
     sinks.overwrite_table(after.metrics, f"{path}/metrics")
-    after = after.with_models(metrics=spark.read.schema(after.metrics.schema).parquet(f"{path}/metrics"))
+    after = after.with_models(
+        staged_with_landing=after.staged_with_landing,
+        fact_enriched=after.fact_enriched,
+        metrics=spark.read.schema(after.metrics.schema).parquet(f"{path}/metrics"),
+    )
     declared = [checks for checks in quality.model_checks(after) if checks.table in REBUILT_TABLES]
     sinks.overwrite_table(C.summarize(declared), f"{path}/checks")
 
