@@ -330,7 +330,7 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_history(spark: SparkSession, root: str) -> DataFrame:
     """Result of every daily check for each price day."""
-    return update_history(warehouse(spark, root), scratch_path(spark, "quality-history"))
+    return update_history(warehouse(spark, root, write_once=True), scratch_path(spark, "quality-history"))
 
 
 def null_price_keys(spark: SparkSession, root: str) -> DataFrame:

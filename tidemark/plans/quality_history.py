@@ -31,8 +31,12 @@ def _rows_by_day(rows: DataFrame, failing: dict[str, Column], severity: str) ->
 
 
 def _repeats_by_day(rows: DataFrame, name: str, *key: str) -> DataFrame:
-    """Keys that repeat within each day; copies are combined before they are dealt by key."""
-    keys = rows.groupBy("price_date", *key).agg(F.count("*").alias("_copies"))
+    """Keys that repeat within each day.
+
+    Rows are dealt by series, not by day and series: neighbours stay together, and their long
+    keys take little space.
+    """
+    keys = rows.select("price_date", *key).repartition(*key).groupBy("price_date", *key).agg(F.count("*").alias("_copies"))
     days = keys.groupBy("price_date").agg(F.sum("_copies").alias("n_rows"), F.count_if(F.col("_copies") > 1).alias("failures"))
     return _with_status(days.withColumn("check_name", F.lit(name)), C.ERROR)
 
@@ -48,7 +52,7 @@ def results_by_day(wh: Warehouse, since=None) -> DataFrame:
         return rows if since is None else rows.where(F.col("price_date") >= F.lit(since))
 
     # Models that look at one day alone are built from the recent feed; metrics need what lies before.
-    day_wise = replace(wh, raw=replace(wh.raw, prices=recent(wh.raw.prices)))
+    day_wise = wh if since is None else replace(wh, raw=replace(wh.raw, prices=recent(wh.raw.prices)))
     key = "card_printing_key"
     nulls = {f"prices.{c}:not_null": F.col(c).isNull() for c in ("productId", "subTypeName")}
     bounds = {
@@ -86,9 +90,11 @@ def update_history(wh: Warehouse, root: str) -> DataFrame:
     spark: SparkSession = wh.raw.prices.sparkSession
     path, tables = f"{root}/results", VersionedTables(spark, f"{root}/state")
     finish_replacement(spark, path)
-    since, marks = first_changed_day(wh.raw.prices, tables.read("day_marks"))
+    known = tables.read("day_marks")
+    since, marks = first_changed_day(wh.raw.prices, known)
     if since is not None:
-        replace_days(results_by_day(wh, since), path)
+        # The first time, all models of the whole feed are needed, and each is built once.
+        replace_days(results_by_day(wh, None if known is None else since), path)
         tables.publish([tables.write("day_marks", marks)])
     stored = read_table_or_none(spark, path)
     if stored is None:
