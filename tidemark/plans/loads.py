@@ -6,7 +6,7 @@ The lazy forms here describe what a table holds after a load; the sinks in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.schemas import FACT_COLUMNS
@@ -66,23 +66,52 @@ def restate_fact_days(target: DataFrame, batch: DataFrame) -> DataFrame:
     return kept.unionByName(batch)
 
 
+def _content_by_day(table: DataFrame, side: str) -> DataFrame:
+    """Row count and hash sum of each day; nulls are hashed too, so that a value keeps its column."""
+    row_hash = F.xxhash64(*table.columns, *[F.col(c).isNull() for c in table.columns]).cast("decimal(38,0)")
+    return table.groupBy("price_date").agg(F.struct(F.count("*").alias("n"), F.sum(row_hash).alias("h")).alias(side))
+
+
 def table_parity(full: DataFrame, incremental: DataFrame) -> DataFrame:
-    """Row counts and multiset differences of two tables with the same columns.
+    """Row counts and multiset differences of two daily tables with the same columns.
 
-    One aggregation over a tagged union: per distinct row, the copies on each
-    side; the differences count surplus copies. Nulls compare equal.
+    Rows meet only on days whose content differs. There, one aggregation over a tagged
+    union gives the copies of each distinct row on each side; the differences count surplus
+    copies. Nulls compare equal.
     """
     cols = full.columns
-    tagged = full.select(*cols, F.lit(1).alias("_in_full"), F.lit(0).alias("_in_incr")).unionByName(
-        incremental.select(*cols, F.lit(0).alias("_in_full"), F.lit(1).alias("_in_incr"))
+    both = _content_by_day(full, "f").join(
+        _content_by_day(incremental, "i").withColumnRenamed("price_date", "_day"), F.col("price_date").eqNullSafe(F.col("_day")), "full"
+    )
+    days = materialize(
+        both.select(
+            F.coalesce("price_date", "_day").alias("_day"),
+            F.coalesce("f.n", F.lit(0)).alias("nf"),
+            F.coalesce("i.n", F.lit(0)).alias("ni"),
+            F.col("f").eqNullSafe(F.col("i")).alias("_same"),
+        ),
+        full.sparkSession,
+        "parity-days",
+    )
+    other = bounded_broadcast(days.where(~F.col("_same")).select("_day"), MAX_DAYS)
+
+    def differing(table: DataFrame, in_full: int) -> DataFrame:
+        rows = table.select(*cols, F.lit(in_full).alias("_in_full"), F.lit(1 - in_full).alias("_in_incr"))
+        return rows.join(other, F.col("price_date").eqNullSafe(F.col("_day")), "left_semi")
+
+    per_row = differing(full, 1).unionByName(differing(incremental, 0)).groupBy(*cols).agg(
+        F.sum("_in_full").alias("nf"), F.sum("_in_incr").alias("ni")
+    )
+
+    def total(count) -> Column:
+        return F.coalesce(F.sum(count), F.lit(0)).cast("long")
+
+    rows = days.agg(total("nf").alias("full_rows"), total("ni").alias("incremental_rows"))
+    surplus = per_row.agg(
+        total(F.greatest(F.col("nf") - F.col("ni"), F.lit(0))).alias("only_in_full"),
+        total(F.greatest(F.col("ni") - F.col("nf"), F.lit(0))).alias("only_in_incremental"),
     )
-    per_row = tagged.groupBy(*cols).agg(F.sum("_in_full").alias("nf"), F.sum("_in_incr").alias("ni"))
-    return per_row.agg(
-        F.coalesce(F.sum("nf"), F.lit(0)).cast("long").alias("full_rows"),
-        F.coalesce(F.sum("ni"), F.lit(0)).cast("long").alias("incremental_rows"),
-        F.coalesce(F.sum(F.greatest(F.col("nf") - F.col("ni"), F.lit(0))), F.lit(0)).cast("long").alias("only_in_full"),
-        F.coalesce(F.sum(F.greatest(F.col("ni") - F.col("nf"), F.lit(0))), F.lit(0)).cast("long").alias("only_in_incremental"),
-    ).withColumn("in_parity", (F.col("only_in_full") == 0) & (F.col("only_in_incremental") == 0))
+    return rows.crossJoin(surplus).withColumn("in_parity", (F.col("only_in_full") == 0) & (F.col("only_in_incremental") == 0))
 
 
 def late_landed_days(prices: DataFrame) -> DataFrame:
