@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.plans.warehouse import Warehouse
 from tidemark.schemas import FACT_COLUMNS
 from tidemark.session import bounded_broadcast, materialize
-from tidemark.sources.sinks import read_table_or_none
+from tidemark.sources.sinks import DAY_COMPRESSION, read_table_or_none
 
 MAX_LANDING_DAYS = 40_000
 
@@ -52,7 +52,7 @@ def _append_batch(catalog: Warehouse, fact_path: str, stream: str):
                 same = [F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}")) for c in (*FACT_COLUMNS, "landing_day")]
                 new = new.alias("n").join(stored.alias("s"), same, "left_anti")
         new = materialize(new, spark, "stream-new")
-        new.write.mode("overwrite").partitionBy("landing_day").parquet(f"{fact_path}/load={load}")
+        new.write.mode("overwrite").option("compression", DAY_COMPRESSION).partitionBy("landing_day").parquet(f"{fact_path}/load={load}")
         newest = new.groupBy("landing_day").agg(F.max("price_date").alias("price_date")).coalesce(1)
         newest.write.mode("overwrite").parquet(f"{fact_path}/_marks/load={load}")
 
