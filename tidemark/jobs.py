@@ -459,7 +459,7 @@ def incremental_fact_load(spark: SparkSession, root: str, cutoff: str | None = N
 
 def replay_daily_increments(spark: SparkSession, root: str) -> DataFrame:
     """The fact a daily high-water-mark load would hold after every landing day."""
-    return loads.replay_daily_increments(warehouse(spark, root).fact_enriched)
+    return loads.replay_daily_increments(_with_stored_fact(warehouse(spark, root)).fact_enriched)
 
 
 def refresh_parity(spark: SparkSession, root: str) -> DataFrame:
