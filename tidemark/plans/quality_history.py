@@ -47,6 +47,8 @@ def _with_status(days: DataFrame, severity: str) -> DataFrame:
 
 def results_by_day(wh: Warehouse, since=None) -> DataFrame:
     """One row per check and day, for the days from ``since`` on (default: all)."""
+    if since is not None and wh.raw.prices.where(F.col("price_date") < F.lit(since)).isEmpty():
+        since = None  # All days: every check can use the same models.
 
     def recent(rows: DataFrame) -> DataFrame:
         return rows if since is None else rows.where(F.col("price_date") >= F.lit(since))
@@ -90,11 +92,9 @@ def update_history(wh: Warehouse, root: str) -> DataFrame:
     spark: SparkSession = wh.raw.prices.sparkSession
     path, tables = f"{root}/results", VersionedTables(spark, f"{root}/state")
     finish_replacement(spark, path)
-    known = tables.read("day_marks")
-    since, marks = first_changed_day(wh.raw.prices, known)
+    since, marks = first_changed_day(wh.raw.prices, tables.read("day_marks"))
     if since is not None:
-        # The first time, all models of the whole feed are needed, and each is built once.
-        replace_days(results_by_day(wh, None if known is None else since), path)
+        replace_days(results_by_day(wh, since), path)
         tables.publish([tables.write("day_marks", marks)])
     stored = read_table_or_none(spark, path)
     if stored is None:
