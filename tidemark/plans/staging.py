@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import surrogate_key, to_money
+from tidemark.session import deal
 
 # Catalog attribute names that become columns, and the columns they become.
 PIVOTED_ATTRIBUTES = {
@@ -37,6 +38,9 @@ STAGED_PRICE_COLUMNS = [
 # Most rows of one product that are brought to one task (a century of days in each of 27 printing types).
 MAX_PRODUCT_ROWS = 1_000_000
 
+# Rows that a task can sort in its memory (about 500 MB). Larger feeds are dealt to more tasks.
+MAX_TASK_ROWS = 4_000_000
+
 
 def distinct_price_rows(keyed: DataFrame, max_product_rows: int = MAX_PRODUCT_ROWS) -> DataFrame:
     """Raw price rows with a ``productId``; those identical in every column count once.
@@ -48,14 +52,20 @@ def distinct_price_rows(keyed: DataFrame, max_product_rows: int = MAX_PRODUCT_RO
     the copies never meet in one.
     """
     per_product = keyed.groupBy("productId").agg(F.count("*").alias("n"))
-    if per_product.where(F.col("n") > max_product_rows).limit(1).count():
+    most, rows = per_product.agg(F.max("n"), F.sum("n")).first()
+    if (most or 0) > max_product_rows:
         return keyed.dropDuplicates()
     series = ["productId", "subTypeName", "price_date"]
     same = Window.partitionBy(*series, *[c for c in keyed.columns if c not in series]).orderBy("productId")
-    dealt = keyed.repartition("productId").withColumn("_copy", F.row_number().over(same))
+    dealt = deal(keyed, "productId", at_least=-(-(rows or 0) // MAX_TASK_ROWS)).withColumn("_copy", F.row_number().over(same))
     return dealt.where(F.col("_copy") == 1).drop("_copy")
 
 
+def keyed_prices(prices: DataFrame) -> DataFrame:
+    """Raw price rows that name a printing: those with ``productId`` and ``subTypeName``."""
+    return prices.where(F.col("productId").isNotNull() & F.col("subTypeName").isNotNull())
+
+
 def stage_prices(prices: DataFrame, keep_landed_at: bool = False) -> DataFrame:
     """Priced printing-day rows with a surrogate printing key.
 
@@ -64,8 +74,7 @@ def stage_prices(prices: DataFrame, keep_landed_at: bool = False) -> DataFrame:
     landing time is carried for replaying loads.
     """
     extra = ["landed_at"] if keep_landed_at and "landed_at" in prices.columns else []
-    keyed = prices.where(F.col("productId").isNotNull() & F.col("subTypeName").isNotNull())
-    return distinct_price_rows(keyed).select(
+    return distinct_price_rows(keyed_prices(prices)).select(
         surrogate_key("productId", "subTypeName").alias("card_printing_key"),
         "price_date",
         F.col("productId").alias("product_id"),
