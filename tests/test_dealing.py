@@ -18,7 +18,7 @@ def many_partitions(spark):
     spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
-@pytest.mark.parametrize("name", ["build_daily_price_fact", "build_price_metrics"])
+@pytest.mark.parametrize("name", ["build_daily_price_fact", "build_price_metrics", "price_snapshots"])
 def test_price_rows_are_dealt_to_no_more_tasks_than_need_no_sort(spark, data_dir, many_partitions, name):
     text = plan_text(getattr(jobs, name)(spark, str(data_dir / "sf0.001")))
     dealt = [line for line in text.splitlines() if "Exchange hashpartitioning(productId" in line]
