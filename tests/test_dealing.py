@@ -3,6 +3,7 @@
 import pytest
 
 from tidemark import jobs
+from tidemark.plans import price_models
 from tidemark.session import deal
 
 
@@ -27,3 +28,10 @@ def test_price_rows_are_dealt_to_no_more_tasks_than_need_no_sort(spark, data_dir
 
 def test_tasks_grow_with_rows_that_would_not_fit_them(spark):
     assert deal(spark.range(10), "id", at_least=300).rdd.getNumPartitions() == 300
+
+
+def test_price_drivers_sum_up_the_rows_once(spark, data_dir, monkeypatch):
+    stored, given = [], price_models.materialize
+    monkeypatch.setattr(price_models, "materialize", lambda rows, session, name: stored.append(name) or given(rows, session, name))
+    assert jobs.price_drivers(spark, str(data_dir / "sf0.001")).count() > 0
+    assert stored == ["price-cells"]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import age_bucket, median_of_cents
+from tidemark.session import materialize
 
 # Each attribute of the price model and its level whose effect is fixed at zero.
 REFERENCE_LEVELS = {"rarity_tier": "base", "printing_type": "Normal", "age_bucket": "0-29"}
@@ -41,6 +42,7 @@ def price_drivers(metrics: DataFrame) -> DataFrame:
     rows = rows.withColumn("age_bucket", age_bucket("days_since_set_release", with_tail=True)).where("age_bucket is not null")
     log_price = F.log(F.col("market_price").cast("double"))
     cells = rows.groupBy("set_id", *attributes).agg(F.count("*").alias("n"), F.sum(log_price).alias("total"))
+    cells = materialize(cells, metrics.sparkSession, "price-cells")  # both sums below need them
     levels = F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).alias("level")) for a in attributes])
     cells = cells.select("set_id", "n", "total", levels.alias("levels"))
 
