@@ -3,7 +3,7 @@
 import pytest
 
 from tidemark import jobs
-from tidemark.plans import price_models
+from tidemark.plans import price_models, staging
 from tidemark.session import deal
 
 
@@ -35,3 +35,11 @@ def test_price_drivers_sum_up_the_rows_once(spark, data_dir, monkeypatch):
     monkeypatch.setattr(price_models, "materialize", lambda rows, session, name: stored.append(name) or given(rows, session, name))
     assert jobs.price_drivers(spark, str(data_dir / "sf0.001")).count() > 0
     assert stored == ["price-cells"]
+
+
+@pytest.mark.parametrize("name, times", [("set_completion_cost", 1), ("card_printings", 0)])
+def test_feed_is_dealt_once_at_most(spark, data_dir, monkeypatch, name, times):
+    feeds, given = [], staging.distinct_price_rows
+    monkeypatch.setattr(staging, "distinct_price_rows", lambda rows: feeds.append(rows) or given(rows))
+    assert getattr(jobs, name)(spark, str(data_dir / "sf0.001")).count() > 0
+    assert len(feeds) == times
