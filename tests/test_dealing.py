@@ -43,3 +43,9 @@ def test_feed_is_dealt_once_at_most(spark, data_dir, monkeypatch, name, times):
     monkeypatch.setattr(staging, "distinct_price_rows", lambda rows: feeds.append(rows) or given(rows))
     assert getattr(jobs, name)(spark, str(data_dir / "sf0.001")).count() > 0
     assert len(feeds) == times
+
+
+def test_restated_fact_stays_where_it_was_built(spark, data_dir):
+    text = plan_text(jobs.restate_fact_days(spark, str(data_dir / "sf0.001")))
+    target = text.split("Union", 1)[1]
+    assert "LeftAnti" not in text and "hashpartitioning(card_printing_key" not in target.split("_restated", 1)[0]

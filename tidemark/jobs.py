@@ -471,8 +471,8 @@ def refresh_parity(spark: SparkSession, root: str) -> DataFrame:
 def restate_fact_days(spark: SparkSession, root: str) -> DataFrame:
     """The fact after upserting the archive documents' rows by printing and day."""
     wh = Warehouse(read_tables(spark, root, with_docs=True))
-    batch = wh.with_prices(documents.read_archive_prices(wh.raw.price_docs)).fact
-    return loads.restate_fact_days(wh.fact, batch.select(*FACT_COLUMNS))
+    batch = wh.with_prices(documents.read_archive_prices(wh.raw.price_docs)).fact_enriched
+    return loads.restate_fact_days(wh.fact_enriched, batch, dealt_by="product_id")
 
 
 def late_landed_days(spark: SparkSession, root: str) -> DataFrame:

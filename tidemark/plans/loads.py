@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.schemas import FACT_COLUMNS
-from tidemark.session import bounded_broadcast, materialize
+from tidemark.session import bounded_broadcast, deal, materialize
 
 # Largest number of landing days or dates broadcast as a lookup (a century of days).
 MAX_DAYS = 40_000
@@ -49,21 +49,27 @@ def replay_daily_increments(fact: DataFrame) -> DataFrame:
     return kept.select(*FACT_COLUMNS)
 
 
-def restate_fact_days(target: DataFrame, batch: DataFrame) -> DataFrame:
+def restate_fact_days(target: DataFrame, batch: DataFrame, dealt_by: str = "card_printing_key") -> DataFrame:
     """The target after upserting ``batch`` by printing and day.
 
     Target rows whose key is in the batch are replaced; the rest of each
     touched day stays; new keys are added. Identical batch rows count once;
     a key that still repeats fails the query when it runs (the batch is a
     few days of documents, so the per-key count is cheap).
+
+    ``dealt_by`` names a column of both that is the same for all rows of a printing. The
+    batch's keys are brought to the target by it, so a target that lies dealt by it stays where it is.
     """
     keys = ["card_printing_key", "price_date"]
-    batch = batch.select(*FACT_COLUMNS).dropDuplicates()
+    batch = batch.select(*dict.fromkeys([*FACT_COLUMNS, dealt_by])).dropDuplicates()
     copies = F.count(F.lit(1)).over(Window.partitionBy(*keys))
     repeated = F.when(F.col("_copies") > 1, F.raise_error(F.lit("restatement batch repeats a printing-day key")))
     batch = batch.withColumn("_copies", copies).where(F.coalesce(repeated, F.lit(True))).drop("_copies")
-    kept = target.select(*FACT_COLUMNS).join(batch.select(*keys), keys, "left_anti")
-    return kept.unionByName(batch)
+    restated = batch.where(F.col("price_date").isNotNull()).select(F.col(dealt_by).alias("_dealt_by"), *keys)
+    restated = deal(restated, "_dealt_by").groupBy("_dealt_by").agg(F.collect_set(F.struct(*keys)).alias("_restated"))
+    is_restated = F.coalesce(F.array_contains("_restated", F.struct(*keys)), F.lit(False))
+    kept = target.join(restated, F.col(dealt_by) == F.col("_dealt_by"), "left").where(~is_restated)
+    return kept.select(*FACT_COLUMNS).unionByName(batch.select(*FACT_COLUMNS))
 
 
 def _content_by_day(table: DataFrame, side: str) -> DataFrame:
