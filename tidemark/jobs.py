@@ -528,10 +528,13 @@ def extend_price_metrics(spark: SparkSession, root: str, cutoff: str | None = No
 
 
 def fact_by_printing(spark: SparkSession, root: str) -> DataFrame:
-    """The price metrics, read from a fact that is stored by printing: no row moves between tasks."""
-    store = SeriesStore(VersionedTables(spark, scratch_path(spark, "fact-by-printing")))
-    store.replace(warehouse(spark, root).fact_enriched)
-    return movement_metrics(W.metric_population(store.read())).select(*METRIC_COLUMNS)
+    """The price metrics, read from a fact that is stored by printing: no row moves between tasks.
+
+    All printings of a product share a bucket, as the fact's rows lie when they are built.
+    """
+    store = SeriesStore(VersionedTables(spark, scratch_path(spark, "fact-by-printing")), key="product_id")
+    store.replace(warehouse(spark, root).fact_enriched, dealt=True)
+    return movement_metrics(W.metric_population(store.read()), key=["product_id", "printing_type"]).select(*METRIC_COLUMNS)
 
 
 def apply_release_corrections(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.session import unsorted_tasks
 from tidemark.sources.versions import VersionedTables
 
 _CONTENT = "name string, folder string, layout string, buckets int, segments array<string>, until date"
@@ -38,16 +39,17 @@ class SeriesStore:
     date: str = "price_date"
     max_segments: int = 30
 
-    def replace(self, rows: DataFrame, buckets: int | None = None) -> None:
+    def replace(self, rows: DataFrame, buckets: int | None = None, dealt: bool = False) -> None:
         """Store ``rows`` in place of all that is stored.
 
         ``buckets`` is also the number of tasks that later read the series (default: the
-        session's number of shuffle partitions). A bucket should fit a task's memory.
+        session's number of shuffle partitions, 200 at most). A bucket should fit a task's memory.
+        Rows that are ``dealt`` by the key already are written from where they lie.
         """
-        buckets = buckets or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        buckets = buckets or unsorted_tasks(rows.sparkSession)
         name = f"series_{uuid.uuid4().hex}"
         folder, layout = f"{self.tables.root}/{name}", rows.schema.json()
-        self._add(rows, Row(name=name, folder=folder, layout=layout, buckets=buckets, segments=[], until=None))
+        self._add(rows, Row(name=name, folder=folder, layout=layout, buckets=buckets, segments=[], until=None), dealt)
 
     def append(self, rows: DataFrame) -> int:
         """Add the rows of days after the last stored one; returns how many there were.
@@ -83,14 +85,16 @@ class SeriesStore:
         published = self.tables.read("content")
         return None if published is None else published.first()
 
-    def _add(self, rows: DataFrame, stored: Row) -> int:
+    def _add(self, rows: DataFrame, stored: Row, dealt: bool = False) -> int:
         """Write ``rows`` as a new segment and publish it, unless it is empty and others are there."""
         spark, segment = self.tables.spark, uuid.uuid4().hex
         self._register(stored)
         # Dealt by key into as many tasks as buckets, each task writes one whole bucket.
         columns = [f.name for f in T.StructType.fromJson(json.loads(stored.layout))]
-        dealt = rows.select(*columns, F.lit(segment).alias(_SEGMENT)).repartition(stored.buckets, self.key)
-        dealt.write.mode("append").insertInto(stored.name)
+        segment_rows = rows.select(*columns, F.lit(segment).alias(_SEGMENT))
+        if not dealt:
+            segment_rows = segment_rows.repartition(stored.buckets, self.key)
+        segment_rows.write.mode("append").insertInto(stored.name)
         written = spark.table(stored.name).where(F.col(_SEGMENT) == segment)
         added, last = written.agg(F.count("*"), F.max(self.date)).first()
         if added or not stored.segments:
