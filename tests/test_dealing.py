@@ -49,3 +49,9 @@ def test_restated_fact_stays_where_it_was_built(spark, data_dir):
     text = plan_text(jobs.restate_fact_days(spark, str(data_dir / "sf0.001")))
     target = text.split("Union", 1)[1]
     assert "LeftAnti" not in text and "hashpartitioning(card_printing_key" not in target.split("_restated", 1)[0]
+
+
+def test_checked_rows_are_dealt_without_a_sort(spark, data_dir, many_partitions):
+    text = plan_text(jobs.quality_report(spark, str(data_dir / "sf0.001")))
+    dealt = [line for line in text.splitlines() if "hashpartitioning(_key0" in line and "REPARTITION" in line]
+    assert dealt and all(", 200)" in line for line in dealt)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.series import calendar_gaps
+from tidemark.session import deal
 
 ERROR = "error"
 WARN = "warn"
@@ -131,7 +132,7 @@ def _one_pass(checks: TableChecks) -> DataFrame | None:
         keyed = checks.rows.select(*[F.col(c).alias(n) for c, n in zip(checks.key, names)], *flags)
         if len(names) > 1:
             # Dealt by series alone, the rows of one stay neighbours, and their long keys take little space.
-            keyed = keyed.repartition(names[0])
+            keyed = deal(keyed, names[0])
         per_key = keyed.groupBy(*names).agg(
             F.count(F.lit(1)).alias("_copies"), *[F.count_if(f"_rule{i}").alias(f"_rule{i}") for i in range(len(rules))]
         )
