@@ -3,7 +3,7 @@
 import pytest
 
 from tidemark import jobs
-from tidemark.plans import price_models, staging
+from tidemark.plans import price_models, staging, warehouse
 from tidemark.session import deal
 
 
@@ -55,3 +55,10 @@ def test_checked_rows_are_dealt_without_a_sort(spark, data_dir, many_partitions)
     text = plan_text(jobs.quality_report(spark, str(data_dir / "sf0.001")))
     dealt = [line for line in text.splitlines() if "hashpartitioning(_key0" in line and "REPARTITION" in line]
     assert dealt and all(", 200)" in line for line in dealt)
+
+
+def test_recovery_stores_the_fact_but_not_the_staged_rows(spark, data_dir, monkeypatch):
+    stored, given = [], warehouse.materialize
+    monkeypatch.setattr(warehouse, "materialize", lambda rows, session, name: stored.append(name) or given(rows, session, name))
+    jobs.recover_late_fact_days(spark, str(data_dir / "sf0.001"))
+    assert "staged-prices" not in stored
