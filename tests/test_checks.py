@@ -79,3 +79,19 @@ def test_keys_of_several_columns_are_dealt_by_the_first(spark):
     plan = report._jdf.queryExecution().executedPlan().toString()
     dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert len(dealt) == 1 and "_key0" in dealt[0] and "_key1" not in dealt[0]
+
+
+def test_missing_parents_count_all_rows_of_a_series(spark):
+    child = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (3, None), (4, "c"), (4, "c"), (4, "c")], "product long, series string")
+    parent = spark.createDataFrame([("b",), (None,)], "series string")
+    for dealt_by in (None, "product"):
+        missing = C.relationship_by_series(child, "series", parent, "series", dealt_by)
+        assert sorted((r["series"], r["count"]) for r in missing.collect()) == [("a", 2), ("c", 3)]
+        rule = C.Rule("series", "relationships", C.ERROR, violations=missing, counted="count")
+        assert C.summarize([C.TableChecks("prices", child, rules=[rule])]).first()["failures"] == 5
+
+
+def test_keys_of_dealt_rows_repeat_as_in_others(spark):
+    rows = spark.createDataFrame([(1, "a", 1), (1, "a", 1), (1, "a", 2), (2, "b", 1), (None, None, 1), (None, None, 1)], "product long, series string, day int")
+    for dealt_by in (None, "product"):
+        assert C.summarize([C.TableChecks("prices", rows, ("series", "day"), dealt_by=dealt_by)]).first()["failures"] == 2

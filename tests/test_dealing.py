@@ -3,7 +3,7 @@
 import pytest
 
 from tidemark import jobs
-from tidemark.plans import price_models, staging, warehouse
+from tidemark.plans import price_models, quality, staging, warehouse
 from tidemark.session import deal
 
 
@@ -52,11 +52,17 @@ def test_restated_fact_stays_where_it_was_built(spark, data_dir):
 
 
 def test_checked_rows_are_dealt_without_a_sort(spark, data_dir, many_partitions):
-    text = plan_text(jobs.quality_report(spark, str(data_dir / "sf0.001")))
+    text = plan_text(quality.quality_report(jobs.warehouse(spark, str(data_dir / "sf0.001"))))
     dealt = [line for line in text.splitlines() if "hashpartitioning(_key0" in line and "REPARTITION" in line]
     assert dealt and all(", 200)" in line for line in dealt)
 
 
+def test_stored_price_rows_are_checked_where_they_lie(spark, data_dir):
+    text = plan_text(jobs.quality_report(spark, str(data_dir / "sf0.001")))
+    moved = [line for line in text.splitlines() if "Exchange hashpartitioning(" in line and ("_key1" in line or "product_id" in line)]
+    assert "Bucketed: true" in text and "REPARTITION" not in text and not moved
+
+
 def test_recovery_stores_the_fact_but_not_the_staged_rows(spark, data_dir, monkeypatch):
     stored, given = [], warehouse.materialize
     monkeypatch.setattr(warehouse, "materialize", lambda rows, session, name: stored.append(name) or given(rows, session, name))

@@ -23,23 +23,32 @@ WARN = "warn"
 
 @dataclass(frozen=True)
 class Rule:
-    """A check of one table: rows where ``failing`` is true, or all rows of ``violations``."""
+    """A check of one table: rows where ``failing`` is true, or all rows of ``violations``.
+
+    With ``counted``, each row of ``violations`` stands for as many rows as that column says.
+    """
 
     column: str
     test: str
     severity: str
     failing: Column | None = None
     violations: DataFrame | None = None
+    counted: str | None = None
 
 
 @dataclass(frozen=True)
 class TableChecks:
-    """The declared checks of one table; a ``key`` must not repeat (error)."""
+    """The declared checks of one table; a ``key`` must not repeat (error).
+
+    ``dealt_by`` names a column that is the same in all rows of a key. Rows that are stored
+    dealt by it are checked where they lie.
+    """
 
     table: str
     rows: DataFrame
     key: tuple[str, ...] = ()
     rules: list[Rule] = field(default_factory=list)
+    dealt_by: str | None = None
 
 
 def required(*columns: str, severity: str = ERROR) -> list[Rule]:
@@ -72,6 +81,14 @@ def relationship(child: DataFrame, col: str, parent: DataFrame, field: str) -> D
     return child.where(F.col(col).isNotNull()).join(keys, col, "left_anti")
 
 
+def relationship_by_series(child: DataFrame, col: str, parent: DataFrame, field: str, dealt_by: str | None = None) -> DataFrame:
+    """:func:`relationship` for children with many rows for each ``col``: one row per missing value, with its ``count``.
+
+    ``dealt_by`` names a column that is the same in all rows of a ``col``; children that lie dealt by it stay where they are.
+    """
+    return relationship(child.groupBy(*([dealt_by] if dealt_by else []), col).count(), col, parent, field)
+
+
 def accepted_values(df: DataFrame, col: str, values: list[str]) -> DataFrame:
     """One row per non-null value outside ``values`` (exact match), with its count."""
     return df.where(F.col(col).isNotNull() & ~F.col(col).isin(values)).groupBy(col).count()
@@ -129,11 +146,12 @@ def _one_pass(checks: TableChecks) -> DataFrame | None:
         # Key columns stay apart from the table's names, which the rules may use too.
         names = [f"_key{i}" for i in range(len(checks.key))]
         flags = [r.failing.alias(f"_rule{i}") for i, r in enumerate(rules)]
-        keyed = checks.rows.select(*[F.col(c).alias(n) for c, n in zip(checks.key, names)], *flags)
-        if len(names) > 1:
+        dealt = [F.col(checks.dealt_by).alias("_dealt_by")] if checks.dealt_by else []
+        keyed = checks.rows.select(*[F.col(c).alias(n) for c, n in zip(checks.key, names)], *flags, *dealt)
+        if len(names) > 1 and not dealt:
             # Dealt by series alone, the rows of one stay neighbours, and their long keys take little space.
             keyed = deal(keyed, names[0])
-        per_key = keyed.groupBy(*names).agg(
+        per_key = keyed.groupBy(*names, *(["_dealt_by"] if dealt else [])).agg(
             F.count(F.lit(1)).alias("_copies"), *[F.count_if(f"_rule{i}").alias(f"_rule{i}") for i in range(len(rules))]
         )
         repeated = F.col("_copies") > 1
@@ -162,7 +180,7 @@ def summarize(tables: list[TableChecks]) -> DataFrame:
         parts.append(_one_pass(checks))
         for r in checks.rules:
             if r.violations is not None:
-                counted = r.violations.agg(F.count(F.lit(1)).alias("_n"))
+                counted = r.violations.agg((F.sum(r.counted) if r.counted else F.count(F.lit(1))).alias("_n"))
                 outcome = _outcome(checks.table, r.column, r.test, r.severity, F.col("_n"))
                 parts.append(counted.select(F.inline(F.array(outcome))))
     report = reduce(DataFrame.unionByName, [p for p in parts if p is not None])

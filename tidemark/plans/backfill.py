@@ -57,7 +57,7 @@ def backfill(wh: Warehouse, path: str) -> DataFrame:
     after = after.with_models(
         staged_with_landing=after.staged_with_landing,
         fact_enriched=after.fact_enriched,
-        metrics=spark.read.schema(after.metrics.schema).parquet(f"{path}/metrics"),
+        metrics_enriched=spark.read.schema(after.metrics.schema).parquet(f"{path}/metrics"),
     )
     declared = [checks for checks in quality.model_checks(after) if checks.table in REBUILT_TABLES]
     sinks.overwrite_table(C.summarize(declared), f"{path}/checks")

@@ -44,9 +44,21 @@ def model_checks(wh: Warehouse) -> list[TableChecks]:
     key = "card_printing_key"
     known_set = C.relationship(products, "group_id", wh.staged_sets, "set_id")
     known_type = C.accepted_values(printings, "printing_type", ACCEPTED_PRINTING_TYPES)
+    fact, metrics = (wh.fact_enriched, wh.metrics_enriched) if wh.write_once else (wh.fact, wh.metrics)
+
+    def dealt_by(rows: DataFrame) -> str | None:
+        """Price rows that are stored for their several uses lie dealt by product."""
+        return "product_id" if wh.write_once and "product_id" in rows.columns else None
+
+    snapshot_printing = C.relationship_by_series(wh.snapshots, key, printings, key, dealt_by(wh.snapshots))
+    fact_printing = C.relationship_by_series(fact, key, dimension, key, dealt_by(fact))
     return [
         TableChecks(
-            "stage_prices", wh.staged_prices, ("product_id", "printing_type", "price_date"), required(key, "price_date")
+            "stage_prices",
+            wh.staged_prices,
+            ("product_id", "printing_type", "price_date"),
+            required(key, "price_date"),
+            dealt_by(wh.staged_prices),
         ),
         TableChecks(
             "stage_products",
@@ -79,29 +91,32 @@ def model_checks(wh: Warehouse) -> list[TableChecks]:
             (key, "price_date"),
             [
                 *required(key, "price_date", "has_market_price"),
-                Rule(key, "relationships", ERROR, violations=C.relationship(wh.snapshots, key, printings, key)),
+                Rule(key, "relationships", ERROR, violations=snapshot_printing, counted="count"),
             ],
+            dealt_by(wh.snapshots),
         ),
         TableChecks("printing_dimension", dimension, (key,), required(key, "printing_type")),
         TableChecks(
             "daily_price_fact",
-            wh.fact,
+            fact,
             (key, "price_date"),
             [
                 *required(key, "price_date", "is_presale"),
-                Rule(key, "relationships", ERROR, violations=C.relationship(wh.fact, key, dimension, key)),
-                Rule("price_date", "no_date_gaps", ERROR, violations=C.date_gaps(wh.fact)),
+                Rule(key, "relationships", ERROR, violations=fact_printing, counted="count"),
+                Rule("price_date", "no_date_gaps", ERROR, violations=C.date_gaps(fact)),
             ],
+            dealt_by(fact),
         ),
         TableChecks(
             "price_metrics",
-            wh.metrics,
+            metrics,
             (key, "price_date"),
             [
                 *required(key, "price_date"),
                 Rule("pct_change_1d", "material_bounds", WARN, failing=analyses.daily_move_out_of_bounds()),
                 Rule("pct_change_7d", "material_bounds", WARN, failing=analyses.weekly_move_out_of_bounds()),
             ],
+            dealt_by(metrics),
         ),
     ]
 

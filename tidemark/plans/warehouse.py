@@ -23,7 +23,7 @@ from tidemark.functions import surrogate_key
 from tidemark.operators.series import movement_metrics
 from tidemark.plans import staging
 from tidemark.schemas import FACT_COLUMNS, METRIC_COLUMNS
-from tidemark.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast, materialize
+from tidemark.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast, materialize, materialize_dealt
 from tidemark.sources.tables import RawTables
 
 PRICE_COLUMNS = ["low_price", "mid_price", "high_price", "market_price", "direct_low_price"]
@@ -199,18 +199,21 @@ class Warehouse:
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS
     write_once: bool = False
 
-    def _kept(self, df: DataFrame, name: str) -> DataFrame:
+    def _kept(self, df: DataFrame, name: str, dealt_by: str | None = None) -> DataFrame:
         """With ``write_once``, write ``df`` below the checkpoint root and read it back.
 
         Jobs that consume a model several times (the check suite, parity)
-        then compute it once; the written copy also cuts the lineage.
+        then compute it once; the written copy also cuts the lineage. Rows ``dealt_by`` a
+        column stay so, and need not be shuffled for each consumer.
         """
-        return materialize(df, df.sparkSession, name) if self.write_once else df
+        if not self.write_once:
+            return df
+        return materialize_dealt(df, df.sparkSession, name, dealt_by) if dealt_by else materialize(df, df.sparkSession, name)
 
     @cached_property
     def staged_with_landing(self) -> DataFrame:
         """Staged price rows, plus ``landed_at`` when the feed has it."""
-        return self._kept(staging.stage_prices(self.raw.prices, keep_landed_at=True), "staged-prices")
+        return self._kept(staging.stage_prices(self.raw.prices, keep_landed_at=True), "staged-prices", "product_id")
 
     @cached_property
     def staged_prices(self) -> DataFrame:
@@ -260,7 +263,7 @@ class Warehouse:
     @cached_property
     def fact_enriched(self) -> DataFrame:
         """Fact rows plus tier, eligibility, set, product and printing type."""
-        return self._kept(fact_rows(self.staged_with_landing, self.single_card_products), "fact")
+        return self._kept(fact_rows(self.staged_with_landing, self.single_card_products), "fact", "product_id")
 
     @cached_property
     def fact(self) -> DataFrame:
