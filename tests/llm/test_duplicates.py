@@ -190,3 +190,11 @@ def test_crowded_bands_lose_no_copy(spark, monkeypatch):
         rows += [(2 * k, f"{passage} {own}"), (2 * k + 1, f"{passage} {own} more")]
     found = near_duplicates.near_duplicates(frame(spark, rows)).collect()
     assert {r["doc_id"]: r["keep_id"] for r in found} == {key: key - key % 2 for key, _ in rows}
+
+
+def test_grouping_frees_the_files_of_each_round(spark, monkeypatch):
+    freed, given = [], components.free_unused_files
+    monkeypatch.setattr(components, "free_unused_files", lambda session: freed.append(session) or given(session))
+    links = spark.range(40).selectExpr("id AS a", "id + 1 AS b")
+    assert {r["label"] for r in components.groups(links).collect()} == {0}
+    assert len(freed) >= 2

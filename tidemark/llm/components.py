@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.lineage import checkpointed
+from tidemark.llm.lineage import checkpointed, free_unused_files
 from tidemark.llm.skew import joined_to_groups
 
 # Links of one node that a task takes without notice; nodes with more are looked at in every round.
@@ -31,6 +31,7 @@ def groups(links: DataFrame, *, star_links: int = STAR_LINKS) -> DataFrame:
         joined = joined_to_groups(large, lowest, "a", "links", count, least=star_links)
         small = joined.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = checkpointed(small.unionByName(lowest.select("a", F.col("low").alias("b"))).distinct())
+        free_unused_files(links.sparkSession)
         after = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if after == before:
             break

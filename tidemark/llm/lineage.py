@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.session import checkpoint_root
 
@@ -21,6 +21,15 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def free_unused_files(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files and checkpoints of frames that are no longer referenced.
+
+    It notices them when the driver collects garbage. A driver whose executors do all the
+    work seldom does, so the files of an iterative job would pile up until its end.
+    """
+    spark._jvm.System.gc()
+
+
 def unused_name(frame: DataFrame, name: str) -> str:
     """``name``, with underscores behind it until no column of ``frame`` has that name in either case."""
     taken = {column.lower() for column in frame.columns}

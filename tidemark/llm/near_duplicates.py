@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import tokens
 from tidemark.llm.components import groups
-from tidemark.llm.lineage import checkpointed, unused_name
+from tidemark.llm.lineage import checkpointed, free_unused_files, unused_name
 
 WORDS = 5
 BANDS = 24
@@ -289,6 +289,7 @@ def _linked_groups(members: DataFrame, sets: DataFrame, similarity: float, partn
                 met = met.groupBy("node").agg(F.max("pivot").alias("pivot"))
             met = met.select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct()
             found = checkpointed(_verified(met, sets, similarity))
+        free_unused_files(members.sparkSession)
         links = found if links is None else links.unionByName(found)
         labels = groups(links)
         if last or not rows:
